@@ -60,3 +60,30 @@ def run_device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.language_mix(prepared(spark, data_dir))
+
+
+REPORT_JOBS = {
+    "total_rows": run_total_rows,
+    "top_viral_posts": run_top_viral_posts,
+    "posts_per_hour": run_posts_per_hour,
+    "top_hashtags": run_top_hashtags,
+    "top_places": run_top_places,
+    "sensitive_stats": run_sensitive_stats,
+    "efficient_hashtags": run_efficient_hashtags,
+    "geo_temporal_hotspots": run_geo_temporal_hotspots,
+    "early_vs_late": run_early_vs_late,
+    "mentions_impact": run_mentions_impact,
+    "top_hours_by_engagement": run_top_hours_by_engagement,
+}
+
+
+def run_report_json_records(spark: SparkSession, data_dir: str, report: str = "top_hashtags",
+                            n: int = 100, **params) -> DataFrame:
+    """One report's rows as JSON objects in report order, at most ``n`` (below 1 counts
+    as 1), as a reporting service returns them."""
+    from stormlens.sources.sinks import to_json_records
+
+    if report not in REPORT_JOBS:
+        raise ValueError(f"unknown report {report!r}; choose one of {sorted(REPORT_JOBS)}")
+    df = REPORT_JOBS[report](spark, data_dir, **params)
+    return to_json_records(df, R.REPORT_ORDERS[report], n)
