@@ -86,4 +86,4 @@ def run_report_json_records(spark: SparkSession, data_dir: str, report: str = "t
     if report not in REPORT_JOBS:
         raise ValueError(f"unknown report {report!r}; choose one of {sorted(REPORT_JOBS)}")
     df = REPORT_JOBS[report](spark, data_dir, **params)
-    return to_json_records(df, R.REPORT_ORDERS[report], n)
+    return to_json_records(df, R.REPORT_ORDERS[report](), n)

@@ -26,13 +26,16 @@ RAW_POST_DDL = (
     "in_reply_to_user_id_str string, display_text_range array<int>, filter_level string"
 )
 
-RAW_POST_SCHEMA: T.StructType = T._parse_datatype_string(RAW_POST_DDL)
-
 CORRUPT_COLUMN = "_corrupt_record"
 
-RAW_POST_SCHEMA_WITH_CORRUPT: T.StructType = T.StructType(
-    list(RAW_POST_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+# The same schema with the column that receives lines that fail to parse.
+RAW_POST_DDL_WITH_CORRUPT = RAW_POST_DDL + f", {CORRUPT_COLUMN} string"
+
+
+def raw_post_schema(with_corrupt: bool = False) -> T.StructType:
+    """The declared schema as a StructType (needs an active Spark session)."""
+    return T._parse_datatype_string(RAW_POST_DDL_WITH_CORRUPT if with_corrupt else RAW_POST_DDL)
+
 
 # Columns derived by preparation, in output order.
 PREPARED_DERIVED = (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.schema import CORRUPT_COLUMN, RAW_POST_SCHEMA_WITH_CORRUPT
+from stormlens.schema import CORRUPT_COLUMN, RAW_POST_DDL_WITH_CORRUPT
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -25,7 +25,7 @@ JSON_OPTIONS = {
 def parsed_post(line: Column | str = "line") -> Column:
     """The line parsed into the declared post struct, with the corrupt-record field."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, RAW_POST_SCHEMA_WITH_CORRUPT, JSON_OPTIONS)
+    return F.from_json(c, RAW_POST_DDL_WITH_CORRUPT, JSON_OPTIONS)
 
 
 def with_line_status(lines: DataFrame, line_col: str = "line") -> DataFrame:
