@@ -37,3 +37,20 @@ def class_name(label: Column | str) -> Column:
     c = F.col(label) if isinstance(label, str) else label
     names = F.array(*[F.lit(n) for n in CLASS_NAMES])
     return F.coalesce(F.get(names, c.cast("int")), F.lit("Unknown"))
+
+
+def keyword_label_sql(text: str = "text_full", tags: str = "hashtags_arr", rules=KEYWORD_RULES) -> str:
+    """The same rules as a DuckDB ``CASE`` expression (for reference SQL)."""
+    t = f"lower(coalesce({text}, ''))"
+    g = f"list_filter(coalesce({tags}, []::VARCHAR[]), lambda x: x IS NOT NULL)"
+    parts = []
+    for rule in rules:
+        conds = [f"contains({t}, '{w}')" for w in rule["text"]]
+        conds.append(f"list_has_any({g}, [{', '.join(repr(x) for x in rule['tags'])}])")
+        parts.append(f"WHEN {' OR '.join(conds)} THEN {rule['label']}")
+    return f"(CASE {' '.join(parts)} ELSE {OTHER_CLASS} END)"
+
+
+def class_name_sql(label: str = "label") -> str:
+    names = ", ".join(repr(n) for n in CLASS_NAMES)
+    return f"coalesce([{names}][{label} + 1], 'Unknown')"

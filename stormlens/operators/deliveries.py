@@ -62,3 +62,15 @@ def merge_batches(spark: SparkSession, state_path: str, posts: DataFrame, batch_
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current post state: one row per id, merged over every batch written so far."""
     return combine_states(spark.read.parquet(state_path).drop("batch"))
+
+
+# DuckDB reference SQL.
+DEDUP_EXACT_POSTS_SQL = """
+SELECT id, received_at, min(source_file) AS source_file, count(*) AS copies FROM posts GROUP BY id, received_at"""
+
+UPSERT_POST_STATE_SQL = """
+SELECT id, received_at, source_file, favorite_count, retweet_count, deliveries FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS deliveries,
+         row_number() OVER (PARTITION BY id ORDER BY received_at DESC) AS rn
+  FROM posts)
+WHERE rn = 1"""

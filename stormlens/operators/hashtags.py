@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stormlens.operators.prepare import with_prepared_sql
+
 
 def post_hashtags(prepared: DataFrame) -> DataFrame:
     """One row per tag use with its 0-based position; null tags are dropped."""
@@ -84,3 +86,41 @@ def top_hashtags_per_place(uses: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("place").orderBy(F.col("uses").desc(), F.col("hashtag").asc())
     return (agg.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("place", F.col("rank").cast("int"), "hashtag", "uses"))
+
+
+# DuckDB reference SQL at default parameters.
+_USES = """
+, uses AS (
+  SELECT id, received_at, hour_ts, place_norm, engagement, hashtag
+  FROM (SELECT *, unnest(hashtags_arr) AS hashtag FROM prepared) WHERE hashtag IS NOT NULL)"""
+
+HASHTAG_HOURLY_TRENDS_SQL = with_prepared_sql(_USES + """
+SELECT hour_ts, hashtag, count(*) AS uses, count(DISTINCT id::VARCHAR || '|' || epoch_us(received_at)::VARCHAR) AS posts
+FROM uses WHERE hour_ts IS NOT NULL AND hashtag <> '' GROUP BY hour_ts, hashtag""")
+
+EMERGING_HASHTAGS_SQL = with_prepared_sql(_USES + """
+, u AS (SELECT * FROM uses WHERE hour_ts IS NOT NULL AND hashtag <> ''),
+a AS (SELECT max(hour_ts) + INTERVAL 1 HOUR AS as_of FROM u),
+c AS (SELECT hashtag,
+        count(*) FILTER (WHERE hour_ts >= as_of - INTERVAL 24 HOURS AND hour_ts < as_of) AS recent,
+        count(*) FILTER (WHERE hour_ts >= as_of - INTERVAL 48 HOURS AND hour_ts < as_of - INTERVAL 24 HOURS) AS prior
+      FROM u, a GROUP BY hashtag)
+SELECT hashtag, recent, prior, (recent + 1) / (prior + 1) AS growth FROM c WHERE recent >= 20
+ORDER BY growth DESC, hashtag LIMIT 50""")
+
+HASHTAG_COOCCURRENCE_SQL = with_prepared_sql("""
+, s AS (SELECT row_number() OVER () AS rid,
+          list_distinct(list_filter(hashtags_arr, lambda x: x IS NOT NULL AND x <> '')) AS tags FROM prepared),
+u AS (SELECT rid, unnest(tags) AS tag FROM s),
+pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts FROM u a JOIN u b ON a.rid = b.rid AND a.tag < b.tag
+          GROUP BY 1, 2 HAVING count(*) >= 10),
+c AS (SELECT tag, count(*) AS n FROM u GROUP BY tag)
+SELECT tag_a, tag_b, posts, ca.n AS uses_a, cb.n AS uses_b
+FROM pairs JOIN c ca ON ca.tag = tag_a JOIN c cb ON cb.tag = tag_b""")
+
+TOP_HASHTAGS_PER_PLACE_SQL = with_prepared_sql(_USES + """
+SELECT place, rank::INTEGER AS rank, hashtag, uses FROM (
+  SELECT place_norm AS place, hashtag, count(*) AS uses,
+         row_number() OVER (PARTITION BY place_norm ORDER BY count(*) DESC, hashtag) AS rank
+  FROM uses WHERE place_norm <> '' AND hashtag <> '' GROUP BY place_norm, hashtag)
+WHERE rank <= 5""")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stormlens.config import NUM_CLASSES
-from stormlens.functions.labels import class_name, keyword_label
+from stormlens.functions.labels import class_name, class_name_sql, keyword_label, keyword_label_sql
 from stormlens.operators.deliveries import latest_delivery
+from stormlens.operators.prepare import with_prepared_sql
 
 
 def with_labels(prepared: DataFrame) -> DataFrame:
@@ -96,3 +97,51 @@ def requests_by_place_and_hour(labelled: DataFrame) -> DataFrame:
     w = (Window.partitionBy("place").orderBy(F.unix_seconds("hour_ts"))
          .rangeBetween(-5 * 3600, 0))
     return agg.withColumn("offers_6h", F.sum("offers").over(w).cast("long"))
+
+
+def with_labelled_sql(body: str) -> str:
+    """A DuckDB query over ``labelled`` (prepared posts plus ``label``)."""
+    return with_prepared_sql(f", labelled AS (SELECT *, {keyword_label_sql()} AS label FROM prepared)\n{body}")
+
+
+KEYWORD_LABELS_SQL = with_labelled_sql(f"SELECT id, received_at, label, {class_name_sql()} AS class_name FROM labelled")
+
+CLASS_WEIGHTS_SQL = with_labelled_sql(f"""
+SELECT label, {class_name_sql()} AS class_name, n, sqrt((sum(n) OVER () / 4.0) / n) AS weight
+FROM (SELECT label, count(*) AS n FROM labelled GROUP BY label) ORDER BY label""")
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT id, received_at,
+  CASE WHEN ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM posts"""
+
+LABEL_COUNTS_BY_PLACE_SQL = with_labelled_sql("""
+SELECT place_norm AS place, count(*) AS posts,
+  count(*) FILTER (WHERE label = 0) AS requests, count(*) FILTER (WHERE label = 1) AS offers,
+  count(*) FILTER (WHERE label = 2) AS damage, count(*) FILTER (WHERE label = 3) AS other,
+  CASE WHEN count(*) FILTER (WHERE label = 1) <> 0
+       THEN count(*) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 1) END AS request_offer_ratio
+FROM labelled WHERE place_norm <> '' GROUP BY place_norm""")
+
+_LATEST_LABELLED = """
+, latest AS (
+  SELECT * FROM labelled
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)"""
+
+HELP_REQUEST_FEED_SQL = with_labelled_sql(_LATEST_LABELLED + """
+SELECT place_norm AS place, rank::INTEGER AS rank, id, text_full, ts, engagement, user_handle FROM (
+  SELECT *, "user".screen_name AS user_handle, row_number() OVER (PARTITION BY place_norm
+    ORDER BY engagement DESC NULLS LAST, ts DESC NULLS LAST, id) AS rank
+  FROM latest WHERE label = 0 AND is_rt = false AND place_norm <> '')
+WHERE rank <= 5""")
+
+REQUESTS_BY_PLACE_AND_HOUR_SQL = with_labelled_sql(_LATEST_LABELLED + """
+, agg AS (
+  SELECT place_norm AS place, hour_ts, count(*) FILTER (WHERE label = 0) AS requests,
+         count(*) FILTER (WHERE label = 1) AS offers
+  FROM latest WHERE place_norm <> '' AND hour_ts IS NOT NULL AND label IN (0, 1)
+  GROUP BY place_norm, hour_ts)
+SELECT place, hour_ts, requests, offers,
+  sum(offers) OVER (PARTITION BY place ORDER BY hour_ts
+                    RANGE BETWEEN INTERVAL 5 HOURS PRECEDING AND CURRENT ROW)::BIGINT AS offers_6h
+FROM agg""")

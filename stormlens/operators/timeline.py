@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stormlens.functions.timestamps import utc_date
+from stormlens.operators.labels import with_labelled_sql
+from stormlens.operators.prepare import with_prepared_sql
 
 
 def hourly_timeline(prepared: DataFrame) -> DataFrame:
@@ -81,3 +83,45 @@ def label_hourly_trend(labelled: DataFrame) -> DataFrame:
     w = Window.partitionBy("hour_ts")
     return (agg.withColumn("share", F.col("posts") / F.sum("posts").over(w))
             .select("hour_ts", F.col("label").cast("int"), "posts", "share"))
+
+
+
+# DuckDB reference SQL at default parameters.
+HOURLY_TIMELINE_SQL = with_prepared_sql("""
+SELECT hour_ts, count(*) AS posts, count(*) FILTER (WHERE is_rt = false) AS originals,
+  count(*) FILTER (WHERE is_rt) AS retweets, count(DISTINCT "user".id) AS authors,
+  avg(engagement) AS avg_engagement, sum(engagement)::BIGINT AS tot_engagement
+FROM prepared WHERE hour_ts IS NOT NULL GROUP BY hour_ts""")
+
+ROLLING_HOURLY_VOLUME_SQL = with_prepared_sql("""
+, counts AS (SELECT hour_ts, count(*) AS posts FROM prepared WHERE hour_ts IS NOT NULL GROUP BY hour_ts),
+hours AS (SELECT unnest(generate_series((SELECT min(hour_ts) FROM counts), (SELECT max(hour_ts) FROM counts),
+                                        INTERVAL 1 HOUR)) AS hour_ts),
+dense AS (SELECT h.hour_ts, coalesce(c.posts, 0) AS posts FROM hours h LEFT JOIN counts c USING (hour_ts))
+SELECT hour_ts, posts,
+  sum(posts) OVER (ORDER BY hour_ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)::BIGINT AS posts_24h,
+  (posts - coalesce(lag(posts) OVER (ORDER BY hour_ts), 0))::BIGINT AS change
+FROM dense""")
+
+LATE_ARRIVALS_SQL = with_prepared_sql("""
+SELECT hour_ts, count(*) AS posts, count(*) FILTER (WHERE lag_seconds > 10800) AS late,
+  max(lag_seconds) AS max_lag_seconds, count(*) FILTER (WHERE lag_seconds > 10800) / count(*) AS late_share
+FROM (SELECT hour_ts, ts, floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0)::BIGINT AS lag_seconds
+      FROM prepared)
+WHERE ts IS NOT NULL GROUP BY hour_ts""")
+
+PLACE_HOUR_ROLLUP_SQL = with_prepared_sql("""
+SELECT CASE grouping(place_norm, hour_of_day) WHEN 0 THEN 'place_hour' WHEN 1 THEN 'place' ELSE 'all' END AS level,
+  place_norm AS place, hour_of_day AS hour, count(*) AS posts, avg(engagement) AS avg_engagement
+FROM prepared WHERE place_norm <> '' GROUP BY ROLLUP (place_norm, hour_of_day)""")
+
+DAILY_SUMMARY_SQL = with_labelled_sql("""
+SELECT ts::DATE AS day, count(*) AS posts, count(DISTINCT "user".id) AS authors,
+  count(*) FILTER (WHERE is_rt) AS retweets, count(*) FILTER (WHERE label = 0) AS requests,
+  count(*) FILTER (WHERE label = 1) AS offers, count(*) FILTER (WHERE label = 2) AS damage,
+  avg(engagement) AS avg_engagement
+FROM labelled WHERE ts IS NOT NULL GROUP BY 1""")
+
+LABEL_HOURLY_TREND_SQL = with_labelled_sql("""
+SELECT hour_ts, label, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY hour_ts) AS share
+FROM labelled WHERE hour_ts IS NOT NULL GROUP BY hour_ts, label""")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stormlens.operators.labels import with_labelled_sql
+from stormlens.operators.prepare import with_prepared_sql
+
 
 def user_activity(prepared: DataFrame) -> DataFrame:
     p = prepared.where(F.col("user.id").isNotNull()).withColumn("user_id", F.col("user.id"))
@@ -104,3 +107,48 @@ def user_posting_sessions(prepared: DataFrame, gap_minutes: int = 30,
     numbered = joined.withColumn("session_no", (F.col("before") + F.sum(is_start.cast("long")).over(running)).cast("int"))
     return (numbered.groupBy("user_id", "session_no")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("posts")))
+
+
+# DuckDB reference SQL at default parameters.
+USER_ACTIVITY_SQL = with_prepared_sql("""
+, p AS (SELECT *, "user".id AS user_id FROM prepared WHERE "user".id IS NOT NULL),
+m AS (SELECT user_id, count(*) AS posts, count(DISTINCT id) AS distinct_posts,
+        count(*) FILTER (WHERE is_rt) AS retweets,
+        count(DISTINCT CASE WHEN place_norm <> '' THEN place_norm END) AS places,
+        min(ts) AS first_ts, max(ts) AS last_ts
+      FROM p GROUP BY user_id),
+l AS (SELECT user_id, sum(e)::BIGINT AS tot_engagement
+      FROM (SELECT user_id, id, arg_max_null(engagement, received_at) AS e FROM p GROUP BY user_id, id)
+      GROUP BY user_id)
+SELECT m.user_id, posts, distinct_posts, retweets, places, first_ts, last_ts, tot_engagement
+FROM m JOIN l USING (user_id)""")
+
+TOP_MENTIONED_ACCOUNTS_SQL = with_labelled_sql("""
+SELECT m.id AS mentioned_id, count(*) AS mentions, count(DISTINCT author) AS mentioners,
+  count(*) FILTER (WHERE label = 0) AS requests
+FROM (SELECT unnest(entities.user_mentions) AS m, "user".id AS author, label FROM labelled)
+WHERE m.id IS NOT NULL GROUP BY m.id ORDER BY mentions DESC, mentioned_id LIMIT 100""")
+
+RETWEET_CASCADES_SQL = with_prepared_sql("""
+, c AS (SELECT retweeted_status.id AS root_id, count(*) AS retweets, count(DISTINCT "user".id) AS retweeters,
+          min(ts) AS first_ts, max(ts) AS last_ts, max(engagement) AS max_engagement
+        FROM prepared WHERE retweeted_status.id IS NOT NULL GROUP BY 1)
+SELECT c.*, EXISTS (SELECT 1 FROM prepared o WHERE o.id = c.root_id AND o.retweeted_status IS NULL)
+  AS original_captured
+FROM c""")
+
+ENGAGEMENT_GROWTH_SQL = with_prepared_sql("""
+SELECT id, count(DISTINCT received_at) AS deliveries, min(received_at) AS first_received,
+  max(received_at) AS last_received, arg_min_null(engagement, received_at) AS first_engagement,
+  arg_max_null(engagement, received_at) AS last_engagement,
+  arg_max_null(engagement, received_at) - arg_min_null(engagement, received_at) AS growth
+FROM prepared GROUP BY id HAVING count(DISTINCT received_at) >= 2""")
+
+USER_POSTING_SESSIONS_SQL = with_prepared_sql("""
+, p AS (SELECT "user".id AS user_id, id, min(ts) AS ts FROM prepared
+        WHERE "user".id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS s
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY ts, id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ts, id ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
+SELECT user_id, session_no::INTEGER AS session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS posts
+FROM n GROUP BY 1, 2""")

@@ -38,3 +38,9 @@ def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
              .distinct().orderBy("f").limit(int(files_limit)))
     last_file = names.agg(F.max("f")).scalar()
     return df.where(F.col(file_col).cast("binary") <= last_file)
+
+
+# DuckDB reference SQL at the default limit (15 files).
+LOAD_POSTS_FIRST_FILES_SQL = """
+SELECT source_file, id, received_at FROM posts
+WHERE source_file IN (SELECT DISTINCT source_file FROM posts ORDER BY source_file::BLOB LIMIT 15)"""
