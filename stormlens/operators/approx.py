@@ -67,8 +67,11 @@ def approx_heavy_hashtags(uses: DataFrame, phi: float = 0.002, epsilon: float =
     k = int(math.ceil(1 / epsilon))
     tags = uses.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != "")).select("hashtag")
     parts = tags.mapInPandas(_misra_gries_partition(k), "hashtag string, count long, total long")
-    total = parts.agg(F.sum("total")).scalar()
-    merged = parts.where(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(F.sum("count").alias("c"))
+    # One aggregation over the task summaries; the total rides along on the null-tag
+    # group, so the Python pass runs once and both scalars reuse this exchange.
+    summary = parts.groupBy("hashtag").agg(F.sum("count").alias("c"), F.sum("total").alias("t"))
+    total = summary.agg(F.sum("t")).scalar()
+    merged = summary.where(F.col("hashtag").isNotNull()).select("hashtag", "c")
     # Second Misra-Gries prune over the merged summary: subtract the (k+1)-th count.
     cut = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
         F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()

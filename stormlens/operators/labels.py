@@ -47,13 +47,20 @@ def train_test_split(posts: DataFrame, seed: int = 42) -> DataFrame:
     return posts.select("id", "received_at", split_col("id", seed).alias("split"))
 
 
+def latest_keys(df: DataFrame) -> DataFrame:
+    """(id, received_at) of each id's latest delivery: two longs per row are shuffled,
+    combined map-side."""
+    return df.groupBy("id").agg(F.max("received_at").alias("received_at"))
+
+
 def stratified_label_sample(labelled: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each distinct post (its latest delivery) kept independently with probability
     ``fraction``, decided by a seeded hash of its id: reproducible for a seed, the
-    same under any partitioning, and no per-class quota."""
-    cand = latest_delivery(labelled.select("id", "received_at", "label", "text_full"))
+    same under any partitioning, and no per-class quota.  The decision depends only on
+    the id, so rows are filtered before the latest delivery is chosen."""
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return cand.where(u < F.lit(fraction)).select("id", F.col("label").cast("int"), "text_full")
+    kept = labelled.where(u < F.lit(fraction)).select("id", "received_at", "label", "text_full")
+    return latest_delivery(kept).select("id", F.col("label").cast("int"), "text_full")
 
 
 def label_counts_by_place(labelled: DataFrame) -> DataFrame:
@@ -72,10 +79,12 @@ def help_request_feed(labelled: DataFrame, k: int = 5) -> DataFrame:
     One row per id (latest delivery), then a windowed top-k per place; Spark keeps only
     ``k`` rows per place in each task before the shuffle, so a busy place is cheap.
     """
-    latest = latest_delivery(labelled.select(
-        "id", "received_at", "label", "is_rt", "place_norm", "text_full", "ts", "engagement",
-        F.col("user.screen_name").alias("user_handle")))
-    req = latest.where((F.col("label") == 0) & (F.col("is_rt") == F.lit(False)) & (F.col("place_norm") != ""))
+    cols = labelled.select("id", "received_at", "label", "is_rt", "place_norm", "text_full", "ts", "engagement",
+                           F.col("user.screen_name").alias("user_handle"))
+    # Only candidate rows are shuffled whole; the latest delivery of every id is found
+    # on (id, received_at) alone and joined back.
+    cand = cols.where((F.col("label") == 0) & (F.col("is_rt") == F.lit(False)) & (F.col("place_norm") != ""))
+    req = latest_delivery(cand.join(latest_keys(labelled), ["id", "received_at"], "left_semi"))
     w = Window.partitionBy("place_norm").orderBy(
         F.col("engagement").desc_nulls_last(), F.col("ts").desc_nulls_last(), F.col("id").asc())
     return (req.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

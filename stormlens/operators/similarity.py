@@ -30,10 +30,13 @@ def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8,
         "text", "tokens",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    a = banded.select(F.col("text").alias("text_a"), F.col("tokens").alias("tok_a"), "band", "bucket")
-    b = banded.select(F.col("text").alias("text_b"), F.col("tokens").alias("tok_b"), "band", "bucket")
-    cand = (a.join(b, ["band", "bucket"]).where(F.col("text_a") < F.col("text_b"))
-            .select("text_a", "text_b", "tok_a", "tok_b").dropDuplicates(["text_a", "text_b"]))
+    # Self-join of one plan, so both sides share a single exchange.
+    a, b = banded.alias("a"), banded.alias("b")
+    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.text") < F.col("b.text")))
+            .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"),
+                    F.col("a.tokens").alias("tok_a"), F.col("b.tokens").alias("tok_b"))
+            .dropDuplicates(["text_a", "text_b"]))
     inter = F.size(F.array_intersect("tok_a", "tok_b"))
     union = F.size(F.array_union("tok_a", "tok_b"))
     return (cand.withColumn("similarity", inter / union)

@@ -15,6 +15,9 @@ from stormlens.streaming.sinks import read_appended, write_batch
 STREAM_COLUMNS = ("source_file", "line_no", "id", "ts", "text_full", "engagement", "hashtags_arr",
                   "hour_ts", "place_norm")
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
+STREAM_DDL = ("source_file string, line_no bigint, id bigint, ts timestamp, text_full string, engagement bigint, "
+              "hashtags_arr array<string>, hour_ts timestamp, place_norm string")
+QUARANTINE_DDL = "source_file string, line_no bigint, line string, reason string"
 
 
 def prepare_lines(parsed: DataFrame) -> DataFrame:
@@ -43,9 +46,8 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now:
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/prepared").select(*STREAM_COLUMNS)
+    return read_appended(spark, f"{out_dir}/prepared", STREAM_DDL).select(*STREAM_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/quarantine",
-                         "source_file string, line_no long, line string, reason string")
+    return read_appended(spark, f"{out_dir}/quarantine", QUARANTINE_DDL)

@@ -12,6 +12,7 @@ from stormlens.streaming.ingest import prepare_lines
 from stormlens.streaming.sinks import read_appended, write_batch
 
 SCORED_COLUMNS = ("source_file", "line_no", "id", "predicted_class_index", "probabilities")
+SCORED_DDL = "source_file string, line_no bigint, id bigint, predicted_class_index int, probabilities array<double>"
 
 
 def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
@@ -31,4 +32,4 @@ def start_scoring(lines: DataFrame, model: PipelineModel, out_path: str, checkpo
 
 
 def read_scored(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_appended(spark, out_path).select(*SCORED_COLUMNS)
+    return read_appended(spark, out_path, SCORED_DDL).select(*SCORED_COLUMNS)

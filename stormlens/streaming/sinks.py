@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.session import path_exists
+from stormlens.session import list_dir
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -16,11 +16,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows appended by micro-batches (the batch column dropped)."""
-    if not path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """True once some micro-batch has written rows under ``path``."""
+    return any(name.startswith("batch_id=") for name in list_dir(spark, path))
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows appended by micro-batches (the batch column dropped); a typed empty
+    table while no batch has written rows."""
+    if not has_batches(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
 
@@ -31,6 +35,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     Each batch writes the current value of the keys it changed, so the newest batch's
     row is the current value.  ``max_by`` combines map-side.
     """
+    if not has_batches(spark, path):
+        raise FileNotFoundError(f"no micro-batch output under {path}")
     df = spark.read.parquet(path)
     vals = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.col("batch_id")).alias("_v"))
