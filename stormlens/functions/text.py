@@ -9,6 +9,8 @@ from stormlens.config import EXTRA_STOP_WORDS
 
 # Splits at every run of characters that are neither Unicode letters nor digits.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+# A maximal run of at least ``min_len`` letters or digits.
+TOKEN_RUN = r"[\p{{L}}\p{{N}}]{{{min_len},}}"
 
 
 def device_name(source: Column | str) -> Column:
@@ -18,10 +20,13 @@ def device_name(source: Column | str) -> Column:
 
 
 def word_tokens(text: Column | str, min_len: int = 2) -> Column:
-    """Lower-cased words of ``text`` (null as ''), pieces shorter than ``min_len`` dropped."""
+    """Lower-cased words of ``text`` (null as ''): the pieces between runs of characters
+    that are neither Unicode letters nor digits, those shorter than ``min_len`` dropped.
+
+    Extracting maximal letter/digit runs of at least ``min_len`` characters gives the
+    same pieces as splitting and filtering, in one regex and without a lambda."""
     t = F.col(text) if isinstance(text, str) else text
-    pieces = F.split(F.lower(F.coalesce(t, F.lit(""))), TOKEN_SPLIT)
-    return F.filter(pieces, lambda x: F.char_length(x) >= min_len)
+    return F.regexp_extract_all(F.lower(F.coalesce(t, F.lit(""))), F.lit(TOKEN_RUN.format(min_len=min_len)), 0)
 
 
 def stop_words() -> list[str]:
@@ -32,8 +37,10 @@ def stop_words() -> list[str]:
 
 
 def remove_stop_words(tokens: Column | str, words: list[str] | None = None) -> Column:
-    """Drops stop words, ignoring case; order and repeats of the rest are kept."""
+    """Drops stop words, ignoring case; order and repeats of the rest are kept.
+
+    The word list becomes an ``IN`` list, which Catalyst turns into a hash-set lookup,
+    so the cost per token does not grow with the list."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
-    words = [w.lower() for w in (words or stop_words())]
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(t, lambda x: ~F.coalesce(F.array_contains(stop, F.lower(x)), F.lit(False)))
+    words = sorted({w.lower() for w in (words or stop_words())})
+    return F.filter(t, lambda x: ~F.coalesce(F.lower(x).isin(words), F.lit(False)))

@@ -23,25 +23,28 @@ def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8,
              .where(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
              .withColumn("tokens", F.array_sort(F.array_distinct(word_tokens("text"))))
              .where(F.size("tokens") > 0))
-    n_hash = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
-                      lambda j: F.array_min(F.transform("tokens", lambda t: F.xxhash64(j, t))))
-    banded = texts.withColumn("sig", sig).select(
-        "text", "tokens",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    # Self-join of one plan, so both sides share a single exchange.
+    # Band b hashes its own ``rows`` min-hashes (functions b*rows .. b*rows+rows-1), so
+    # every min-hash is computed once per text and no shared signature column exists
+    # for the optimiser to inline into the per-band expression.
+    band_hashes = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.transform(
+            F.sequence(F.lit(0), F.lit(rows - 1)),
+            lambda r: F.array_min(F.transform("tokens", lambda t: F.xxhash64(b * rows + r, t))))))
+    banded = texts.select("text", "tokens", F.posexplode(band_hashes).alias("band", "bucket"))
+    # Self-join of one plan on (band, bucket).  Each text's token set rides along, so
+    # the exact Jaccard check (which Catalyst may evaluate inside the join) is an array
+    # operation, never a second tokenisation.
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.text") < F.col("b.text")))
             .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"),
-                    F.col("a.tokens").alias("tok_a"), F.col("b.tokens").alias("tok_b"))
-            .dropDuplicates(["text_a", "text_b"]))
-    inter = F.size(F.array_intersect("tok_a", "tok_b"))
-    union = F.size(F.array_union("tok_a", "tok_b"))
-    return (cand.withColumn("similarity", inter / union)
+                    F.col("a.tokens").alias("tok_a"), F.col("b.tokens").alias("tok_b")))
+    similarity = F.size(F.array_intersect("tok_a", "tok_b")) / F.size(F.array_union("tok_a", "tok_b"))
+    return (cand.withColumn("similarity", similarity)
             .where(F.col("similarity") >= threshold)
-            .select("text_a", "text_b", "similarity"))
+            .select("text_a", "text_b", "similarity")
+            .dropDuplicates(["text_a", "text_b"]))
 
 
 def distinctive_terms_per_place(tokens: DataFrame, k: int = 10) -> DataFrame:
