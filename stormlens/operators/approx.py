@@ -70,12 +70,13 @@ def approx_heavy_hashtags(uses: DataFrame, phi: float = 0.002, epsilon: float =
     # One aggregation over the task summaries; the total rides along on the null-tag
     # group, so the Python pass runs once and both scalars reuse this exchange.
     summary = parts.groupBy("hashtag").agg(F.sum("count").alias("c"), F.sum("total").alias("t"))
-    total = summary.agg(F.sum("t")).scalar()
+    # The total is used twice below; it is fetched once as a value.
+    total = summary.agg(F.sum("t")).first()[0] or 0
     merged = summary.where(F.col("hashtag").isNotNull()).select("hashtag", "c")
     # Second Misra-Gries prune over the merged summary: subtract the (k+1)-th count.
     cut = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
         F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
     est = merged.withColumn("uses_estimate", (F.col("c") - cut).cast("long"))
-    return (est.where(F.col("uses_estimate") >= F.lit(phi - epsilon) * total)
-            .select("hashtag", "uses_estimate", (F.col("uses_estimate") / total).alias("share_estimate"))
+    return (est.where(F.col("uses_estimate") >= F.lit((phi - epsilon) * total))
+            .select("hashtag", "uses_estimate", (F.col("uses_estimate") / F.lit(float(max(total, 1)))).alias("share_estimate"))
             .orderBy(F.col("uses_estimate").desc(), "hashtag"))

@@ -7,6 +7,8 @@ top-k that Spark limits per group before the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,17 +40,22 @@ def hashtag_hourly_trends(uses: DataFrame) -> DataFrame:
 def emerging_hashtags(uses: DataFrame, as_of=None, min_uses: int = 20, k: int = 50) -> DataFrame:
     """Tags growing fastest in the last 24 hours before ``as_of`` versus the 24 before.
 
-    ``as_of`` defaults to one hour after the latest hour bucket (a scalar subquery).
+    ``as_of`` defaults to one hour after the latest hour bucket.  It is one value used
+    in four comparisons, so it is fetched first (a one-row aggregate) and applied as a
+    literal, which also lets the window bounds filter the scan.
     """
     u = uses.where(F.col("hour_ts").isNotNull() & (F.col("hashtag") != ""))
     if as_of is None:
-        as_of_col = u.agg(F.max("hour_ts") + F.expr("INTERVAL 1 HOUR")).scalar()
-    else:
-        as_of_col = F.lit(as_of).cast("timestamp")
-    day = F.expr("INTERVAL 24 HOURS")
-    recent = (F.col("hour_ts") >= as_of_col - day) & (F.col("hour_ts") < as_of_col)
-    prior = (F.col("hour_ts") >= as_of_col - day - day) & (F.col("hour_ts") < as_of_col - day)
-    agg = (u.where(recent | prior).groupBy("hashtag")
+        latest = u.agg(F.max("hour_ts")).first()[0]
+        if latest is None:
+            return u.sparkSession.createDataFrame([], "hashtag string, recent bigint, prior bigint, growth double")
+        as_of = latest + _dt.timedelta(hours=1)
+    end = F.lit(as_of).cast("timestamp")
+    mid = F.lit(as_of - _dt.timedelta(hours=24)).cast("timestamp")
+    start = F.lit(as_of - _dt.timedelta(hours=48)).cast("timestamp")
+    recent = (F.col("hour_ts") >= mid) & (F.col("hour_ts") < end)
+    prior = (F.col("hour_ts") >= start) & (F.col("hour_ts") < mid)
+    agg = (u.where((F.col("hour_ts") >= start) & (F.col("hour_ts") < end)).groupBy("hashtag")
            .agg(F.count_if(recent).alias("recent"), F.count_if(prior).alias("prior")))
     return (agg.where(F.col("recent") >= min_uses)
             .withColumn("growth", (F.col("recent") + 1).cast("double") / (F.col("prior") + 1))

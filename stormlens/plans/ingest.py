@@ -18,7 +18,7 @@ from stormlens.functions.timestamps import utc_date
 from stormlens.operators.prepare import PREPARED_COLUMNS, prepare_posts
 from stormlens.plans.inputs import posts
 from stormlens.session import dataset_tag, path_exists, work_path
-from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines
+from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines, read_jsonl_lines
 from stormlens.sources.sinks import write_partitioned
 from stormlens.sources.tables import read_table
 
@@ -94,13 +94,32 @@ def run_ingest_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(spark, _lines(spark, data_dir), _out(spark, data_dir))
 
 
+def ingest_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
+    """Resumable ingest of a folder of raw ``.json`` / ``.jsonl`` files (gzip included)."""
+    return ingest_lines(spark, read_jsonl_lines(spark, input_dir), out_dir)
+
+
+def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
+    """The cleaning job over a raw folder: cleaned posts written per source file,
+    corrupt lines to the quarantine and one preview row per file.  Returns the
+    previews."""
+    lines = read_jsonl_lines(spark, input_dir)
+    write_partitioned(clean_raw_posts(lines), f"{out_dir}/cleaned")
+    write_partitioned(quarantine_lines(lines), f"{out_dir}/quarantine")
+    cleaned = spark.read.parquet(f"{out_dir}/cleaned")
+    ordered = cleaned.select("source_file", "line_no", *[c for c in cleaned.columns
+                                                           if c not in ("source_file", "line_no")])
+    preview_per_source(ordered).write.mode("overwrite").parquet(f"{out_dir}/previews")
+    return spark.read.parquet(f"{out_dir}/previews")
+
+
 def _prepared_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "prepared", dataset_tag(data_dir))
 
 
 def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:
     """Clean and prepare posts and write them partitioned by source file."""
-    write_partitioned(prepare_posts(clean_posts(posts_df)), path)
+    write_partitioned(prepare_posts(clean_posts(posts_df)), path, cluster_by=("received_at", "id"))
 
 
 def run_prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ posts (delete, limit) are ``ok`` with null fields.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,20 +74,29 @@ def ok_posts(lines: DataFrame) -> DataFrame:
 
 
 def read_jsonl_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Lines of the ``.json``/``.jsonl`` files (gzip included) under ``path``.
+    """Lines of the ``.json`` / ``.jsonl`` files under ``path``, gzip included.
 
-    Returns ``source_file`` (the file name relative to ``path``), ``line_no`` (1-based)
-    and ``line``.  Text files are read with ``wholetext=false``; line numbers come from
-    a per-file window over the file's byte offset order, which Spark keeps within the
-    file's own partition.
+    Returns ``source_file`` (the path relative to ``path``), ``line_no`` (1-based, blank
+    lines counted) and ``line``.  Line numbers are exact without putting a whole file
+    in one task: lines are counted per file split (identified by its byte offset), the
+    split counts are summed per file in offset order (a table of one row per split),
+    and each line adds its position within its own split.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    df = (reader.option("pathGlobFilter", "*.{json,jsonl,json.gz,jsonl.gz}").text(path)
-          .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
-                  F.monotonically_increasing_id().alias("_pos")))
-    root = path.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + root.replace(".", r"\.").lstrip("/"), "")
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy("_path").orderBy("_pos")
-    return df.select(rel.alias("source_file"), F.row_number().over(w).cast("long").alias("line_no"), "line")
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    raw = (reader.option("pathGlobFilter", "*.{json,jsonl,json.gz,jsonl.gz}").text(path)
+           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_pos")))
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_path", "_block", F.coalesce(before, F.lit(0)).alias("_offset"))
+    in_split = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos"))
+    numbered = raw.join(offsets, ["_path", "_block"]).withColumn("line_no", (F.col("_offset") + in_split).cast("long"))
+    # Paths come back as URIs; the file name relative to the input folder is what
+    # follows the folder's own path (taken without any scheme and authority).
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path.rstrip("/")) + "/"
+    rel = F.regexp_replace(F.col("_path"), "^.*?" + re.escape(root), "")
+    return numbered.select(rel.alias("source_file"), "line_no", "line")

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_file",
-                      fmt: str = "parquet", replace_partitions_only: bool = True) -> None:
+                      fmt: str = "parquet", replace_partitions_only: bool = True,
+                      cluster_by: tuple[str, ...] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col``.
 
     With ``replace_partitions_only`` (dynamic partition overwrite) only the partitions
     present in ``df`` are replaced and every other partition is left untouched, so a
-    job can rebuild some source files' output without rewriting the rest.  No shuffle
-    is added: each task writes the partitions it holds.
+    job can rebuild some source files' output without rewriting the rest.
+
+    ``cluster_by`` range-partitions the rows on (``partition_col``, *cluster_by*) first:
+    each task then holds a contiguous key range, so it writes few files, and one very
+    large source file is still split over several tasks by the extra keys.
     """
+    if cluster_by is not None:
+        df = df.repartitionByRange(partition_col, *cluster_by)
     w = df.write.mode("overwrite").partitionBy(partition_col).format(fmt)
     if replace_partitions_only:
         w = w.option("partitionOverwriteMode", "dynamic")

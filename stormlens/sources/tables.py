@@ -18,9 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session's default parallelism.
+
+    A small table stored as one or two Parquet row groups is read by one or two tasks,
+    leaving the rest of the cluster idle during the (regex-heavy) preparation.  Such a
+    scan is redistributed round-robin; a large table already has many splits and is
+    returned unchanged, with no shuffle added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
