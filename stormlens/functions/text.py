@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlens.config import EXTRA_STOP_WORDS
+from stormlens.config import ENGLISH_STOP_WORDS, EXTRA_STOP_WORDS
 
 # Splits at every run of characters that are neither Unicode letters nor digits.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
@@ -31,9 +31,7 @@ def word_tokens(text: Column | str, min_len: int = 2) -> Column:
 
 def stop_words() -> list[str]:
     """Spark's standard English stop words plus the social-media extras."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    return list(StopWordsRemover.loadDefaultStopWords("english")) + list(EXTRA_STOP_WORDS)
+    return list(ENGLISH_STOP_WORDS) + list(EXTRA_STOP_WORDS)
 
 
 def remove_stop_words(tokens: Column | str, words: list[str] | None = None) -> Column:

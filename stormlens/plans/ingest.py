@@ -19,13 +19,19 @@ from stormlens.operators.prepare import PREPARED_COLUMNS, prepare_posts
 from stormlens.plans.inputs import posts
 from stormlens.session import dataset_tag, path_exists, work_path
 from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines, read_jsonl_lines
-from stormlens.sources.sinks import write_partitioned
+from stormlens.sources.sinks import read_partitioned, write_partitioned
 from stormlens.sources.tables import read_table
 
 INGEST_COLUMNS = ("source_file", "line_no") + tuple(c for c in PREPARED_COLUMNS
                                                     if c not in ("received_at", "source_file"))
 
 
+INGEST_DDL = ("source_file string, line_no bigint, id bigint, ts timestamp, text_full string, verified boolean, "
+              "is_rt boolean, engagement bigint, device_norm string, hashtags_arr array<string>, "
+              "mentions_count int, has_mentions boolean, place string, hour_ts timestamp, hour_of_day int, "
+              "place_norm string")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 
@@ -43,7 +49,7 @@ def run_quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFram
     quarantine) and returns it."""
     path = _out(spark, data_dir, "quarantine")
     write_partitioned(quarantine_lines(_lines(spark, data_dir)), path)
-    q = spark.read.parquet(path)
+    q = read_partitioned(spark, path, "line_no bigint, line string, reason string, source_file string")
     return q.select("source_file", "line_no", "line", "reason")
 
 
@@ -87,7 +93,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
         written = spark.read.parquet(cleaned_path).join(files, "source_file", "left_semi")
         write_partitioned(prepare_posts(written), prepared_path)
         files.withColumn("run", F.lit(stamp)).write.mode("append").parquet(commits)
-    return spark.read.parquet(prepared_path).select(*INGEST_COLUMNS)
+    return read_partitioned(spark, prepared_path, INGEST_DDL).select(*INGEST_COLUMNS)
 
 
 def run_ingest_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,16 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_fil
     w.save(path)
 
 
+def read_partitioned(spark, path: str, schema: str, partition_col: str = "source_file") -> DataFrame:
+    """Read a table written by ``write_partitioned``; a typed empty table when no
+    partition has been written (for example, a quarantine with no corrupt lines)."""
+    from stormlens.session import list_dir
+
+    if not any(name.startswith(partition_col + "=") for name in list_dir(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
 def to_json_records(df: DataFrame, order_by: list, n: int = 100) -> DataFrame:
     """The first ``max(1, n)`` rows of ``df`` in ``order_by`` order, as JSON objects.
 

@@ -48,7 +48,7 @@ def start_trending_hashtags(posts: DataFrame, out_path: str, checkpoint: str,
                             allowed_lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
     """Uses per hashtag in sliding three-hour windows starting on every whole hour."""
     tags = (posts.select(parse_created_at("created_at").alias("ts"),
-                         F.explode(F.transform("entities.hashtags", lambda h: F.lower(h["text"]))).alias("hashtag"))
+                         F.explode(F.transform(F.col("entities.hashtags.text"), F.lower)).alias("hashtag"))
             .where(F.col("ts").isNotNull() & F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
             .withWatermark("ts", allowed_lateness))
     agg = (tags.groupBy(F.window("ts", "3 hours", "1 hour").alias("w"), "hashtag")

@@ -104,3 +104,11 @@ def test_tokens_and_stop_words(spark):
 def test_device_name(spark, src, expected):
     df = spark.createDataFrame([(src,)], "source string")
     assert df.select(device_name("source").alias("d")).first().d == expected
+
+
+def test_stop_word_list_is_sparks_english_list(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from stormlens.config import ENGLISH_STOP_WORDS
+
+    assert list(ENGLISH_STOP_WORDS) == list(StopWordsRemover.loadDefaultStopWords("english"))
