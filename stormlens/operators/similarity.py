@@ -35,6 +35,10 @@ def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8,
     # Self-join of one plan on (band, bucket).  Each text's token set rides along, so
     # the exact Jaccard check (which Catalyst may evaluate inside the join) is an array
     # operation, never a second tokenisation.
+    # A shuffled join on identical sides lets Spark reuse one exchange for both, so the
+    # signatures are computed once; at scale the bucket table is far too big to
+    # broadcast anyway.
+    banded = banded.hint("shuffle_hash")
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.text") < F.col("b.text")))

@@ -48,6 +48,14 @@ def with_line_status(lines: DataFrame, line_col: str = "line") -> DataFrame:
                   .drop("_p"))
 
 
+def drop_corrupt_records(df: DataFrame, column: str = CORRUPT_COLUMN) -> DataFrame:
+    """For a table read with Spark's JSON reader in PERMISSIVE mode: keep the rows that
+    parsed and drop the corrupt-record column.  A no-op when the column is absent."""
+    if column not in df.columns:
+        return df
+    return df.where(F.col(column).isNull()).drop(column)
+
+
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """One row per line with its status and the main parsed fields (null unless ok)."""
     s = with_line_status(lines)

@@ -64,3 +64,15 @@ def test_ingest_is_resumable_and_idempotent(spark, scratch_dir):
     again = ingest_lines(spark, _lines(spark), out)
     assert sorted((r.source_file, r.line_no) for r in again.collect()) == rows
     assert len(list_dir(spark, f"{out}/_runs")) == 3
+
+
+def test_drop_corrupt_records(spark, scratch_dir):
+    from stormlens.sources.raw_lines import drop_corrupt_records
+
+    path = f"{scratch_dir}/x.jsonl"
+    with open(path, "w") as f:
+        f.write('{"id": 1}\n{"id": \n{"id": 2}\n')
+    df = (spark.read.schema("id bigint, _corrupt_record string")
+          .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
+    assert sorted(r.id for r in drop_corrupt_records(df).collect()) == [1, 2]
+    assert drop_corrupt_records(df.drop("_corrupt_record")).count() == 3
