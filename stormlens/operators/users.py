@@ -54,6 +54,29 @@ def retweet_cascades(prepared: DataFrame) -> DataFrame:
             .withColumn("original_captured", F.coalesce("original_captured", F.lit(False))))
 
 
+def repost_latency(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How fast each original spreads: delays from the original's creation to its
+    reposts (first, approximate median, last) in whole seconds.
+
+    Only reposts with a parseable time of their own and of the original count.  The
+    median comes from a mergeable quantile sketch (rank error at most 1/``accuracy``
+    of the reposts), so an original with a huge number of reposts is still combined
+    map-side.
+    """
+    from stormlens.functions.timestamps import parse_created_at
+
+    rt = (prepared.where(F.col("retweeted_status.id").isNotNull() & F.col("ts").isNotNull())
+          .select(F.col("retweeted_status.id").alias("root_id"), "ts",
+                  parse_created_at(F.col("retweeted_status.created_at")).alias("original_ts"))
+          .where(F.col("original_ts").isNotNull())
+          .withColumn("delay", F.unix_seconds("ts") - F.unix_seconds("original_ts")))
+    return (rt.groupBy("root_id")
+            .agg(F.min("original_ts").alias("original_ts"), F.count(F.lit(1)).alias("reposts"),
+                 F.min("delay").alias("first_delay_seconds"),
+                 F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_seconds"),
+                 F.max("delay").alias("last_delay_seconds")))
+
+
 def engagement_growth(prepared: DataFrame) -> DataFrame:
     g = (prepared.groupBy("id")
          .agg(F.countDistinct("received_at").alias("deliveries"),

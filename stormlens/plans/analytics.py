@@ -121,6 +121,10 @@ def run_retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.retweet_cascades(prepared(spark, data_dir))
 
 
+def run_repost_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.repost_latency(prepared(spark, data_dir))
+
+
 def run_user_posting_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     return users.user_posting_sessions(prepared(spark, data_dir), gap_minutes)
 

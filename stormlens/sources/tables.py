@@ -18,18 +18,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session's default parallelism.
+SPREAD_MAX_BYTES = 2 << 30
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan that has fewer splits than the session's default parallelism.
 
     A small table stored as one or two Parquet row groups is read by one or two tasks,
     leaving the rest of the cluster idle during the (regex-heavy) preparation.  Such a
-    scan is redistributed round-robin; a large table already has many splits and is
-    returned unchanged, with no shuffle added.
+    scan (at most ``max_bytes`` by Spark's own size estimate) is redistributed
+    round-robin.  Anything larger is returned unchanged: it either has plenty of splits
+    already or would cost more to shuffle than it gains.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = size if isinstance(size, int) else int(size.toString())
+    return df.repartition(target) if size <= max_bytes else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -72,3 +72,4 @@ def test_distinctive_terms_brute_force(spark, sf_small):
             want.append((place, rank, t, n, round(-neg, 9)))
     got = [(r.place, r.rank, r.term, r.uses, round(r.score, 9)) for r in distinctive_terms_per_place(tok).collect()]
     assert sorted(got) == sorted(want)
+
