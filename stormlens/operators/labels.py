@@ -108,6 +108,19 @@ def requests_by_place_and_hour(labelled: DataFrame) -> DataFrame:
     return agg.withColumn("offers_6h", F.sum("offers").over(w).cast("long"))
 
 
+def verified_request_share(labelled: DataFrame) -> DataFrame:
+    """Per place and UTC day: requests for help and the share of them posted by
+    verified accounts, to weigh reports by the reliability of their source.  Every row
+    counts (repeats included); places that normalise to '' and posts without a usable
+    time are left out."""
+    from stormlens.functions.timestamps import utc_date
+
+    req = labelled.where((F.col("label") == 0) & (F.col("place_norm") != "") & F.col("ts").isNotNull())
+    return (req.groupBy(F.col("place_norm").alias("place"), utc_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("verified")).alias("verified_requests"))
+            .withColumn("verified_share", F.col("verified_requests") / F.col("requests")))
+
+
 def with_labelled_sql(body: str) -> str:
     """A DuckDB query over ``labelled`` (prepared posts plus ``label``)."""
     return with_prepared_sql(f", labelled AS (SELECT *, {keyword_label_sql()} AS label FROM prepared)\n{body}")
@@ -154,3 +167,8 @@ SELECT place, hour_ts, requests, offers,
   sum(offers) OVER (PARTITION BY place ORDER BY hour_ts
                     RANGE BETWEEN INTERVAL 5 HOURS PRECEDING AND CURRENT ROW)::BIGINT AS offers_6h
 FROM agg""")
+
+VERIFIED_REQUEST_SHARE_SQL = with_labelled_sql("""
+SELECT place_norm AS place, ts::DATE AS day, count(*) AS requests, count(*) FILTER (WHERE verified) AS verified_requests,
+  count(*) FILTER (WHERE verified) / count(*) AS verified_share
+FROM labelled WHERE label = 0 AND place_norm <> '' AND ts IS NOT NULL GROUP BY 1, 2""")

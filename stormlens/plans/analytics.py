@@ -152,6 +152,10 @@ def run_label_counts_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_counts_by_place(labels.with_labels(prepared(spark, data_dir)))
 
 
+def run_verified_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.verified_request_share(labels.with_labels(prepared(spark, data_dir)))
+
+
 def run_help_request_feed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return labels.help_request_feed(labels.with_labels(prepared(spark, data_dir)), k)
 
