@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from stormlens.config import ENGLISH_STOP_WORDS, EXTRA_STOP_WORDS
 
-# Splits at every run of characters that are neither Unicode letters nor digits.
-TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 # A maximal run of at least ``min_len`` letters or digits.
 TOKEN_RUN = r"[\p{{L}}\p{{N}}]{{{min_len},}}"
 

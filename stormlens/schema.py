@@ -35,16 +35,3 @@ RAW_POST_DDL_WITH_CORRUPT = RAW_POST_DDL + f", {CORRUPT_COLUMN} string"
 def raw_post_schema(with_corrupt: bool = False) -> T.StructType:
     """The declared schema as a StructType (needs an active Spark session)."""
     return T._parse_datatype_string(RAW_POST_DDL_WITH_CORRUPT if with_corrupt else RAW_POST_DDL)
-
-
-# Columns derived by preparation, in output order.
-PREPARED_DERIVED = (
-    "ts", "text_full", "verified", "is_rt", "engagement", "device_norm", "hashtags_arr",
-    "mentions_count", "has_mentions", "place", "hour_ts", "hour_of_day", "place_norm",
-)
-
-# Model inputs, as doubles except text and tags.
-MODEL_INPUT_DDL = (
-    "text_full string, hashtags_arr array<string>, mentions_count double, is_rt double, "
-    "verified double, hour_of_day double"
-)

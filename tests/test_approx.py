@@ -1,5 +1,4 @@
 import bisect
-import math
 
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormlens.operators.features import idf_table, term_vocabulary, tf_idf_vectors
-from stormlens.operators.labels import split_bucket, train_test_split
+from stormlens.operators.labels import train_test_split
 from stormlens.plans import analytics as A
 
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stormlens.operators import reports as R
 from stormlens.operators.prepare import engagement_scores, prepare_posts
