@@ -88,14 +88,15 @@ def engagement_growth(prepared: DataFrame) -> DataFrame:
 
 
 def user_posting_sessions(prepared: DataFrame, gap_minutes: int = 30,
-                          chunk_seconds: int = 3600) -> DataFrame:
+                          chunk_seconds: int = 600) -> DataFrame:
     """Sessions per author: a new one starts after more than ``gap_minutes`` of silence.
 
     Skew-safe sessionisation in three steps, none of which puts all of one author's
     posts in a single task:
 
-    1. Posts are grouped into (author, time chunk) windows; the gap to the previous post
-       is found within the chunk.
+    1. Posts are grouped into (author, time chunk) windows (``chunk_seconds``, ten
+       minutes by default, so even an author with a third of all posts is spread over
+       many tasks); the gap to the previous post is found within the chunk.
     2. A per-(author, chunk) summary (first post, last time, sessions started inside)
        has one row per active chunk; a window over it per author finds whether a chunk's
        first post continues the previous chunk's session and how many sessions came
