@@ -124,8 +124,14 @@ def _prepared_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:
-    """Clean and prepare posts and write them partitioned by source file."""
-    write_partitioned(prepare_posts(clean_posts(posts_df)), path, cluster_by=("received_at", "id"))
+    """Clean and prepare posts and write them partitioned by source file.
+
+    Rows are range-partitioned on (source file, arrival, id) before the derivations, so
+    the partitioner's sampling pass reads raw columns only and each task then prepares
+    and writes a contiguous key range (few files per task; a huge source file still
+    spans several tasks)."""
+    clustered = posts_df.repartitionByRange("source_file", "received_at", "id")
+    write_partitioned(prepare_posts(clean_posts(clustered)), path)
 
 
 def run_prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ import threading
 
 from pyspark.sql import SparkSession
 
+# Version of the layout and contents of everything jobs write under the working folder
+# (prepared tables, commit logs, models, stream checkpoints).  It is part of the path,
+# so output or streaming state written by an older version is never resumed by a newer
+# one; bump it whenever a written table or a stream's state changes shape or meaning.
+WORK_LAYOUT_VERSION = "2"
+
 _LOCAL_FALLBACK: dict[int, str] = {}
 _LOCK = threading.Lock()
 
@@ -45,16 +51,17 @@ def build_session(master: str | None = None, app_name: str = "stormlens",
 def work_dir(spark: SparkSession) -> str:
     """Root folder for tables, models and streaming state written by jobs.
 
-    Reads ``stormlens.work.dir``, then ``spark.checkpoint.dir``.  A local-mode session
-    with neither gets a fresh folder for the life of the process; a cluster session
-    with neither is an error, since a machine-local folder would not be shared.
+    Reads ``stormlens.work.dir``, then ``spark.checkpoint.dir``, and uses
+    ``<folder>/stormlens/v<layout version>``.  A local-mode session with neither gets a
+    fresh folder for the life of the process; a cluster session with neither is an
+    error, since a machine-local folder would not be shared.
     """
     d = spark.conf.get("stormlens.work.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if d:
         d = d.rstrip("/")
-        base = os.path.join(d, "stormlens") if not d.endswith("stormlens") else d
+        base = os.path.join(d, "stormlens", f"v{WORK_LAYOUT_VERSION}")
     else:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
@@ -63,7 +70,7 @@ def work_dir(spark: SparkSession) -> str:
             key = id(spark.sparkContext)
             if key not in _LOCAL_FALLBACK:
                 _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="stormlens-work-")
-            base = _LOCAL_FALLBACK[key]
+            base = os.path.join(_LOCAL_FALLBACK[key], f"v{WORK_LAYOUT_VERSION}")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(base, "_checkpoints"))
