@@ -66,11 +66,11 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 # DuckDB reference SQL.
 DEDUP_EXACT_POSTS_SQL = """
-SELECT id, received_at, min(source_file) AS source_file, count(*) AS copies FROM posts GROUP BY id, received_at"""
+SELECT id, received_at, min(source_file) AS source_file, count(*) AS copies FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM posts) GROUP BY id, received_at"""
 
 UPSERT_POST_STATE_SQL = """
 SELECT id, received_at, source_file, favorite_count, retweet_count, deliveries FROM (
   SELECT *, count(*) OVER (PARTITION BY id) AS deliveries,
          row_number() OVER (PARTITION BY id ORDER BY received_at DESC) AS rn
-  FROM posts)
+  FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM posts))
 WHERE rn = 1"""

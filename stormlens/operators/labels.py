@@ -135,7 +135,7 @@ FROM (SELECT label, count(*) AS n FROM labelled GROUP BY label) ORDER BY label""
 TRAIN_TEST_SPLIT_SQL = """
 SELECT id, received_at,
   CASE WHEN ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT % 100 < 80 THEN 'train' ELSE 'test' END AS split
-FROM posts"""
+FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM posts)"""
 
 LABEL_COUNTS_BY_PLACE_SQL = with_labelled_sql("""
 SELECT place_norm AS place, count(*) AS posts,

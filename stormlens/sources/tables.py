@@ -62,5 +62,5 @@ def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
 
 # DuckDB reference SQL at the default limit (15 files).
 LOAD_POSTS_FIRST_FILES_SQL = """
-SELECT source_file, id, received_at FROM posts
+SELECT source_file, id, received_at FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM posts)
 WHERE source_file IN (SELECT DISTINCT source_file FROM posts ORDER BY source_file::BLOB LIMIT 15)"""
