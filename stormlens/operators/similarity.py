@@ -59,7 +59,8 @@ def distinctive_terms_per_place(tokens: DataFrame, k: int = 10) -> DataFrame:
     uses = t.groupBy("place", "term").agg(F.count(F.lit(1)).alias("uses"))
     place_tot = uses.groupBy("place").agg(F.sum("uses").alias("place_uses"))
     pf = uses.groupBy("term").agg(F.count(F.lit(1)).alias("pf"))
-    n_places = place_tot.agg(F.count(F.lit(1))).scalar()
+    # P counts every non-empty place, including one whose posts leave no terms.
+    n_places = tokens.where(F.col("place_norm") != "").agg(F.countDistinct("place_norm")).scalar()
     scored = (uses.join(place_tot, "place").join(pf, "term")
               .withColumn("score", (F.col("uses") / F.col("place_uses")) * F.log(n_places / F.col("pf"))))
     w = Window.partitionBy("place").orderBy(F.col("score").desc(), F.col("term").asc())

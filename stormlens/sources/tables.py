@@ -47,9 +47,9 @@ def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
                 file_col: str = "source_file") -> DataFrame:
     """Rows whose source file is among the first ``files_limit`` names in byte order.
 
-    ``0`` or ``None`` keeps every file.  The cut-off name is found with a distributed
-    top-k over the distinct file names (only ``files_limit`` names reach the driver),
-    and the filter is a plain comparison, so it is pushed into the scan.
+    ``0`` or ``None`` keeps every file.  The cut-off name is a scalar subquery: a
+    distributed top-k over the distinct file names, so no list of names is collected,
+    and the rows are kept by one comparison with it.
     """
     if not files_limit or files_limit <= 0:
         return df

@@ -53,13 +53,13 @@ def test_near_duplicates_small_case(spark):
 def test_distinctive_terms_brute_force(spark, sf_small):
     tok = with_tokens(prepared(spark, sf_small))
     rows = tok.where(F.col("place_norm") != "").select("place_norm", "clean_tokens").collect()
+    n_places = len({r.place_norm for r in rows})
     uses = {}
     for r in rows:
         for t in r.clean_tokens:
             if t is not None:
                 uses.setdefault(r.place_norm, {}).setdefault(t, 0)
                 uses[r.place_norm][t] += 1
-    n_places = len(uses)
     pf = {}
     for terms in uses.values():
         for t in terms:
@@ -73,3 +73,12 @@ def test_distinctive_terms_brute_force(spark, sf_small):
     got = [(r.place, r.rank, r.term, r.uses, round(r.score, 9)) for r in distinctive_terms_per_place(tok).collect()]
     assert sorted(got) == sorted(want)
 
+
+
+def test_places_without_terms_still_count(spark):
+    df = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x"]), ("c", []), ("", ["z"])],
+                               "place_norm string, clean_tokens array<string>")
+    got = {(r.place, r.term): r.score for r in distinctive_terms_per_place(df).collect()}
+    assert abs(got[("a", "x")] - 0.5 * math.log(3 / 2)) < 1e-12
+    assert abs(got[("a", "y")] - 0.5 * math.log(3)) < 1e-12
+    assert ("c", None) not in got and all(p != "" for p, _ in got)
