@@ -41,6 +41,7 @@ def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def run_parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with its status (ok, blank, corrupt) and main parsed fields."""
     return parse_post_lines(_lines(spark, data_dir))
 
 
@@ -54,14 +55,17 @@ def run_quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_validate_post_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file quality report of a raw delivery: line counts by status and common defects."""
     return validate_post_batch(_lines(spark, data_dir))
 
 
 def run_clean_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned posts of the ok raw lines, with source file and line number."""
     return clean_raw_posts(_lines(spark, data_dir))
 
 
 def run_preview_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sample cleaned post per source file, rendered as JSON, for inspection by eye."""
     return preview_per_source(clean_raw_posts(_lines(spark, data_dir)))
 
 
@@ -97,6 +101,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
 
 
 def run_ingest_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines to cleaned and prepared tables written per source file; resumable and idempotent."""
     return ingest_lines(spark, _lines(spark, data_dir), _out(spark, data_dir))
 
 

@@ -19,6 +19,7 @@ def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
 
 
 def run_streaming_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines ingested as a stream into the prepared table (and the quarantine), exactly once."""
     out, ck = _dirs(spark, data_dir, "ingest")
     q = ingest.start_ingest(table_stream(spark, data_dir, "post_lines.parquet"), out, ck)
     q.awaitTermination()
@@ -26,6 +27,7 @@ def run_streaming_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and reposts per event-time hour, maintained as posts stream in, late ones included."""
     out, ck = _dirs(spark, data_dir, "hourly_volume")
     q = aggregates.start_hourly_volume(table_stream(spark, data_dir, "posts.parquet"), out, ck)
     q.awaitTermination()
@@ -33,6 +35,7 @@ def run_streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_streaming_trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` hashtags of sliding three-hour event-time windows, maintained as posts stream in."""
     out, ck = _dirs(spark, data_dir, "trending_hashtags")
     q = aggregates.start_trending_hashtags(table_stream(spark, data_dir, "posts.parquet"), out, ck)
     q.awaitTermination()
@@ -40,6 +43,7 @@ def run_streaming_trending_hashtags(spark: SparkSession, data_dir: str, k: int =
 
 
 def run_streaming_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing posts scored as a stream with the saved classifier, exactly once."""
     model = ensure_classifier(spark, data_dir)
     out, ck = _dirs(spark, data_dir, "scoring")
     q = scoring.start_scoring(table_stream(spark, data_dir, "post_lines.parquet"), model, out, ck)
