@@ -16,7 +16,7 @@ from stormlens.operators.deliveries import merge_batches, read_state
 from stormlens.operators.ingest import clean_raw_posts, preview_per_source, validate_post_batch
 from stormlens.functions.timestamps import utc_date
 from stormlens.operators.prepare import PREPARED_COLUMNS, prepare_posts
-from stormlens.plans.inputs import posts
+from stormlens.plans.inputs import posts, prepared_path, prepared_table_is_current, record_prepared_source
 from stormlens.session import dataset_tag, path_exists, work_path
 from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines, read_jsonl_lines
 from stormlens.sources.sinks import read_partitioned, write_partitioned
@@ -124,10 +124,6 @@ def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
     return spark.read.parquet(f"{out_dir}/previews")
 
 
-def _prepared_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "prepared", dataset_tag(data_dir))
-
-
 def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:
     """Clean and prepare posts and write them partitioned by source file.
 
@@ -142,8 +138,9 @@ def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:
 def run_prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job: every posts row, repeats kept, written partitioned
     by source file; returns the written table's main columns."""
-    path = _prepared_path(spark, data_dir)
+    path = prepared_path(spark, data_dir)
     write_prepared(spark, posts(spark, data_dir), path)
+    record_prepared_source(spark, data_dir)
     return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
 
@@ -163,12 +160,13 @@ def reprocess_source_files(spark: SparkSession, posts_df: DataFrame, files: list
 
 def run_reprocess_source_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Rebuilds the chosen files (default: the first two source files in byte order,
-    plus a name that is not present, which is ignored); the prepared table is written
-    first if it does not exist yet."""
-    path = _prepared_path(spark, data_dir)
+    plus a name that is not present, which is ignored); the whole prepared table is
+    written first if it is missing or was made from other posts."""
+    path = prepared_path(spark, data_dir)
     p = posts(spark, data_dir)
-    if not path_exists(spark, path):
+    if not prepared_table_is_current(spark, data_dir):
         write_prepared(spark, p, path)
+        record_prepared_source(spark, data_dir)
     if files is None:
         first = (p.select("source_file").distinct().orderBy(F.col("source_file").cast("binary")).limit(2))
         files = [r.source_file for r in first.collect()] + ["landing/absent-file.jsonl"]

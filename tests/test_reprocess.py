@@ -34,3 +34,34 @@ def test_reprocess_rewrites_only_listed_files(spark, sf_small):
     assert table == want
     again = I.run_reprocess_source_files(spark, sf_small, chosen).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in rebuilt]
+
+
+def test_reports_read_the_written_table_with_the_same_results(spark, sf_small, monkeypatch):
+    from stormlens.plans import analytics as A
+    from stormlens.plans import inputs
+    from stormlens.plans import reports as P
+
+    I.run_prepare_posts(spark, sf_small)
+    assert inputs.prepared_table_is_current(spark, sf_small)
+    plan = inputs.prepared(spark, sf_small).select("place_norm")._jdf.queryExecution().executedPlan().toString()
+    assert "prepared" in plan and "posts.parquet" not in plan
+    jobs = [P.run_top_viral_posts, P.run_posts_per_hour, P.run_geo_temporal_hotspots, A.run_help_request_feed,
+            A.run_user_activity, A.run_hashtag_cooccurrence, A.run_near_duplicate_posts, A.run_normalize_place]
+    from_table = [sorted(map(tuple, j(spark, sf_small).collect()), key=repr) for j in jobs]
+    monkeypatch.setattr(inputs, "prepared_table_is_current", lambda *a: False)
+    derived = [sorted(map(tuple, j(spark, sf_small).collect()), key=repr) for j in jobs]
+    assert from_table == derived
+
+
+def test_a_changed_posts_table_is_not_read_from_the_old_output(spark, sf_small, scratch_dir):
+    import shutil
+
+    from stormlens.plans import inputs
+
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    shutil.copy(os.path.join(sf_small, "posts.parquet"), os.path.join(data, "posts.parquet"))
+    I.run_prepare_posts(spark, data)
+    assert inputs.prepared_table_is_current(spark, data)
+    os.utime(os.path.join(data, "posts.parquet"), ns=(1, 1))
+    assert not inputs.prepared_table_is_current(spark, data)
