@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.operators.clean import clean_posts
 from stormlens.operators.prepare import prepare_posts
-from stormlens.session import dataset_tag, path_exists, work_path
+from stormlens.session import dataset_tag, read_small_text, work_path, write_small_text
 from stormlens.sources.tables import read_table, table_path
 
 
@@ -41,22 +41,18 @@ def table_signature(spark: SparkSession, path: str) -> str:
 
 
 def _signature_path(path: str) -> str:
-    return path.rstrip("/") + "-source"
+    return path.rstrip("/") + "-source.txt"
 
 
 def record_prepared_source(spark: SparkSession, data_dir: str) -> None:
     """Note which posts the prepared table was made from (call after writing it)."""
-    sig = table_signature(spark, table_path(data_dir, "posts"))
-    (spark.createDataFrame([(sig,)], "signature string").coalesce(1)
-     .write.mode("overwrite").text(_signature_path(prepared_path(spark, data_dir))))
+    write_small_text(spark, _signature_path(prepared_path(spark, data_dir)),
+                     table_signature(spark, table_path(data_dir, "posts")))
 
 
 def prepared_table_is_current(spark: SparkSession, data_dir: str) -> bool:
-    sig_path = _signature_path(prepared_path(spark, data_dir))
-    if not path_exists(spark, sig_path):
-        return False
-    rows = spark.read.text(sig_path).collect()
-    return len(rows) == 1 and rows[0][0] == table_signature(spark, table_path(data_dir, "posts"))
+    recorded = read_small_text(spark, _signature_path(prepared_path(spark, data_dir)))
+    return recorded is not None and recorded == table_signature(spark, table_path(data_dir, "posts"))
 
 
 def derived(spark: SparkSession, data_dir: str) -> DataFrame:
