@@ -92,7 +92,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     pending.select("source_file").distinct().write.mode("overwrite").parquet(run_files)
     files = spark.read.parquet(run_files)
     if not files.isEmpty():
-        cleaned = clean_raw_posts(pending.join(files, "source_file", "left_semi"))
+        # Range-clustered on (file, line) before parsing: each task writes a contiguous
+        # range of files, and a very large file is still split over several tasks.
+        chosen = pending.join(files, "source_file", "left_semi").repartitionByRange("source_file", "line_no")
+        cleaned = clean_raw_posts(chosen)
         write_partitioned(cleaned, cleaned_path)
         written = spark.read.parquet(cleaned_path).join(files, "source_file", "left_semi")
         write_partitioned(prepare_posts(written), prepared_path)
