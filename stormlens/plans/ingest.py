@@ -89,7 +89,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     # the commit record agree even if the commit log or the input change meanwhile.
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     run_files = f"{out_dir}/_runs/{stamp}"
-    pending.select("source_file").distinct().write.mode("overwrite").parquet(run_files)
+    pending.select("source_file").distinct().write.mode("errorifexists").parquet(run_files)
     files = spark.read.parquet(run_files)
     if not files.isEmpty():
         # Range-clustered on (file, line) before parsing: each task writes a contiguous
@@ -123,8 +123,9 @@ def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
     ordered = cleaned.select("source_file", "line_no", *[c for c in cleaned.columns
                                                            if c not in ("source_file", "line_no")])
-    preview_per_source(ordered).write.mode("overwrite").parquet(f"{out_dir}/previews")
-    return spark.read.parquet(f"{out_dir}/previews")
+    # Only the partitions of the files just cleaned are replaced.
+    write_partitioned(preview_per_source(ordered), f"{out_dir}/previews")
+    return read_partitioned(spark, f"{out_dir}/previews", "line_no bigint, id bigint, record string, source_file string")
 
 
 def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:

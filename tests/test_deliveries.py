@@ -10,6 +10,7 @@ D = dt.datetime
 
 
 def _rows():
+    # Made-up deliveries for the tests: a re-delivered id with an exact copy.
     return [
         {"id": 1, "received_at": D(2024, 8, 24, 1), "source_file": "f1", "favorite_count": 1, "retweet_count": 0},
         {"id": 1, "received_at": D(2024, 8, 25, 1), "source_file": "f2", "favorite_count": 5, "retweet_count": None},

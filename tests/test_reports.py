@@ -12,6 +12,7 @@ T0 = dt.datetime(2024, 8, 24, 0, 0)
 
 def _post(i, fav=None, rt=None, status=None, text="hello", tags=None, created="Sat Aug 24 00:00:00 +0000 2024",
           **kw):
+    # Made-up posts for the tests.
     r = {"id": i, "created_at": created, "text": text, "favorite_count": fav, "retweet_count": rt,
          "retweeted_status": status, "received_at": T0, "source_file": "f1",
          "entities": {"hashtags": [{"text": t, "indices": None} for t in tags] if tags is not None else None,
