@@ -10,3 +10,21 @@ def test_first_files_uses_byte_order(spark):
     assert first_files(df, 0).count() == len(names)
     assert first_files(df, None).count() == len(names)
     assert first_files(df, 10).count() == len(names)
+
+
+def test_json_records_render_nulls_and_times(spark):
+    import datetime as dt
+    import json
+
+    from pyspark.sql import functions as F
+
+    from stormlens.sources.sinks import to_json_records
+
+    df = spark.createDataFrame([(2, None, dt.datetime(2024, 8, 24, 10, 0)), (1, 0.1, None)],
+                               "k int, x double, t timestamp")
+    rows = to_json_records(df, [F.col("k").asc()], n=5).collect()
+    assert [r.position for r in rows] == [1, 2]
+    first, second = json.loads(rows[0].record), json.loads(rows[1].record)
+    assert first == {"k": 1, "x": 0.1} and list(first) == ["k", "x"]
+    assert second["k"] == 2 and "x" not in second and second["t"].startswith("2024-08-24T10:00:00")
+    assert second["t"].endswith("Z")
