@@ -42,3 +42,14 @@ def test_filters_reach_the_scan(spark, sf_small):
 def test_broadcasts_only_bounded_sides(spark, sf_small):
     assert "BroadcastExchange" in _plan(P.run_early_vs_late(spark, sf_small))
     assert "TakeOrderedAndProject" in _plan(P.run_early_vs_late(spark, sf_small))
+
+
+def test_sessions_never_window_over_a_whole_author(spark, sf_small):
+    plan = _plan(A.run_user_posting_sessions(spark, sf_small))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        keys = line.split("], [")[1].split("]")[0]
+        # Row-level windows are keyed by author and time chunk; the per-author window
+        # runs over the per-chunk summary only (it carries the chunk-level columns).
+        assert "chunk" in keys or "chunk_starts" in line or "last_t" in line, line
