@@ -40,7 +40,8 @@ def hashtag_hourly_trends(uses: DataFrame) -> DataFrame:
 def emerging_hashtags(uses: DataFrame, as_of=None, min_uses: int = 20, k: int = 50) -> DataFrame:
     """Tags growing fastest in the last 24 hours before ``as_of`` versus the 24 before.
 
-    ``as_of`` defaults to one hour after the latest hour bucket.  It is one value used
+    ``as_of`` (a datetime or ISO string, UTC) defaults to one hour after the latest hour
+    bucket.  It is one value used
     in four comparisons, so it is fetched first (a one-row aggregate) and applied as a
     literal, which also lets the window bounds filter the scan.
     """
@@ -50,6 +51,8 @@ def emerging_hashtags(uses: DataFrame, as_of=None, min_uses: int = 20, k: int =
         if latest is None:
             return u.sparkSession.createDataFrame([], "hashtag string, recent bigint, prior bigint, growth double")
         as_of = latest + _dt.timedelta(hours=1)
+    elif isinstance(as_of, str):
+        as_of = _dt.datetime.fromisoformat(as_of)
     end = F.lit(as_of).cast("timestamp")
     mid = F.lit(as_of - _dt.timedelta(hours=24)).cast("timestamp")
     start = F.lit(as_of - _dt.timedelta(hours=48)).cast("timestamp")

@@ -28,3 +28,19 @@ def test_json_records_render_nulls_and_times(spark):
     assert first == {"k": 1, "x": 0.1} and list(first) == ["k", "x"]
     assert second["k"] == 2 and "x" not in second and second["t"].startswith("2024-08-24T10:00:00")
     assert second["t"].endswith("Z")
+
+
+def test_emerging_hashtags_accepts_an_explicit_as_of(spark, sf_small):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stormlens.operators.hashtags import post_hashtags
+    from stormlens.plans import analytics as A
+    from stormlens.plans.inputs import prepared
+
+    uses = post_hashtags(prepared(spark, sf_small)).where((F.col("hashtag") != "") & F.col("hour_ts").isNotNull())
+    as_of = uses.agg(F.max("hour_ts")).first()[0] + dt.timedelta(hours=1)
+    default = A.run_emerging_hashtags(spark, sf_small, min_uses=1).collect()
+    assert A.run_emerging_hashtags(spark, sf_small, as_of=as_of, min_uses=1).collect() == default
+    assert A.run_emerging_hashtags(spark, sf_small, as_of=as_of.isoformat(), min_uses=1).collect() == default
