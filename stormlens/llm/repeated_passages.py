@@ -188,9 +188,9 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, groups: int, least: i
                 wanted = np.append(wanted, np.setdiff1d(block.key, before.key))
             number = docs["block"][0].as_py()
             for (key, data), where in block.texts(wanted).items():
-                ids = block.ids[block.doc[where]]
+                first, last = (int(block.ids[block.doc[i]]) for i in (where[0], where[-1]))
                 for name, value in (("part", key % groups), ("block", number), ("key", key - (1 << 63)),
-                                    ("data", data), ("first", int(ids.min())), ("last", int(ids.max()))):
+                                    ("data", data), ("first", first), ("last", last)):
                     rows[name].append(value)
         kinds = {"data": pa.binary()}
         return pa.table({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()})
@@ -210,23 +210,29 @@ def _repeats(segments: DataFrame, least: int) -> DataFrame:
         last = np.full(len(number), np.iinfo(np.int64).min)
         np.maximum.at(last, which, table["last"].to_numpy())
         keys, texts = np.array([k for k, _ in number]), [t for _, t in number]
-        spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-        for i in np.flatnonzero(last > first).tolist():
-            spans[i].append((0, len(texts[i]), int(first[i])))
+        whole = np.flatnonzero(last > first)                     # several documents have all of it
+        sizes = np.array([len(texts[i]) for i in whole.tolist()], np.int64)
+        found = [np.stack([whole, np.zeros_like(whole), sizes, first[whole]])]
         _, same, counts = np.unique(keys, return_inverse=True, return_counts=True)
         several = np.flatnonzero(counts[same] > 1)               # texts that share their key with another
         for length, text, offset in maximal_repeats([texts[i] for i in several], least):
             text = several[text]
-            earliest = int(first[text].min())
+            earliest = first[text].min()
             later = last[text] > earliest
-            for i, at in zip(text[later].tolist(), offset[later].tolist(), strict=True):
-                spans[i].append((at, length, earliest))
-        useful = np.array([bool(s) for s in spans])[which]
-        chosen = which[useful].tolist()
+            if later.any():
+                one = np.empty((4, np.count_nonzero(later)), np.int64)
+                one[0], one[1], one[2], one[3] = text[later], offset[later], length, earliest
+                found.append(one)
+        text, *spans = np.concatenate(found, axis=1)
+        order = np.argsort(text, kind="stable")
+        spans = np.stack(spans, axis=1)[order].astype("<i8").tobytes()
+        cuts = np.searchsorted(text[order], np.arange(len(texts) + 1)) * 24
+        useful = (cuts[1:] > cuts[:-1])[which]
+        chosen, rows = which[useful].tolist(), pa.array(useful)
         return pa.table({
-            "block": table["block"].filter(pa.array(useful)), "key": table["key"].filter(pa.array(useful)),
+            "block": table["block"].filter(rows), "key": table["key"].filter(rows),
             "text": pa.array([_text_id(texts[i]) for i in chosen], pa.int64()),
-            "spans": pa.array([np.array(spans[i], "<i8").tobytes() for i in chosen], pa.binary())})
+            "spans": pa.array([spans[cuts[i]:cuts[i + 1]] for i in chosen], pa.binary())})
 
     return segments.groupBy("part").applyInArrow(find, "block long, key long, text long, spans binary")
 
@@ -250,20 +256,23 @@ def _cut(blocks: DataFrame, repeats: DataFrame, shared: DataFrame, groups: int,
                 if key is not None:
                     spans[key + (1 << 63), text] = np.frombuffer(data, "<i8").reshape(-1, 3)
         gone = np.zeros(len(block.data) + 1 if block else 1, np.int32)
+        begins, ends = [], []
         for (key, data), where in (block.texts(np.array([k for k, _ in spans], np.uint64)) if spans else {}).items():
             found = spans.get((key, _text_id(data)))
-            if found is not None:
-                for i in where:
-                    earlier = found[found[:, 2] < block.ids[block.doc[i]]]
-                    np.add.at(gone, block.start[i] + earlier[:, 0], 1)
-                    np.subtract.at(gone, block.start[i] + earlier[:, 0] + earlier[:, 1], 1)
+            for i in where if found is not None else []:
+                earlier = found[found[:, 2] < block.ids[block.doc[i]]]
+                begins.append(block.start[i] + earlier[:, 0])
+                ends.append(begins[-1] + earlier[:, 1])
+        if begins:
+            np.add.at(gone, np.concatenate(begins), 1)
+            np.subtract.at(gone, np.concatenate(ends), 1)
         removed = np.cumsum(gone)[:-1] > 0
         rows = []
         for end, (_, data, row) in zip(block.ends.tolist() if block else [], block.docs if block else [], strict=True):
             mask = removed[end - len(data):end]
-            begins = int(np.count_nonzero(mask & ~np.append(False, mask[:-1]))) if len(mask) else 0
-            kept = np.frombuffer(data, np.uint8)[~mask].tobytes() if begins else data
-            rows.append((row, len(data), len(data) - len(kept), begins, kept))
+            pieces = int(np.count_nonzero(mask & ~np.append(False, mask[:-1]))) if len(mask) else 0
+            kept = np.frombuffer(data, np.uint8)[~mask].tobytes() if pieces else data
+            rows.append((row, len(data), len(data) - len(kept), pieces, kept))
         table = docs.select([f.name for f in others]).take(pa.array([r[0] for r in rows], pa.int64()))
         for i, (name, kind) in enumerate((("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                           ("n_spans", pa.int64()), ("kept", pa.binary())), 1):
