@@ -14,24 +14,23 @@ segment, and segments with the same substring, from all documents, form a group.
 
 from __future__ import annotations
 
-import hashlib
+import pickle
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormlens.llm.suffix_array import maximal_repeats
-from stormlens.llm.tables import written
 
 LEAST_BYTES = 50
 BLOCK_BYTES = 4 << 20        # text of a block
 GROUP_BYTES = 4 << 20        # text whose hashes and segments one task compares
 FREQUENT_BLOCKS = 1000       # a substring in more blocks than this is joined by a second one
 _GRAM = 19                   # bytes of the substring with the smallest hash
-_LONGEST = 64                # strings of a segment
+_LONGEST = 63                # strings of a segment
 _NO_ID = np.iinfo(np.int64).max      # a null document id comes after all others
 
 _ODD = 0x9E3779B97F4A7C15
@@ -69,16 +68,21 @@ def _smallest_within(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:len(values) - span + width], values[span - width:]) if span > width else values
 
 
+def _in_order(table: pa.Table) -> tuple[np.ndarray, list[bytes], list[int]]:
+    """Ids, texts and row numbers of a block's documents, in the same order at each step."""
+    rows = sorted((_NO_ID if i is None else i, data, row) for row, (i, data) in enumerate(
+        zip(table["doc_id"].to_pylist(), table["data"].to_pylist(), strict=True)))
+    ids, data, row = zip(*rows, strict=True) if rows else ((), (), ())
+    return np.array(ids, np.int64), list(data), list(row)
+
+
 class Block:
     """The documents of a block in a fixed order, and their segments."""
 
     def __init__(self, table: pa.Table, least: int, frequent: np.ndarray | None = None):
-        rows = [(_NO_ID if i is None else i, t or b"", r) for r, (i, t) in enumerate(
-            zip(table["doc_id"].to_pylist(), table["data"].to_pylist(), strict=True))]
-        self.docs = sorted(rows)
-        self.ids = np.array([i for i, _, _ in self.docs], np.int64)
-        self.data = b"".join(t for _, t, _ in self.docs)
-        self.ends = np.cumsum([len(t) for _, t, _ in self.docs])
+        self.ids, data, _ = _in_order(table)
+        self.data = b"".join(data)
+        self.ends = np.cumsum([len(t) for t in data])
         self.least = least
         windows = len(self.data) - least + 1
         self.start = self.size = self.doc = np.zeros(0, np.int64)
@@ -112,12 +116,13 @@ class Block:
         return found
 
 
-def _text_id(text: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
+def _pack(*columns: list | bytes) -> bytes:
+    """Columns of many small rows in little space."""
+    return zstandard.compress(pickle.dumps(columns), 3)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpack(data: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(data))
 
 
 def _report_keys(blocks: DataFrame, groups: int, least: int) -> DataFrame:
@@ -179,37 +184,37 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, groups: int, least: i
     ``frequent`` keys are replaced by keys of two substrings, which splits their groups.
     """
     def send(docs: pa.Table, keys: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"part": [], "block": [], "key": [], "data": [], "first": [], "last": []}
+        by_part: dict[int, list] = {}
         if docs.num_rows and keys.num_rows:
             block = Block(docs, least)
             wanted, frequent = (_full_keys(block, keys, groups, c) for c in ("keys", "frequent"))
             if len(frequent):
                 before, block = block, Block(docs, least, frequent)
                 wanted = np.append(wanted, np.setdiff1d(block.key, before.key))
-            number = docs["block"][0].as_py()
+            starts, owners = block.start.tolist(), block.ids[block.doc].tolist()
             for (key, data), where in block.texts(wanted).items():
-                first, last = (int(block.ids[block.doc[i]]) for i in (where[0], where[-1]))
-                for name, value in (("part", key % groups), ("block", number), ("key", key - (1 << 63)),
-                                    ("data", data), ("first", first), ("last", last)):
-                    rows[name].append(value)
-        kinds = {"data": pa.binary()}
-        return pa.table({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()})
+                by_part.setdefault(key % groups, []).append(
+                    (key, data, owners[where[0]], owners[where[-1]], [starts[i] for i in where]))
+        return pa.table({
+            "part": pa.array(by_part, pa.int64()),
+            "block": pa.array([docs["block"][0].as_py()] * len(by_part) if by_part else [], pa.int64()),
+            "segments": pa.array([_pack(*zip(*rows, strict=True)) for rows in by_part.values()], pa.binary())})
 
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send, "part long, block long, key long, data binary, first long, last long")
+        send, "part long, block long, segments binary")
 
 
 def _repeats(segments: DataFrame, least: int) -> DataFrame:
-    """Spans of the segments of each block that an earlier document has."""
+    """Where in each block there are strings that an earlier document has."""
     def find(table: pa.Table) -> pa.Table:
+        sent = [_unpack(x) for x in table["segments"].to_pylist()]
         number: dict[tuple[int, bytes], int] = {}
-        which = np.array([number.setdefault(x, len(number)) for x in zip(
-            table["key"].to_pylist(), table["data"].to_pylist(), strict=True)])
-        first = np.full(len(number), _NO_ID)
-        np.minimum.at(first, which, table["first"].to_numpy())
-        last = np.full(len(number), np.iinfo(np.int64).min)
-        np.maximum.at(last, which, table["last"].to_numpy())
-        keys, texts = np.array([k for k, _ in number]), [t for _, t in number]
+        which = [[number.setdefault(x, len(number)) for x in zip(keys, data, strict=True)] for keys, data, *_ in sent]
+        every = np.concatenate([np.array(w) for w in which])
+        first, last = np.full(len(number), _NO_ID), np.full(len(number), np.iinfo(np.int64).min)
+        np.minimum.at(first, every, np.concatenate([np.array(x[2], np.int64) for x in sent]))
+        np.maximum.at(last, every, np.concatenate([np.array(x[3], np.int64) for x in sent]))
+        keys, texts = np.array([k for k, _ in number], np.uint64), [t for _, t in number]
         whole = np.flatnonzero(last > first)                     # several documents have all of it
         sizes = np.array([len(texts[i]) for i in whole.tolist()], np.int64)
         found = [np.stack([whole, np.zeros_like(whole), sizes, first[whole]])]
@@ -226,60 +231,50 @@ def _repeats(segments: DataFrame, least: int) -> DataFrame:
         text, *spans = np.concatenate(found, axis=1)
         order = np.argsort(text, kind="stable")
         spans = np.stack(spans, axis=1)[order].astype("<i8").tobytes()
-        cuts = np.searchsorted(text[order], np.arange(len(texts) + 1)) * 24
-        useful = (cuts[1:] > cuts[:-1])[which]
-        chosen, rows = which[useful].tolist(), pa.array(useful)
-        return pa.table({
-            "block": table["block"].filter(rows), "key": table["key"].filter(rows),
-            "text": pa.array([_text_id(texts[i]) for i in chosen], pa.int64()),
-            "spans": pa.array([spans[cuts[i]:cuts[i + 1]] for i in chosen], pa.binary())})
+        cuts = (np.searchsorted(text[order], np.arange(len(texts) + 1)) * 24).tolist()
+        replies = []
+        for own, (*_, starts) in zip(which, sent, strict=True):
+            rows = [(at, spans[cuts[i]:cuts[i + 1]]) for i, at in zip(own, starts, strict=True) if cuts[i + 1] > cuts[i]]
+            replies.append(_pack(*zip(*rows, strict=True)) if rows else None)
+        return pa.table({"block": table["block"], "repeats": pa.array(replies, pa.binary())})
 
-    return segments.groupBy("part").applyInArrow(find, "block long, key long, text long, spans binary")
+    return segments.groupBy("part").applyInArrow(find, "block long, repeats binary").where("repeats is not null")
 
 
-def _cut(blocks: DataFrame, repeats: DataFrame, shared: DataFrame, groups: int, least: int) -> DataFrame:
+def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
     """Every document, with all its other columns, without its repeats."""
     others = [f for f in blocks.schema if f.name not in ("data", "block")]
     schema = StructType([*others, *StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")])
-    frequent = shared.where("octet_length(frequent) > 0").select(
-        "block", F.lit(None).cast("long").alias("key"), "part", F.col("frequent").alias("spans"))
-    replies = repeats.select("block", "key", F.col("text").alias("part"), "spans").union(frequent)
-
-    def cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        block = Block(docs, least) if docs.num_rows else None
-        spans: dict[tuple[int, int], np.ndarray] = {}
-        listed = replies.filter(pa.compute.is_null(replies["key"])) if replies.num_rows else None
-        if block and listed is not None:
-            if listed.num_rows:
-                block = Block(docs, least, _full_keys(block, listed, groups, "spans"))
-            for key, text, data in zip(*(replies[c].to_pylist() for c in ("key", "part", "spans")), strict=True):
-                if key is not None:
-                    spans[key + (1 << 63), text] = np.frombuffer(data, "<i8").reshape(-1, 3)
-        gone = np.zeros(len(block.data) + 1 if block else 1, np.int32)
-        begins, ends = [], []
-        for (key, data), where in (block.texts(np.array([k for k, _ in spans], np.uint64)) if spans else {}).items():
-            found = spans.get((key, _text_id(data)))
-            for i in where if found is not None else []:
-                earlier = found[found[:, 2] < block.ids[block.doc[i]]]
-                begins.append(block.start[i] + earlier[:, 0])
-                ends.append(begins[-1] + earlier[:, 1])
+
+    def cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        ids, data, rows = _in_order(docs)
+        ends = np.cumsum([len(t) for t in data])
+        change = np.zeros(sum(map(len, data)) + 1, np.int32)
+        begins, stops = [], []
+        for packed in repeats["repeats"].to_pylist():
+            for starts, spans in zip(*_unpack(packed), strict=True):
+                offset, length, earliest = np.frombuffer(spans, "<i8").reshape(-1, 3).T
+                at = np.array(starts)[:, None]
+                later = earliest < ids[np.searchsorted(ends, at, side="right")]
+                begins.append((at + offset)[later])
+                stops.append((at + offset + length)[later])
         if begins:
-            np.add.at(gone, np.concatenate(begins), 1)
-            np.subtract.at(gone, np.concatenate(ends), 1)
-        removed = np.cumsum(gone)[:-1] > 0
-        rows = []
-        for end, (_, data, row) in zip(block.ends.tolist() if block else [], block.docs if block else [], strict=True):
-            mask = removed[end - len(data):end]
+            np.add.at(change, np.concatenate(begins), 1)
+            np.subtract.at(change, np.concatenate(stops), 1)
+        gone = np.cumsum(change)[:-1] > 0
+        results = []
+        for end, text in zip(ends.tolist(), data, strict=True):
+            mask = gone[end - len(text):end]
             pieces = int(np.count_nonzero(mask & ~np.append(False, mask[:-1]))) if len(mask) else 0
-            kept = np.frombuffer(data, np.uint8)[~mask].tobytes() if pieces else data
-            rows.append((row, len(data), len(data) - len(kept), pieces, kept))
-        table = docs.select([f.name for f in others]).take(pa.array([r[0] for r in rows], pa.int64()))
+            kept = np.frombuffer(text, np.uint8)[~mask].tobytes() if pieces else text
+            results.append((len(text), len(text) - len(kept), pieces, kept))
+        table = docs.select([f.name for f in others]).take(pa.array(rows, pa.int64()))
         for i, (name, kind) in enumerate((("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                                          ("n_spans", pa.int64()), ("kept", pa.binary())), 1):
-            table = table.append_column(name, pa.array([r[i] for r in rows], kind))
+                                          ("n_spans", pa.int64()), ("kept", pa.binary()))):
+            table = table.append_column(name, pa.array([r[i] for r in results], kind))
         return table
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(cut, schema)
+    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_bytes: int = BLOCK_BYTES,
@@ -299,12 +294,11 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_by
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + total // group_bytes
     taken = {"text", "n_bytes", "n_removed", "n_spans", "kept", "data", "block"}
-    full = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in taken], data.alias("data"), F.pmod(
+    # The same blocks take part in three steps; one shuffle of the texts serves them all.
+    blocks = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in taken], data.alias("data"), F.pmod(
         F.xxhash64("doc_id"), F.lit(1 + total // block_bytes)).alias("block"))
-    blocks = full.select("doc_id", "data", "block")
-    shared = written(_shared_keys(_report_keys(blocks, groups, least), frequent_blocks))
-    repeats = _repeats(_shared_segments(blocks, shared, groups, least), least)
-    return _cut(full, repeats, shared, groups, least)
+    shared = _shared_keys(_report_keys(blocks, groups, least), frequent_blocks)
+    return _cut(blocks, _repeats(_shared_segments(blocks, shared, groups, least), least))
 
 
 def document_repeats(spark, data_dir: str) -> DataFrame:

@@ -14,17 +14,36 @@ import numpy as np
 _MIXED = -1                  # the suffixes of an interval follow different characters
 
 
-def _ranks(symbols: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, until all differ."""
-    _, rank = np.unique(symbols, return_inverse=True)
-    ranks, width, n = [rank], 1, len(symbols)
-    while rank.max(initial=-1) < n - 1:
-        ahead = np.zeros(n, np.int64)
-        ahead[:-width] = rank[width:] + 1
-        _, rank = np.unique(rank * (n + 1) + ahead, return_inverse=True)
+_PACKED = 7                  # symbols of 9 bits that one number holds
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dense ranks of numbers, and the order that sorts them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return rank, order
+
+
+def _ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The values ``width`` places on, 0 beyond the end."""
+    return np.append(values[width:], np.zeros(min(width, len(values)), values.dtype))
+
+
+def _sorted_suffixes(symbols: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Ranks of all suffixes by their first 7, 14, 28, ... symbols, and their order by
+    ``longest`` symbols or more."""
+    keys = np.zeros(len(symbols), np.int64)
+    for i in range(_PACKED):
+        keys = keys << 9 | _ahead(symbols, i)
+    rank, order = _ranked(keys)
+    ranks, width = [rank], _PACKED
+    while width < longest:
+        rank, order = _ranked(rank * (len(symbols) + 1) + _ahead(rank + 1, width))
         ranks.append(rank)
         width *= 2
-    return ranks
+    return ranks, order
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -37,21 +56,23 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
         return
     sizes = np.array([len(t) for t in texts])
     begins = np.append(0, np.cumsum(sizes + 1)[:-1])
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
-    symbols[begins + sizes] = 256 + np.arange(len(texts))       # ends differ, so no repeat has one
-    ranks = _ranks(symbols)
-    order = np.argsort(ranks[-1])
-    common = np.zeros(len(order), np.int64)                      # with the suffix before
+    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
+    symbols[begins + sizes] = 0                                  # ends a text
+    text_of = np.repeat(np.arange(len(texts)), sizes + 1)
+    ranks, order = _sorted_suffixes(symbols, int(sizes.max()) + 1)
     a, b = order[:-1].copy(), order[1:].copy()
-    for level in range(len(ranks) - 1, -1, -1):
+    room = np.minimum((begins + sizes)[text_of[a]] - a, (begins + sizes)[text_of[b]] - b)
+    shared = np.zeros(len(a), np.int64)                          # symbols that neighbours have in common
+    steps = [(r, _PACKED << i) for i, r in reversed(list(enumerate(ranks)))] + [(symbols, 1)] * (_PACKED - 1)
+    for values, width in steps:
         inside = np.maximum(a, b) < len(symbols)
-        same = np.zeros(len(a), bool)
-        same[inside] = ranks[level][a[inside]] == ranks[level][b[inside]]
-        common[1:] += same * (1 << level)
-        a += same * (1 << level)
-        b += same * (1 << level)
-    before = np.where(np.isin(order, begins), _MIXED, symbols[order - 1])
-    text_of = np.repeat(np.arange(len(texts)), sizes + 1)
+        equal = np.zeros(len(a), bool)                           # once unequal, the next symbols stay so
+        equal[inside] = values[a[inside]] == values[b[inside]]
+        shared += equal * width
+        a += equal * width
+        b += equal * width
+    common = np.append(0, np.minimum(shared, room))
+    before = np.where(order == begins[text_of[order]], _MIXED, symbols[order - 1])
     # Only stretches of suffixes that share enough with their neighbours hold repeats.
     long = np.append(common[1:] >= least, False)
     first = np.flatnonzero(long & ~np.append(False, long[:-1]))
