@@ -95,7 +95,7 @@ class Block:
             second = _smallest_within(_mixed(grams), least - _GRAM + 1)
             key = np.where(np.isin(key, frequent), _mixed(key ^ second), key)
         at = np.arange(windows)
-        doc = np.searchsorted(self.ends, at, side="right")
+        doc = np.repeat(np.arange(len(data)), [len(t) for t in data])[:windows]
         inside = at + least <= self.ends[doc]
         new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (inside[1:] != inside[:-1]))
         run = np.maximum.accumulate(np.where(new, at, 0))
@@ -118,7 +118,7 @@ class Block:
 
 def _pack(*columns: list | bytes) -> bytes:
     """Columns of many small rows in little space."""
-    return zstandard.compress(pickle.dumps(columns), 3)
+    return zstandard.compress(pickle.dumps(columns), 1)
 
 
 def _unpack(data: bytes) -> tuple:
@@ -252,12 +252,18 @@ def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
         change = np.zeros(sum(map(len, data)) + 1, np.int32)
         begins, stops = [], []
         for packed in repeats["repeats"].to_pylist():
-            for starts, spans in zip(*_unpack(packed), strict=True):
-                offset, length, earliest = np.frombuffer(spans, "<i8").reshape(-1, 3).T
-                at = np.array(starts)[:, None]
-                later = earliest < ids[np.searchsorted(ends, at, side="right")]
-                begins.append((at + offset)[later])
-                stops.append((at + offset + length)[later])
+            starts, spans = _unpack(packed)
+            table = np.frombuffer(b"".join(spans), "<i8").reshape(-1, 3)
+            sizes = np.array([len(x) // 24 for x in spans])
+            text = np.repeat(np.arange(len(starts)), [len(x) for x in starts])
+            at = np.array([x for some in starts for x in some])
+            # A line for each span of each place where its text stands.
+            place = np.repeat(np.arange(len(at)), sizes[text])
+            ahead = np.cumsum(sizes[text]) - sizes[text]
+            span = table[(np.cumsum(sizes) - sizes)[text][place] + np.arange(len(place)) - ahead[place]]
+            later = span[:, 2] < ids[np.searchsorted(ends, at, side="right")][place]
+            begins.append((at[place] + span[:, 0])[later])
+            stops.append(begins[-1] + span[later, 1])
         if begins:
             np.add.at(change, np.concatenate(begins), 1)
             np.subtract.at(change, np.concatenate(stops), 1)
