@@ -13,27 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month abbreviations, in calendar order.
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
-
 def parse_created_at(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    parts = F.split(c, r"\s+")
-    month_idx = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.lower(F.get(parts, 1)))
-    day = F.lpad(F.get(parts, 2), 2, "0")
-    iso = F.concat_ws(
-        " ",
-        F.concat_ws("-", F.get(parts, 5), F.lpad(month_idx.cast("string"), 2, "0"), day),
-        F.get(parts, 3),
-        F.get(parts, 4),
-    )
-    twitter = F.when(
-        (F.size(parts) >= 6) & (month_idx > 0),
-        F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss Z")),
-    )
-    plain = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.coalesce(twitter, plain)
+    after_weekday = F.regexp_replace(F.regexp_replace(c, r"^\S+\s+", ""), r"\s+", " ")
+    return F.coalesce(
+        F.try_to_timestamp(after_weekday, F.lit("MMM d HH:mm:ss Z yyyy")),
+        F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 
 def hour_start(ts: Column | str) -> Column:

@@ -1,5 +1,5 @@
 """Approximate aggregates for dashboards: distinct authors (HyperLogLog++),
-engagement quantiles (Greenwald-Khanna sketches) and heavy hashtags (Misra-Gries).
+engagement quantiles (Greenwald-Khanna sketches) and heavy hashtags (frequent-item sketch).
 
 All three are mergeable sketches: each task summarises its own rows in bounded memory
 and only the summaries are shuffled.
@@ -7,9 +7,6 @@ and only the summaries are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,52 +28,18 @@ def approx_engagement_quantiles(prepared: DataFrame, accuracy: int = 10000) -> D
                     F.col("q")[2].alias("p99")))
 
 
-def _misra_gries_partition(counters: int):
-    """Per-task Misra-Gries summary of the tag column: at most ``counters`` tags with
-    under-counts bounded by (rows in the task) / (counters + 1)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            total += len(b)
-            summary = summary.add(b["hashtag"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"hashtag": summary.index.astype(str), "count": summary.values.astype("int64"),
-                            "total": 0})
-        yield pd.concat([out, pd.DataFrame({"hashtag": [None], "count": [0], "total": [total]})],
-                        ignore_index=True)
-
-    return run
+def approx_heavy_hashtags(uses: DataFrame, phi: float = 0.002, tracked: int = 10_000) -> DataFrame:
+    """Tags with about ``phi`` of all uses or more, from one sketch of ``tracked`` tags.
 
-
-def approx_heavy_hashtags(uses: DataFrame, phi: float = 0.002, epsilon: float = 0.0005) -> DataFrame:
-    """Tags with at least ``phi`` of all uses, from mergeable Misra-Gries summaries.
-
-    Each task keeps ``ceil(1/epsilon)`` counters; summaries are added per tag and pruned
-    again, so estimates undercount by at most ``epsilon * T``.  A tag is listed when
-    its estimate is at least ``(phi - epsilon) * T``: every tag at ``phi * T`` or more
-    is listed, and none below ``phi * T / 2`` (for ``epsilon <= phi / 2``).
+    Estimates are off by less than a tenth of ``phi`` of all uses, so a tag at ``phi`` is
+    always listed and one below half of it never is.
     """
-    import math
-
-    if not 0 < epsilon <= phi / 2:
-        raise ValueError("epsilon must be in (0, phi / 2]")
-    k = int(math.ceil(1 / epsilon))
-    tags = uses.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != "")).select("hashtag")
-    parts = tags.mapInPandas(_misra_gries_partition(k), "hashtag string, count long, total long")
-    # One aggregation over the task summaries; the total rides along on the null-tag
-    # group, so the Python pass runs once and both scalars reuse this exchange.
-    summary = parts.groupBy("hashtag").agg(F.sum("count").alias("c"), F.sum("total").alias("t"))
-    # The total is used twice below; it is fetched once as a value.
-    total = summary.agg(F.sum("t")).first()[0] or 0
-    merged = summary.where(F.col("hashtag").isNotNull()).select("hashtag", "c")
-    # Second Misra-Gries prune over the merged summary: subtract the (k+1)-th count.
-    cut = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
-    est = merged.withColumn("uses_estimate", (F.col("c") - cut).cast("long"))
-    return (est.where(F.col("uses_estimate") >= F.lit((phi - epsilon) * total))
-            .select("hashtag", "uses_estimate", (F.col("uses_estimate") / F.lit(float(max(total, 1)))).alias("share_estimate"))
+    tags = uses.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
+    most = int(2 / phi)
+    found = tags.agg(F.expr(f"approx_top_k(hashtag, {most}, {max(tracked, most)})").alias("top"),
+                     F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("hashtag"), F.col("t.count").alias("uses_estimate"),
+                    (F.col("t.count") / F.col("total")).alias("share_estimate"))
+            .where(F.col("share_estimate") >= 0.75 * phi)
             .orderBy(F.col("uses_estimate").desc(), "hashtag"))

@@ -1,90 +1,55 @@
-"""Cleaning: drop unused raw columns and trim nested structs to the kept fields.
+"""Cleaning: a projection of raw posts onto the columns and nested fields that jobs use.
 
-Every step checks which fields exist, so the same code works on a declared schema, an
-inferred one, or the posts table.  Rebuilt structs stay null where the input was null,
-so "has a retweeted status" keeps its meaning after cleaning.  All steps are
-projections: no shuffle, and Catalyst prunes the dropped fields from the scan.
+What is kept is declared as a tree of field names.  Columns outside that tree pass through
+unless they are listed as dropped.  A null struct stays null, so "has a retweeted status"
+keeps its meaning.  Nothing is shuffled, and the scan reads only the fields that remain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlens.config import DROPPED_RAW_COLUMNS, KEPT_RETWEET_FIELDS, KEPT_USER_FIELDS
 
-
-def field_type(schema: T.StructType, dotted: str):
-    """Type of a (possibly nested) field, or None if a step is missing."""
-    cur = schema
-    for part in dotted.split("."):
-        if not isinstance(cur, T.StructType) or part not in cur.fieldNames():
-            return None
-        cur = cur[part].dataType
-    return cur
-
-
-def has_field(df: DataFrame, dotted: str) -> bool:
-    return field_type(df.schema, dotted) is not None
-
-
-def drop_columns(df: DataFrame, cols=DROPPED_RAW_COLUMNS) -> DataFrame:
-    """Drops the listed top-level columns that exist; dotted names are ignored."""
-    top = [c for c in cols if "." not in c and c in df.columns]
-    return df.drop(*top) if top else df
-
-
-def _keep_struct(df: DataFrame, name: str, keep, drop_if_empty: bool) -> DataFrame:
-    if name not in df.columns:
-        return df
-    present = [k for k in keep if has_field(df, f"{name}.{k}")]
-    if not present:
-        return df.drop(name) if drop_if_empty else df
-    src = F.col(name)
-    rebuilt = F.struct(*[src[k].alias(k) for k in present])
-    return df.withColumn(name, F.when(src.isNotNull(), rebuilt))
-
-
-def prune_user(df: DataFrame, keep=KEPT_USER_FIELDS, drop_if_empty: bool = True) -> DataFrame:
-    """Keeps the listed author fields that exist, in the listed order."""
-    return _keep_struct(df, "user", keep, drop_if_empty)
-
-
-def prune_retweeted_status(df: DataFrame, keep=KEPT_RETWEET_FIELDS,
-                           drop_if_empty: bool = True) -> DataFrame:
-    """Keeps the listed fields of the reposted original (its author is not kept)."""
-    return _keep_struct(df, "retweeted_status", keep, drop_if_empty)
-
-
-def prune_entities(df: DataFrame) -> DataFrame:
-    """Keeps mention id/name/screen_name, hashtag text and symbols, each if present."""
-    if "entities" not in df.columns:
-        return df
-    ent = F.col("entities")
-    parts = []
-    if has_field(df, "entities.user_mentions"):
-        mt = field_type(df.schema, "entities.user_mentions")
-        sub = [k for k in ("id", "name", "screen_name")
-               if isinstance(mt, T.ArrayType) and isinstance(mt.elementType, T.StructType)
-               and k in mt.elementType.fieldNames()]
-        parts.append(F.transform(ent["user_mentions"],
-                                 lambda m: F.when(m.isNotNull(), F.struct(*[m[k].alias(k) for k in sub])))
-                     .alias("user_mentions"))
-    if has_field(df, "entities.hashtags"):
-        parts.append(F.transform(ent["hashtags"],
-                                 lambda h: F.when(h.isNotNull(), F.struct(h["text"].alias("text"))))
-                     .alias("hashtags"))
-    if has_field(df, "entities.symbols"):
-        parts.append(ent["symbols"].alias("symbols"))
-    if not parts:
-        return df.drop("entities")
-    return df.withColumn("entities", F.when(ent.isNotNull(), F.struct(*parts)))
-
-
-def clean_posts(df: DataFrame) -> DataFrame:
-    """The whole cleaning step: drop columns, then trim entities, user and status."""
-    return (df.transform(drop_columns)
-              .transform(prune_entities)
-              .transform(prune_user)
-              .transform(prune_retweeted_status))
+# Field names to keep within each struct column; None keeps a field as it is.
+KEPT_FIELDS: Mapping[str, Mapping] = {
+    "entities": {
+        "user_mentions": dict.fromkeys(("id", "name", "screen_name")),
+        "hashtags": dict.fromkeys(("text",)),
+        "symbols": None,
+    },
+    "user": dict.fromkeys(KEPT_USER_FIELDS),
+    "retweeted_status": dict.fromkeys(KEPT_RETWEET_FIELDS),
+}
+
+
+def _projected(value: Column, kind: T.DataType, kept: Mapping | None) -> Column:
+    """``value`` with only the kept fields that its type has, at every level."""
+    if isinstance(kind, T.ArrayType) and kept is not None:
+        return F.transform(value, lambda item: _projected(item, kind.elementType, kept))
+    if not isinstance(kind, T.StructType) or kept is None:
+        return value
+    types = {f.name: f.dataType for f in kind}
+    fields = [_projected(value[n], types[n], inner).alias(n) for n, inner in kept.items() if n in types]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def clean_posts(df: DataFrame, kept: Mapping[str, Mapping] = KEPT_FIELDS,
+                dropped: tuple[str, ...] = DROPPED_RAW_COLUMNS) -> DataFrame:
+    """Raw posts without the dropped columns and with trimmed structs.
+
+    Works on declared and inferred schemas alike: absent fields are skipped, and a struct
+    of which no kept field exists goes altogether.
+    """
+    columns = []
+    for field in df.schema:
+        names = set(field.dataType.fieldNames()) if isinstance(field.dataType, T.StructType) else set()
+        if field.name in dropped or field.name in kept and not names & set(kept[field.name]):
+            continue
+        column = F.col(f"`{field.name}`")
+        columns.append(_projected(column, field.dataType, kept.get(field.name)).alias(field.name))
+    return df.select(*columns)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlens.session import path_exists
+
 
 def dedup_exact_posts(posts: DataFrame) -> DataFrame:
     """One row per (id, received_at) with the number of identical copies."""
@@ -28,40 +30,30 @@ def latest_delivery(df: DataFrame, key: str = "id", order: str = "received_at")
 STATE_COLUMNS = ("received_at", "source_file", "favorite_count", "retweet_count")
 
 
-def batch_state(posts: DataFrame) -> DataFrame:
-    """Per-id summary of a batch: its latest delivery and its number of deliveries."""
-    return (posts.groupBy("id")
-            .agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("received_at")).alias("latest"),
-                 F.count(F.lit(1)).alias("deliveries")))
-
-
-def combine_states(states: DataFrame) -> DataFrame:
-    """Merges per-batch summaries: latest delivery wins, delivery counts add up."""
-    return (states.groupBy("id")
-            .agg(F.max_by(F.col("latest"), F.col("latest.received_at")).alias("latest"),
-                 F.sum("deliveries").alias("deliveries"))
-            .select("id", "latest.*", F.col("deliveries").cast("long")))
+def merge_batch(spark: SparkSession, state_path: str, posts: DataFrame) -> None:
+    """Merges a batch of posts into the state table at ``state_path``.
 
-
-def merge_batches(spark: SparkSession, state_path: str, posts: DataFrame, batch_col) -> None:
-    """Merge batches of posts into the state table at ``state_path``.
-
-    Each batch's per-id summary is written to its own partition (``batch=<key>``) with
-    dynamic partition overwrite, so re-running a batch replaces exactly its own summary
-    and changes nothing else: merging is idempotent and order-free.  The current state
-    is ``combine_states`` over all partitions (see ``read_state``).
+    The table has a row for each post id and time of arrival, with the number of equal
+    deliveries.  Only rows that it lacks are added, so a batch may run again, and batches may
+    be split at any time of arrival and come in any order.
     """
-    keyed = posts.withColumn("batch", batch_col)
-    summary = (keyed.groupBy("batch", "id")
-               .agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("received_at")).alias("latest"),
-                    F.count(F.lit(1)).alias("deliveries")))
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(state_path))
+    rows = (posts.groupBy("id", "received_at")
+            .agg(F.max(F.struct("source_file", "favorite_count", "retweet_count")).alias("_r"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select("id", "received_at", "_r.*", "copies"))
+    if path_exists(spark, state_path):
+        known = spark.read.parquet(state_path).select(F.col("id").alias("_id"), F.col("received_at").alias("_at"))
+        rows = rows.join(known, F.col("id").eqNullSafe(F.col("_id")) & F.col("received_at").eqNullSafe(F.col("_at")),
+                         "left_anti")
+    rows.write.mode("append").parquet(state_path)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current post state: one row per id, merged over every batch written so far."""
-    return combine_states(spark.read.parquet(state_path).drop("batch"))
+    """Current post state: one row per id, with its latest delivery and how many there were."""
+    return (spark.read.parquet(state_path).groupBy("id")
+            .agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("received_at")).alias("latest"),
+                 F.sum("copies").alias("deliveries"))
+            .select("id", "latest.*", "deliveries"))
 
 
 # DuckDB reference SQL.

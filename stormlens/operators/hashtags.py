@@ -47,15 +47,14 @@ def emerging_hashtags(uses: DataFrame, as_of=None, min_uses: int = 20, k: int =
     """
     u = uses.where(F.col("hour_ts").isNotNull() & (F.col("hashtag") != ""))
     if as_of is None:
-        latest = u.agg(F.max("hour_ts")).first()[0]
+        latest = u.agg(F.max(F.unix_seconds("hour_ts"))).first()[0]
         if latest is None:
             return u.sparkSession.createDataFrame([], "hashtag string, recent bigint, prior bigint, growth double")
-        as_of = latest + _dt.timedelta(hours=1)
-    elif isinstance(as_of, str):
-        as_of = _dt.datetime.fromisoformat(as_of)
-    end = F.lit(as_of).cast("timestamp")
-    mid = F.lit(as_of - _dt.timedelta(hours=24)).cast("timestamp")
-    start = F.lit(as_of - _dt.timedelta(hours=48)).cast("timestamp")
+        seconds = latest + 3600
+    else:
+        moment = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        seconds = int((moment if moment.tzinfo else moment.replace(tzinfo=_dt.timezone.utc)).timestamp())
+    start, mid, end = (F.timestamp_seconds(F.lit(seconds - back * 3600)) for back in (48, 24, 0))
     recent = (F.col("hour_ts") >= mid) & (F.col("hour_ts") < end)
     prior = (F.col("hour_ts") >= start) & (F.col("hour_ts") < mid)
     agg = (u.where((F.col("hour_ts") >= start) & (F.col("hour_ts") < end)).groupBy("hashtag")

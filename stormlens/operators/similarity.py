@@ -9,6 +9,8 @@ of 5 rows a pair at similarity 0.8 is missed with probability below 0.001.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,13 +18,20 @@ from pyspark.sql.window import Window
 from stormlens.functions.text import word_tokens
 
 
-def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8,
-                         bands: int = 20, rows: int = 5) -> DataFrame:
+def band_shape(threshold: float, missed: float = 0.001) -> tuple[int, int]:
+    """Bands and rows a band with which a pair at the threshold is missed at most that often."""
+    rows = max(1, min(5, int(math.log(0.12) / math.log(threshold)))) if threshold < 1 else 5
+    alike = min(threshold ** rows, 1 - 1e-9)
+    return math.ceil(math.log(missed) / math.log(1 - alike)), rows
+
+
+def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8) -> DataFrame:
+    bands, rows = band_shape(threshold)
     texts = (prepared.where(F.col("is_rt") == F.lit(False))
              .select(F.lower("text_full").alias("text"))
              .where(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
              .withColumn("tokens", F.array_sort(F.array_distinct(word_tokens("text"))))
-             .where(F.size("tokens") > 0))
+             .where(F.size("tokens") > 0).withColumn("id", F.xxhash64("text")))
     # Band b hashes its own ``rows`` min-hashes (functions b*rows .. b*rows+rows-1), so
     # every min-hash is computed once per text and no shared signature column exists
     # for the optimiser to inline into the per-band expression.
@@ -31,24 +40,18 @@ def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8,
         lambda b: F.xxhash64(b, F.transform(
             F.sequence(F.lit(0), F.lit(rows - 1)),
             lambda r: F.array_min(F.transform("tokens", lambda t: F.xxhash64(b * rows + r, t))))))
-    banded = texts.select("text", "tokens", F.posexplode(band_hashes).alias("band", "bucket"))
-    # Self-join of one plan on (band, bucket).  Each text's token set rides along, so
-    # the exact Jaccard check (which Catalyst may evaluate inside the join) is an array
-    # operation, never a second tokenisation.
-    # A shuffled join on identical sides lets Spark reuse one exchange for both, so the
-    # signatures are computed once; at scale the bucket table is far too big to
-    # broadcast anyway.
-    banded = banded.hint("shuffle_hash")
-    a, b = banded.alias("a"), banded.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.text") < F.col("b.text")))
-            .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"),
-                    F.col("a.tokens").alias("tok_a"), F.col("b.tokens").alias("tok_b")))
-    similarity = F.size(F.array_intersect("tok_a", "tok_b")) / F.size(F.array_union("tok_a", "tok_b"))
-    return (cand.withColumn("similarity", similarity)
+    # Candidates are found and made distinct as pairs of ids; texts and tokens are fetched
+    # once a pair.
+    banded = texts.select("id", F.posexplode(band_hashes).alias("band", "bucket"))
+    other = banded.select(F.col("id").alias("id_b"), "band", "bucket")
+    pairs = banded.join(other, ["band", "bucket"]).where("id < id_b").select("id", "id_b").distinct()
+    second = texts.select(F.col("id").alias("id_b"), F.col("text").alias("text_2"), F.col("tokens").alias("tokens_2"))
+    shared = F.size(F.array_intersect("tokens", "tokens_2"))
+    similarity = shared / (F.size("tokens") + F.size("tokens_2") - shared)
+    return (pairs.join(texts, "id").join(second, "id_b").withColumn("similarity", similarity)
             .where(F.col("similarity") >= threshold)
-            .select("text_a", "text_b", "similarity")
-            .dropDuplicates(["text_a", "text_b"]))
+            .select(F.least("text", "text_2").alias("text_a"), F.greatest("text", "text_2").alias("text_b"),
+                    "similarity"))
 
 
 def distinctive_terms_per_place(tokens: DataFrame, k: int = 10) -> DataFrame:

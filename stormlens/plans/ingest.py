@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlens.operators.clean import clean_posts
-from stormlens.operators.deliveries import merge_batches, read_state
+from stormlens.operators.deliveries import merge_batch, read_state
 from stormlens.operators.ingest import clean_raw_posts, preview_per_source, validate_post_batch
-from stormlens.functions.timestamps import utc_date
 from stormlens.operators.prepare import PREPARED_COLUMNS, prepare_posts
-from stormlens.plans.inputs import posts, prepared_path, prepared_table_is_current, record_prepared_source
+from stormlens.plans.inputs import posts
 from stormlens.session import dataset_tag, path_exists, work_path
 from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines, read_jsonl_lines
-from stormlens.sources.sinks import read_partitioned, write_partitioned
+from stormlens.sources.sinks import current_version, read_partitioned, replace_table, write_partitioned
 from stormlens.sources.tables import read_table
 
 INGEST_COLUMNS = ("source_file", "line_no") + tuple(c for c in PREPARED_COLUMNS
@@ -46,10 +45,8 @@ def run_parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the corrupt lines to their own table (replacing the files' previous
-    quarantine) and returns it."""
-    path = _out(spark, data_dir, "quarantine")
-    write_partitioned(quarantine_lines(_lines(spark, data_dir)), path)
+    """Writes the corrupt lines to their own table, replacing it whole, and returns it."""
+    path = replace_table(quarantine_lines(_lines(spark, data_dir)), _out(spark, data_dir, "quarantine"))
     q = read_partitioned(spark, path, "line_no bigint, line string, reason string, source_file string")
     return q.select("source_file", "line_no", "line", "reason")
 
@@ -73,31 +70,32 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     """Raw lines to cleaned and prepared tables, one partition per source file,
     resumable and idempotent.
 
-    A file counts as done once it appears in the commit log (``_commits``), which is
-    appended only after both its cleaned and prepared outputs are written.  A run
-    processes only files not yet committed; their partitions are replaced whole
-    (dynamic partition overwrite), so a file left half-written by a stopped run is
-    rewritten, and a committed file is never written twice.
+    A file counts as done once it appears in the commit log (``_commits``) with its
+    number of lines, which is appended only after both its cleaned and prepared outputs
+    are written.  A run processes only files that are new or have another number of
+    lines than when last committed; their partitions are replaced whole (dynamic
+    partition overwrite), so a file left half-written by a stopped run is rewritten.
     """
     commits = f"{out_dir}/_commits"
     cleaned_path, prepared_path = f"{out_dir}/cleaned", f"{out_dir}/prepared"
-    pending = lines
+    pending = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     if path_exists(spark, commits):
-        done = spark.read.parquet(commits).select("source_file").distinct()
-        pending = lines.join(done, "source_file", "left_anti")
+        done = (spark.read.parquet(commits).groupBy("source_file")
+                .agg(F.max_by("lines", "run").alias("lines")))
+        pending = pending.join(done, ["source_file", "lines"], "left_anti")
     # The pending set is fixed once, as a small written table, so the two writes and
     # the commit record agree even if the commit log or the input change meanwhile.
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     run_files = f"{out_dir}/_runs/{stamp}"
-    pending.select("source_file").distinct().write.mode("errorifexists").parquet(run_files)
+    pending.write.mode("errorifexists").parquet(run_files)
     files = spark.read.parquet(run_files)
     if not files.isEmpty():
         # Range-clustered on (file, line) before parsing: each task writes a contiguous
         # range of files, and a very large file is still split over several tasks.
-        chosen = pending.join(files, "source_file", "left_semi").repartitionByRange("source_file", "line_no")
+        chosen = lines.join(files, "source_file", "left_semi").repartitionByRange("source_file", "line_no")
         cleaned = clean_raw_posts(chosen)
         write_partitioned(cleaned, cleaned_path)
-        written = spark.read.parquet(cleaned_path).join(files, "source_file", "left_semi")
+        written = spark.read.schema(cleaned.schema).parquet(cleaned_path).join(files, "source_file", "left_semi")
         write_partitioned(prepare_posts(written), prepared_path)
         files.withColumn("run", F.lit(stamp)).write.mode("append").parquet(commits)
     return read_partitioned(spark, prepared_path, INGEST_DDL).select(*INGEST_COLUMNS)
@@ -118,9 +116,10 @@ def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
     corrupt lines to the quarantine and one preview row per file.  Returns the
     previews."""
     lines = read_jsonl_lines(spark, input_dir)
-    write_partitioned(clean_raw_posts(lines), f"{out_dir}/cleaned")
+    cleaned = clean_raw_posts(lines)
+    write_partitioned(cleaned, f"{out_dir}/cleaned")
     write_partitioned(quarantine_lines(lines), f"{out_dir}/quarantine")
-    cleaned = spark.read.parquet(f"{out_dir}/cleaned")
+    cleaned = spark.read.schema(cleaned.schema).parquet(f"{out_dir}/cleaned")
     ordered = cleaned.select("source_file", "line_no", *[c for c in cleaned.columns
                                                            if c not in ("source_file", "line_no")])
     # Only the partitions of the files just cleaned are replaced.
@@ -128,24 +127,22 @@ def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
     return read_partitioned(spark, f"{out_dir}/previews", "line_no bigint, id bigint, record string, source_file string")
 
 
-def write_prepared(spark: SparkSession, posts_df: DataFrame, path: str) -> None:
-    """Clean and prepare posts and write them partitioned by source file.
+def prepared_by_file(posts_df: DataFrame) -> DataFrame:
+    """Prepared posts in the order in which they are written by source file.
 
     Rows are range-partitioned on (source file, arrival, id) before the derivations, so
     the partitioner's sampling pass reads raw columns only and each task then prepares
     and writes a contiguous key range (few files per task; a huge source file still
     spans several tasks)."""
-    clustered = posts_df.repartitionByRange("source_file", "received_at", "id")
-    write_partitioned(prepare_posts(clean_posts(clustered)), path)
+    return prepare_posts(clean_posts(posts_df.repartitionByRange("source_file", "received_at", "id")))
 
 
 def run_prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole preparation job: every posts row, repeats kept, written partitioned
-    by source file; returns the written table's main columns."""
-    path = prepared_path(spark, data_dir)
-    write_prepared(spark, posts(spark, data_dir), path)
-    record_prepared_source(spark, data_dir)
-    return spark.read.parquet(path).select(*PREPARED_COLUMNS)
+    """The whole preparation job: every posts row, repeats kept, written partitioned by
+    source file in place of the last run's table; returns the main columns."""
+    rows = prepared_by_file(posts(spark, data_dir))
+    path = replace_table(rows, _out(spark, data_dir, "prepared_posts"))
+    return spark.read.schema(rows.schema).parquet(path).select(*PREPARED_COLUMNS)
 
 
 def reprocess_source_files(spark: SparkSession, posts_df: DataFrame, files: list[str],
@@ -156,32 +153,27 @@ def reprocess_source_files(spark: SparkSession, posts_df: DataFrame, files: list
     the input; every other file's output is untouched.  Returns the rebuilt files and
     their row counts.
     """
-    chosen = posts_df.where(F.col("source_file").isin(list(files)))
-    write_prepared(spark, chosen, prepared_path)
-    return (spark.read.parquet(prepared_path).where(F.col("source_file").isin(list(files)))
+    rows = prepared_by_file(posts_df.where(F.col("source_file").isin(list(files))))
+    write_partitioned(rows, prepared_path)
+    return (spark.read.schema(rows.schema).parquet(prepared_path).where(F.col("source_file").isin(list(files)))
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def run_reprocess_source_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Rebuilds the chosen files (default: the first two source files in byte order,
-    plus a name that is not present, which is ignored); the whole prepared table is
-    written first if it is missing or was made from other posts."""
-    path = prepared_path(spark, data_dir)
-    p = posts(spark, data_dir)
-    if not prepared_table_is_current(spark, data_dir):
-        write_prepared(spark, p, path)
-        record_prepared_source(spark, data_dir)
+    plus a name that is not present, which is ignored) in the current prepared table,
+    which is written first if there is none."""
+    base, p = _out(spark, data_dir, "prepared_posts"), posts(spark, data_dir)
+    path = current_version(spark, base) or replace_table(prepared_by_file(p), base)
     if files is None:
-        first = (p.select("source_file").distinct().orderBy(F.col("source_file").cast("binary")).limit(2))
+        first = p.select("source_file").distinct().orderBy("source_file").limit(2)
         files = [r.source_file for r in first.collect()] + ["landing/absent-file.jsonl"]
     return reprocess_source_files(spark, p, files, path)
 
 
 def run_upsert_post_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the posts into a per-id state table in arrival batches (one per UTC day
-    of ``received_at``) and returns the current state."""
+    """Merges the posts into the data set's state table and returns the current state."""
     path = work_path(spark, "post_state", dataset_tag(data_dir))
-    p = posts(spark, data_dir)
-    merge_batches(spark, path, p, utc_date("received_at").cast("string"))
+    merge_batch(spark, path, posts(spark, data_dir))
     return read_state(spark, path).select("id", "received_at", "source_file", "favorite_count",
                                           "retweet_count", "deliveries")

@@ -1,73 +1,21 @@
-"""Shared inputs of the jobs: the posts table and the prepared posts.
-
-Preparation (date parsing, place normalisation, device names) is the costly part of
-most reports.  ``prepare_posts`` writes it once per data set; while that written
-table still matches the posts it was made from (same files, sizes and modification
-times), reports scan it -- pruned columnar data, no regexes.  Otherwise they derive
-the prepared columns lazily from the posts, which gives the same rows.
-"""
+"""Shared inputs of the jobs: the posts table and the prepared posts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlens.operators.clean import clean_posts
 from stormlens.operators.prepare import prepare_posts
-from stormlens.session import dataset_tag, read_small_text, work_path, write_small_text
-from stormlens.sources.tables import read_table, table_path
+from stormlens.sources.tables import read_table
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
-def prepared_path(spark: SparkSession, data_dir: str) -> str:
-    """Where ``prepare_posts`` writes the prepared table of a data set."""
-    return work_path(spark, "prepared", dataset_tag(data_dir))
-
-
-def table_signature(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a table path: changes when its files
-    are added, removed or rewritten.  One file-system call for a file, two for a
-    folder (the content summary is computed by the file system, not listed here)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    if status.isFile():
-        return f"file:{status.getLen()}:{status.getModificationTime()}"
-    summary = fs.getContentSummary(p)
-    return f"dir:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
-
-
-def _signature_path(path: str) -> str:
-    return path.rstrip("/") + "-source.txt"
-
-
-def record_prepared_source(spark: SparkSession, data_dir: str) -> None:
-    """Note which posts the prepared table was made from (call after writing it)."""
-    write_small_text(spark, _signature_path(prepared_path(spark, data_dir)),
-                     table_signature(spark, table_path(data_dir, "posts")))
-
-
-def prepared_table_is_current(spark: SparkSession, data_dir: str) -> bool:
-    recorded = read_small_text(spark, _signature_path(prepared_path(spark, data_dir)))
-    return recorded is not None and recorded == table_signature(spark, table_path(data_dir, "posts"))
-
-
-def derived(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared posts as a lazy projection of the posts table.
 
     Reports read only the columns they need: the derived columns they do not use are
     never computed and the raw fields behind them are pruned from the Parquet scan.
     """
     return prepare_posts(posts(spark, data_dir))
-
-
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared posts: the written table when it is current, else derived lazily."""
-    if prepared_table_is_current(spark, data_dir):
-        raw = spark.read.parquet(table_path(data_dir, "posts"))
-        schema = prepare_posts(clean_posts(raw)).schema
-        return spark.read.schema(schema).parquet(prepared_path(spark, data_dir))
-    return derived(spark, data_dir)

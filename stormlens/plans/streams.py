@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlens.plans.training import ensure_classifier
+from stormlens.plans.training import saved_classifier
 from stormlens.session import dataset_tag, work_path
 from stormlens.streaming import aggregates, ingest, scoring
 from stormlens.streaming.sources import table_stream
@@ -44,7 +44,7 @@ def run_streaming_trending_hashtags(spark: SparkSession, data_dir: str, k: int =
 
 def run_streaming_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing posts scored as a stream with the saved classifier, exactly once."""
-    model = ensure_classifier(spark, data_dir)
+    model = saved_classifier(spark, data_dir)
     out, ck = _dirs(spark, data_dir, "scoring")
     q = scoring.start_scoring(table_stream(spark, data_dir, "post_lines.parquet"), model, out, ck)
     q.awaitTermination()

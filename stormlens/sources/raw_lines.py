@@ -24,6 +24,13 @@ JSON_OPTIONS = {
 }
 
 
+# Fields that are text wherever they occur.  Spark's parser would turn a number there into
+# text; the types that a line really has show it.
+TEXT_FIELDS = ("created_at", "text", "full_text", "source", "lang", "name", "full_name", "screen_name", "location",
+               "description", "id_str", "filter_level")
+NOT_TEXT = rf"[<,] ?(?:{'|'.join(TEXT_FIELDS)}): (?!STRING|VOID)"
+
+
 def parsed_post(line: Column | str = "line") -> Column:
     """The line parsed into the declared post struct, with the corrupt-record field."""
     c = F.col(line) if isinstance(line, str) else line
@@ -34,18 +41,23 @@ def with_line_status(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``post`` (parsed struct, null unless ok), ``status`` and ``reason``."""
     line = F.col(line_col)
     blank = line.rlike(r"^\s*$")
-    parsed = lines.withColumn("_p", parsed_post(line))
-    corrupt = F.col(f"_p.{CORRUPT_COLUMN}").isNotNull() | F.col("_p").isNull()
+    # Within brackets, text after the object is an error and a second object a second item.
+    whole = F.expr(f"try_parse_json(concat('[', {line_col}, ']'))")
+    parsed = lines.withColumn("_p", parsed_post(line)).withColumn("_v", whole)
+    one = F.schema_of_variant("_v").startswith("ARRAY<OBJECT") & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    not_text = F.schema_of_variant("_v").rlike(NOT_TEXT)
+    corrupt = (F.col(f"_p.{CORRUPT_COLUMN}").isNotNull() | F.col("_p").isNull()
+               | ~F.coalesce(one, F.lit(False)) | F.coalesce(not_text, F.lit(False)))
     status = F.when(blank, F.lit("blank")).when(corrupt, F.lit("corrupt")).otherwise(F.lit("ok"))
     reason = F.when(
         ~blank & corrupt,
-        F.when(F.expr(f"try_parse_json({line_col})").isNull(), F.lit("malformed"))
+        F.when(~F.coalesce(one, F.lit(False)), F.lit("malformed"))
          .otherwise(F.lit("type_mismatch")),
     )
     return (parsed.withColumn("status", status)
                   .withColumn("reason", reason)
                   .withColumn("post", F.when(F.col("status") == "ok", F.col("_p").dropFields(CORRUPT_COLUMN)))
-                  .drop("_p"))
+                  .drop("_p", "_v"))
 
 
 def drop_corrupt_records(df: DataFrame, column: str = CORRUPT_COLUMN) -> DataFrame:

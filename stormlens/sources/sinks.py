@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormlens.session import list_dir, read_small_text, write_small_text
+
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_file",
                       fmt: str = "parquet", replace_partitions_only: bool = True,
@@ -30,11 +34,28 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_fil
 def read_partitioned(spark, path: str, schema: str, partition_col: str = "source_file") -> DataFrame:
     """Read a table written by ``write_partitioned``; a typed empty table when no
     partition has been written (for example, a quarantine with no corrupt lines)."""
-    from stormlens.session import list_dir
-
     if not any(name.startswith(partition_col + "=") for name in list_dir(spark, path)):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def current_version(spark, base: str) -> str | None:
+    """Folder of the current version of a table kept by ``replace_table``; None if none."""
+    name = read_small_text(spark, f"{base}/_current")
+    return None if name is None else f"{base}/{name}"
+
+
+def replace_table(df: DataFrame, base: str, partition_col: str = "source_file") -> str:
+    """Replaces a whole partitioned table and returns the folder of its new version.
+
+    The rows go to a folder of their own; only then does a small file name it as current.
+    A run that stops half-way leaves the old version as it was, and nothing of it remains
+    in the new one.  Old versions stay until whoever owns the folder removes them.
+    """
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.partitionBy(partition_col).parquet(f"{base}/{version}")
+    write_small_text(df.sparkSession, f"{base}/_current", version)
+    return f"{base}/{version}"
 
 
 def to_json_records(df: DataFrame, order_by: list, n: int = 100) -> DataFrame:

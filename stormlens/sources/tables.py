@@ -18,29 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-SPREAD_MAX_BYTES = 2 << 30
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that has fewer splits than the session's default parallelism.
-
-    A small table stored as one or two Parquet row groups is read by one or two tasks,
-    leaving the rest of the cluster idle during the (regex-heavy) preparation.  Such a
-    scan (at most ``max_bytes`` by Spark's own size estimate) is redistributed
-    round-robin.  Anything larger is returned unchanged: it either has plenty of splits
-    already or would cost more to shuffle than it gains.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = size if isinstance(size, int) else int(size.toString())
-    return df.repartition(target) if size <= max_bytes else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
@@ -53,11 +33,9 @@ def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
     """
     if not files_limit or files_limit <= 0:
         return df
-    # Byte order of UTF-8 equals code-point order; compare as binary to be explicit.
-    names = (df.select(F.col(file_col).cast("binary").alias("f")).where(F.col("f").isNotNull())
-             .distinct().orderBy("f").limit(int(files_limit)))
-    last_file = names.agg(F.max("f")).scalar()
-    return df.where(F.col(file_col).cast("binary") <= last_file)
+    # Spark compares strings by their bytes, which is the order of their code points.
+    names = df.select(file_col).where(F.col(file_col).isNotNull()).distinct().orderBy(file_col).limit(int(files_limit))
+    return df.where(F.col(file_col) <= names.agg(F.max(file_col)).scalar())
 
 
 # DuckDB reference SQL at the default limit (15 files).

@@ -27,17 +27,3 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not has_batches(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
-
-
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """For update-mode aggregates: the row of the latest micro-batch per key.
-
-    Each batch writes the current value of the keys it changed, so the newest batch's
-    row is the current value.  ``max_by`` combines map-side.
-    """
-    if not has_batches(spark, path):
-        raise FileNotFoundError(f"no micro-batch output under {path}")
-    df = spark.read.parquet(path)
-    vals = [c for c in df.columns if c not in keys and c != "batch_id"]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.col("batch_id")).alias("_v"))
-              .select(*keys, "_v.*"))

@@ -47,10 +47,10 @@ def test_heavy_hashtags_guarantees(spark, sf_mid):
         assert abs(est - exact[tag]) <= 0.001 * total
 
 
-def test_heavy_hashtags_with_few_counters(spark):
+def test_heavy_hashtags_with_few_tracked_tags(spark):
     # Made-up skewed tag stream: one dominant tag, a mid tag and a long tail.
     rows = [("storm",)] * 500 + [("flood",)] * 120 + [(f"t{i}",) for i in range(380)]
     df = spark.createDataFrame(rows, "hashtag string").repartition(5)
-    got = {r.hashtag: r.uses_estimate for r in approx_heavy_hashtags(df, phi=0.1, epsilon=0.05).collect()}
+    got = {r.hashtag: r.uses_estimate for r in approx_heavy_hashtags(df, phi=0.1, tracked=20).collect()}
     assert set(got) == {"storm", "flood"}
     assert abs(got["storm"] - 500) <= 50 and abs(got["flood"] - 120) <= 50

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stormlens.operators.deliveries import dedup_exact_posts, merge_batches, read_state
+from stormlens.operators.deliveries import dedup_exact_posts, merge_batch, read_state
 from stormlens.operators.users import user_posting_sessions
 from tests.conftest import make_posts
 
@@ -26,11 +26,11 @@ def test_dedup_exact(spark):
 
 def test_state_merge_is_idempotent_and_split_free(spark, scratch_dir):
     posts = make_posts(spark, _rows())
-    day = F.to_date("received_at").cast("string")
-    merge_batches(spark, f"{scratch_dir}/a", posts, day)
-    merge_batches(spark, f"{scratch_dir}/a", posts.where(F.col("received_at") > "2024-08-25"), day)
+    noon = F.col("received_at") > "2024-08-24 12:00:00"
+    for batch in (posts.where(noon), posts.where(~noon), posts.where(noon)):     # split within a day, one run twice
+        merge_batch(spark, f"{scratch_dir}/a", batch)
     one = sorted(tuple(r) for r in read_state(spark, f"{scratch_dir}/a").collect())
-    merge_batches(spark, f"{scratch_dir}/b", posts, F.lit("all"))
+    merge_batch(spark, f"{scratch_dir}/b", posts)
     two = sorted(tuple(r) for r in read_state(spark, f"{scratch_dir}/b").collect())
     assert one == two
     assert one[0] == (1, D(2024, 8, 25, 1), "f2", 5, None, 3)

@@ -112,3 +112,11 @@ def test_stop_word_list_is_sparks_english_list(spark):
     from stormlens.config import ENGLISH_STOP_WORDS
 
     assert list(ENGLISH_STOP_WORDS) == list(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def test_created_at_rejects_impossible_days_and_trailing_text(spark):
+    rows = ["Sat Aug 24 10:15:00 +0000 2024", "Sat Aug 240 10:15:00 +0000 2024", "Sat Aug 311 10:15:00 +0000 2024",
+            "Sat Aug 24 10:15:00 +0000 2024 x", "Fri Feb 30 10:15:00 +0000 2024"]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, c string")
+    got = df.orderBy("i").select(F.unix_seconds(parse_created_at("c"))).collect()
+    assert [r[0] for r in got] == [1724494500, None, None, None, None]

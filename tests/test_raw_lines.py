@@ -76,3 +76,11 @@ def test_drop_corrupt_records(spark, scratch_dir):
           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
     assert sorted(r.id for r in drop_corrupt_records(df).collect()) == [1, 2]
     assert drop_corrupt_records(df.drop("_corrupt_record")).count() == 3
+
+
+def test_lines_that_are_not_one_object_or_have_a_number_for_text_are_corrupt(spark):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ['{"id": 1} garbage', '{"id": 1}{"id": 2}', '{"text": 123}', '{"id": 1, "text": "a"}']
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no long, line string")
+    got = [r.status for r in parse_post_lines(df).orderBy("line_no").collect()]
+    assert got == ["corrupt", "corrupt", "corrupt", "ok"]

@@ -4,6 +4,7 @@ from stormlens.operators.clean import clean_posts
 from stormlens.operators.prepare import PREPARED_COLUMNS, prepare_posts
 from stormlens.plans import ingest as I
 from stormlens.session import dataset_tag, work_path
+from stormlens.sources.sinks import current_version
 
 
 def _snapshot(root):
@@ -18,7 +19,7 @@ def _snapshot(root):
 
 def test_reprocess_rewrites_only_listed_files(spark, sf_small):
     I.run_prepare_posts(spark, sf_small)
-    root = work_path(spark, "prepared", dataset_tag(sf_small))
+    root = current_version(spark, work_path(spark, "ingest", dataset_tag(sf_small), "prepared_posts"))
     before = _snapshot(root)
     files = sorted(r.source_file for r in spark.read.parquet(f"{sf_small}/posts.parquet")
                    .select("source_file").distinct().collect())
@@ -36,32 +37,20 @@ def test_reprocess_rewrites_only_listed_files(spark, sf_small):
     assert [tuple(r) for r in again] == [tuple(r) for r in rebuilt]
 
 
-def test_reports_read_the_written_table_with_the_same_results(spark, sf_small, monkeypatch):
-    from stormlens.plans import analytics as A
-    from stormlens.plans import inputs
-    from stormlens.plans import reports as P
-
-    I.run_prepare_posts(spark, sf_small)
-    assert inputs.prepared_table_is_current(spark, sf_small)
-    plan = inputs.prepared(spark, sf_small).select("place_norm")._jdf.queryExecution().executedPlan().toString()
-    assert "prepared" in plan and "posts.parquet" not in plan
-    jobs = [P.run_top_viral_posts, P.run_posts_per_hour, P.run_geo_temporal_hotspots, A.run_help_request_feed,
-            A.run_user_activity, A.run_hashtag_cooccurrence, A.run_near_duplicate_posts, A.run_normalize_place]
-    from_table = [sorted(map(tuple, j(spark, sf_small).collect()), key=repr) for j in jobs]
-    monkeypatch.setattr(inputs, "prepared_table_is_current", lambda *a: False)
-    derived = [sorted(map(tuple, j(spark, sf_small).collect()), key=repr) for j in jobs]
-    assert from_table == derived
-
-
-def test_a_changed_posts_table_is_not_read_from_the_old_output(spark, sf_small, scratch_dir):
-    import shutil
-
-    from stormlens.plans import inputs
-
-    data = os.path.join(scratch_dir, "data")
-    os.makedirs(data)
-    shutil.copy(os.path.join(sf_small, "posts.parquet"), os.path.join(data, "posts.parquet"))
-    I.run_prepare_posts(spark, data)
-    assert inputs.prepared_table_is_current(spark, data)
-    os.utime(os.path.join(data, "posts.parquet"), ns=(1, 1))
-    assert not inputs.prepared_table_is_current(spark, data)
+def test_prepare_replaces_the_whole_table(spark, sf_small, scratch_dir):
+    posts = spark.read.parquet(f"{sf_small}/posts.parquet")
+    posts.write.parquet(f"{scratch_dir}/posts.parquet")
+    assert I.run_prepare_posts(spark, scratch_dir).count() == posts.count()
+    gone = posts.select("source_file").first()[0]
+    rest = posts.where(posts.source_file != gone)
+    rest.write.mode("overwrite").parquet(f"{scratch_dir}/posts.parquet")
+    assert I.run_prepare_posts(spark, scratch_dir).count() == rest.count()
+
+
+def test_ingest_takes_in_a_file_that_grew_and_keeps_file_names(spark, scratch_dir):
+    lines = [("001", 1, '{"id": 1}'), ("1", 1, '{"id": 2}')]
+    schema = "source_file string, line_no bigint, line string"
+    run = lambda rows: sorted((r.source_file, r.id) for r in I.ingest_lines(
+        spark, spark.createDataFrame(rows, schema), f"{scratch_dir}/out").collect())
+    assert run(lines) == [("001", 1), ("1", 2)]
+    assert run([*lines, ("1", 2, '{"id": 3}')]) == [("001", 1), ("1", 2), ("1", 3)]

@@ -8,6 +8,7 @@ from stormlens.sources.raw_lines import quarantine_lines
 from stormlens.streaming import aggregates, ingest
 from stormlens.streaming.ingest import STREAM_COLUMNS
 from stormlens.streaming.sources import table_stream
+from tests.conftest import make_posts
 
 
 def _land(df, folder, name):
@@ -69,3 +70,14 @@ def test_hourly_volume_and_trending_match_batch(spark, sf_small, scratch_dir):
     got_top = sorted((r.window_start, r.rank, r.hashtag, r.uses)
                      for r in aggregates.read_trending_hashtags(spark, tr_out, 10).collect())
     assert got_top == want_top
+
+
+def test_posts_count_whatever_dates_came_before_and_from_a_folder_table(spark, scratch_dir):
+    row = lambda i, at: {"id": i, "created_at": at}
+    days = ["Sat Aug 24 10:15:00 +0000 2030", "Sat Aug 24 10:15:00 +0000 2024", "Sat Aug 10 10:15:00 +0000 2024"]
+    table = os.path.join(scratch_dir, "posts.parquet")
+    for i, day in enumerate(days):
+        make_posts(spark, [row(i, day)]).coalesce(1).write.mode("append").parquet(table)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    aggregates.start_hourly_volume(table_stream(spark, scratch_dir, "posts.parquet", 1), out, ck).awaitTermination()
+    assert [r.posts for r in aggregates.read_hourly_volume(spark, out).collect()] == [1, 1, 1]
