@@ -18,7 +18,7 @@ from typing import BinaryIO
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlens.llm.tables import written
@@ -106,15 +106,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     html as empty.  An archive gets its name only when it is complete, so a task that runs
     again replaces what it left.  ``folder`` must be one that all executors share.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
-                        F.monotonically_increasing_id().alias("row")).withColumn("digest", F.sha1("payload"))
-    age = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
-    firsts = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.min(age).alias("first"), F.count("*").alias("equal")))
-    same_id = F.col("page_id").eqNullSafe(F.col("first.page_id"))
-    revisit = F.coalesce((F.col("equal") > 1) & ~(same_id & (F.col("row") == F.col("first.row"))), F.lit(False))
-    typed = rows.join(firsts, "digest", "left").select(
-        "page_id", "url", "payload", revisit.alias("revisit"), F.col("first.page_id").alias("refers_to"))
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn(
+        "digest", F.sha1("payload"))
+    counts = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest", "page_id").agg(
+        F.count("*").alias("rows"))
+    firsts = counts.groupBy("digest").agg(
+        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "rows")).alias("first"))
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id"))
+    repeated = is_first & (F.col("first.rows") > 1)
+    columns = ("page_id", "url", "payload", F.col("first.page_id").alias("refers_to"))
+    single = rows.join(firsts, "digest", "left").where(F.col("first").isNull() | ~repeated).select(
+        *columns, (F.col("first").isNotNull() & ~is_first).alias("revisit"))
+    # Few pages are delivered more than once; only those need an order.
+    turn = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+    several = rows.join(firsts.where("first.rows > 1"), "digest").where(is_first).select(
+        *columns, (turn > 1).alias("revisit"))
+    typed = single.union(several)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
