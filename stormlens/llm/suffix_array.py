@@ -15,6 +15,7 @@ _MIXED = -1                  # the suffixes of an interval follow different char
 
 
 _PACKED = 7                  # symbols of 9 bits that one number holds
+_QUARTERS = 4                # ranks in a row that cover the longest text
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,19 +32,23 @@ def _ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.append(values[width:], np.zeros(min(width, len(values)), values.dtype))
 
 
-def _sorted_suffixes(symbols: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Ranks of all suffixes by their first 7, 14, 28, ... symbols, and their order by
-    ``longest`` symbols or more."""
+def _sorted_suffixes(symbols: np.ndarray, longest: int, chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Ranks of all suffixes by their first 7, 14, 28, ... symbols, and the chosen ones in
+    order of ``longest`` symbols or more.
+
+    Ranks go up to a quarter of ``longest``; four in a row then order the chosen suffixes.
+    """
     keys = np.zeros(len(symbols), np.int64)
     for i in range(_PACKED):
         keys = keys << 9 | _ahead(symbols, i)
-    rank, order = _ranked(keys)
-    ranks, width = [rank], _PACKED
-    while width < longest:
-        rank, order = _ranked(rank * (len(symbols) + 1) + _ahead(rank + 1, width))
-        ranks.append(rank)
+    ranks, width = [_ranked(keys)[0]], _PACKED
+    joined = lambda rank, after: rank * (len(symbols) + 1) + after
+    while _QUARTERS * width < longest:
+        ranks.append(_ranked(joined(ranks[-1], _ahead(ranks[-1] + 1, width)))[0])
         width *= 2
-    return ranks, order
+    first, *others = [_ahead(ranks[-1] + 1, i * width)[chosen] for i in range(_QUARTERS)]
+    halves = _ranked(joined(first, others[0]))[0], _ranked(joined(others[1], others[2]))[0]
+    return ranks, chosen[np.argsort(joined(*halves))]
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -59,11 +64,15 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
     symbols[begins + sizes] = 0                                  # ends a text
     text_of = np.repeat(np.arange(len(texts)), sizes + 1)
-    ranks, order = _sorted_suffixes(symbols, int(sizes.max()) + 1)
+    left = (begins + sizes)[text_of] - np.arange(len(symbols))   # bytes up to the text's end
+    ranks, order = _sorted_suffixes(symbols, int(sizes.max()), np.flatnonzero(left >= max(least, 1)))
+    if not len(order):
+        return
     a, b = order[:-1].copy(), order[1:].copy()
-    room = np.minimum((begins + sizes)[text_of[a]] - a, (begins + sizes)[text_of[b]] - b)
+    room = np.minimum(left[a], left[b])
     shared = np.zeros(len(a), np.int64)                          # symbols that neighbours have in common
     steps = [(r, _PACKED << i) for i, r in reversed(list(enumerate(ranks)))] + [(symbols, 1)] * (_PACKED - 1)
+    steps = steps[:1] * (_QUARTERS - 1) + steps
     for values, width in steps:
         inside = np.maximum(a, b) < len(symbols)
         equal = np.zeros(len(a), bool)                           # once unequal, the next symbols stay so
@@ -78,10 +87,10 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     first = np.flatnonzero(long & ~np.append(False, long[:-1]))
     last = np.flatnonzero(~long & np.append(False, long[:-1]))
     for lo, hi in zip(first.tolist(), last.tolist(), strict=True):
-        shared, left = common[lo + 1:hi + 1].tolist() + [0], before[lo:hi + 1].tolist()
+        shared, chars = common[lo + 1:hi + 1].tolist() + [0], before[lo:hi + 1].tolist()
         stack: list[list[int]] = []                              # length, first suffix, character before
         for i, length in enumerate(shared):
-            start, char = i, left[i]
+            start, char = i, chars[i]
             while stack and stack[-1][0] > length:
                 size, start, above = stack.pop()
                 char = char if char == above else _MIXED
