@@ -19,7 +19,8 @@ from stormlens.llm.tables import written
 OPEN, ROLE_END, CLOSE = "### ", ": ", "</turn>\n"
 TRAINED_ROLE = "assistant"
 _SPECIAL = r"([\\#<:])"
-_TURN = r"(?s)### ((?:\\.|[^\\:])*): ((?:\\.|[^\\<])*)</turn>\n"
+# Possessive repeats (*+) take no stack for each character, so turns may have any length.
+_TURN = r"(?s)### ((?:\\.|[^\\:])*+): ((?:\\.|[^\\<])*+)</turn>\n"
 
 
 def escape(text: Column) -> Column:

@@ -64,6 +64,14 @@ def test_control_strings_survive_formatting(spark):
     assert conversation_digests(chat.limit(0)).count() == 0
 
 
+def test_turns_of_any_length_are_read_back(spark):
+    # Made-up turns, longer than a regular expression that recurses can read.
+    turns = spark.createDataFrame([(1, 0, "user: " * 20_000, "a <b> \\" * 40_000), (1, 1, "assistant", "x" * 200_000)],
+                                  "conv long, depth int, role string, text string")
+    got = format_conversations(turns, ["conv"]).select(read_turns("formatted")).first()[0]
+    assert [tuple(t) for t in got] == [(t.role, t.text) for t in turns.orderBy("depth").collect()]
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 500), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
