@@ -3,7 +3,10 @@
 One suffix array of a large corpus would not fit a machine, so passages that may be equal are
 first brought together.  Every string of 50 bytes has one short substring with the smallest
 hash; equal strings have the same one.  Strings that follow each other and share it make up a
-segment, and segments with the same substring, from all documents, form a group.
+segment, and segments with the same substring, from all documents, form a group.  At the edges of a passage
+that very many documents share, segments differ but have the same substring.  Such substrings
+are found beforehand in a sample; their segments are taken apart into single strings of 50
+bytes, each a group of its own, of which a block sends one copy.
 
 1. Documents are packed into blocks, and each block reports the hashes of its segments.
 2. Hashes that several documents have go back to the blocks, which send only the text of
@@ -28,7 +31,8 @@ from stormlens.llm.suffix_array import maximal_repeats
 LEAST_BYTES = 50
 BLOCK_BYTES = 4 << 20        # text of a block
 GROUP_BYTES = 4 << 20        # text whose hashes and segments one task compares
-FREQUENT_BLOCKS = 1000       # a substring in more blocks than this is joined by a second one
+FREQUENT_TEXTS = 5000        # segments with the same substring are taken apart if about so many differ
+SAMPLE_SHARE = 1 / 64        # of the documents, but at least a block, to find those substrings in
 _GRAM = 19                   # bytes of the substring with the smallest hash
 _LONGEST = 63                # strings of a segment
 _NO_ID = np.iinfo(np.int64).max      # a null document id comes after all others
@@ -42,18 +46,18 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``_GRAM`` bytes from each position on."""
+def _hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on."""
     total, width, done = None, 1, 0
     power = lambda n: np.uint64(pow(_ODD, n, 1 << 64))
     some = _mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD))[data]
-    n = len(data) - _GRAM + 1
+    n = len(data) - size + 1
     while True:                  # joins hashes of 1, 2, 4, ... bytes as the length's bits say
-        if _GRAM & width:
+        if size & width:
             part = some[done:done + n]
             total = part if total is None else total * power(width) + part
             done += width
-        if 2 * width > _GRAM:
+        if 2 * width > size:
             return _mixed(total)
         some = some[:-width] * power(width) + some[width:]
         width *= 2
@@ -77,7 +81,10 @@ def _in_order(table: pa.Table) -> tuple[np.ndarray, list[bytes], list[int]]:
 
 
 class Block:
-    """The documents of a block in a fixed order, and their segments."""
+    """The documents of a block in a fixed order, and their segments.
+
+    Segments with a ``frequent`` key are taken apart into single strings with their own keys.
+    """
 
     def __init__(self, table: pa.Table, least: int, frequent: np.ndarray | None = None):
         self.ids, data, _ = _in_order(table)
@@ -89,11 +96,7 @@ class Block:
         self.key = np.zeros(0, np.uint64)
         if windows < 1:
             return
-        grams = _gram_hashes(np.frombuffer(self.data, np.uint8))
-        key = _smallest_within(grams, least - _GRAM + 1)
-        if frequent is not None and len(frequent):
-            second = _smallest_within(_mixed(grams), least - _GRAM + 1)
-            key = np.where(np.isin(key, frequent), _mixed(key ^ second), key)
+        key = _smallest_within(_hashes(np.frombuffer(self.data, np.uint8), _GRAM), least - _GRAM + 1)
         at = np.arange(windows)
         doc = np.repeat(np.arange(len(data)), [len(t) for t in data])[:windows]
         inside = at + least <= self.ends[doc]
@@ -103,7 +106,19 @@ class Block:
         size = np.diff(np.append(start, windows))
         keep = inside[start]
         self.start, self.size = start[keep], size[keep]
-        self.key, self.doc = key[self.start], doc[self.start]
+        self.key = key[self.start]
+        apart = np.isin(self.key, frequent) if frequent is not None else np.zeros(len(self.key), bool)
+        if apart.any():
+            pieces = np.where(apart, self.size, 1)
+            of = np.repeat(np.arange(len(pieces)), pieces)
+            self.start = self.start[of] + np.arange(len(of)) - (np.cumsum(pieces) - pieces)[of]
+            self.size = np.where(apart, 1, self.size)[of]
+            self.key = np.where(apart[of], self.string_hashes()[self.start], self.key[of])
+        self.doc = doc[self.start]
+
+    def string_hashes(self) -> np.ndarray:
+        """A hash of the ``least`` bytes from each position on."""
+        return _hashes(np.frombuffer(self.data, np.uint8), self.least)
 
     def texts(self, wanted: np.ndarray) -> dict[tuple[int, bytes], list[int]]:
         """Segments whose keys are wanted, by key and text."""
@@ -125,10 +140,25 @@ def _unpack(data: bytes) -> tuple:
     return pickle.loads(zstandard.decompress(data))
 
 
-def _report_keys(blocks: DataFrame, groups: int, least: int) -> DataFrame:
-    """Keys of each block by group of keys, and whether several of its documents have them."""
+def _frequent_keys(sample: DataFrame, least: int, most: float) -> np.ndarray:
+    """Keys of which the segments in a sample of blocks have more than ``most`` different texts."""
     def report(table: pa.Table) -> pa.Table:
         block = Block(table, least)
+        text = key = block.key
+        if len(key):
+            strings = block.string_hashes()              # the first and the last one stand for the text
+            text = strings[block.start] ^ _mixed(strings[block.start + block.size - 1])
+        return pa.table({"key": key.view(np.int64), "text": text.view(np.int64)})
+
+    found = (sample.groupBy("block").applyInArrow(report, "key long, text long").distinct()
+             .groupBy("key").count().where(F.col("count") > most).select("key").collect())
+    return np.array([r.key for r in found], np.int64).view(np.uint64)
+
+
+def _report_keys(blocks: DataFrame, groups: int, least: int, frequent: np.ndarray) -> DataFrame:
+    """Keys of each block by group of keys, and whether several of its documents have them."""
+    def report(table: pa.Table) -> pa.Table:
+        block = Block(table, least, frequent)
         order = np.argsort(block.key, kind="stable")
         key, doc = block.key[order], block.ids[block.doc[order]]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
@@ -150,8 +180,8 @@ def _report_keys(blocks: DataFrame, groups: int, least: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(report, "part long, block long, keys binary, several binary")
 
 
-def _shared_keys(reports: DataFrame, frequent_blocks: int) -> DataFrame:
-    """For each block those of its keys that several documents have, and which are frequent."""
+def _shared_keys(reports: DataFrame) -> DataFrame:
+    """For each block those of its keys that several documents have."""
     def match(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, "<u4") for k in table["keys"].to_pylist()]
         several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool)
@@ -159,38 +189,31 @@ def _shared_keys(reports: DataFrame, frequent_blocks: int) -> DataFrame:
         found, where, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         shared = counts > 1
         shared[where[np.concatenate(several)]] = True
-        frequent, cuts = counts > frequent_blocks, np.cumsum([len(k) for k in keys])[:-1]
-        own = np.split(where, cuts)
+        own = np.split(where, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({
             "block": table["block"], "part": table["part"],
-            "keys": pa.array([found[w[shared[w]]].astype("<u4").tobytes() for w in own], pa.binary()),
-            "frequent": pa.array([found[w[frequent[w]]].astype("<u4").tobytes() for w in own], pa.binary())})
+            "keys": pa.array([found[w[shared[w]]].astype("<u4").tobytes() for w in own], pa.binary())})
 
-    return reports.groupBy("part").applyInArrow(match, "block long, part long, keys binary, frequent binary")
+    return reports.groupBy("part").applyInArrow(match, "block long, part long, keys binary")
 
 
-def _full_keys(block: Block, table: pa.Table, groups: int, column: str) -> np.ndarray:
+def _full_keys(block: Block, table: pa.Table, groups: int) -> np.ndarray:
     """The block's own keys of which the table has the group and the upper half."""
     short = lambda part, upper: part.astype(np.uint64) << np.uint64(32) | upper
-    listed = [np.frombuffer(k, "<u4") for k in table[column].to_pylist()]
+    listed = [np.frombuffer(k, "<u4") for k in table["keys"].to_pylist()]
     parts = np.repeat(table["part"].to_numpy(), [len(k) for k in listed])
     listed = short(parts, np.concatenate([*listed, np.zeros(0, "<u4")]).astype(np.uint64))
     return np.unique(block.key[np.isin(short(block.key % np.uint64(groups), block.key >> np.uint64(32)), listed)])
 
 
-def _shared_segments(blocks: DataFrame, shared: DataFrame, groups: int, least: int) -> DataFrame:
-    """The distinct texts of the segments of each block that may be repeats.
-
-    ``frequent`` keys are replaced by keys of two substrings, which splits their groups.
-    """
+def _shared_segments(blocks: DataFrame, shared: DataFrame, groups: int, least: int,
+                     frequent: np.ndarray) -> DataFrame:
+    """The distinct texts of the segments of each block that may be repeats."""
     def send(docs: pa.Table, keys: pa.Table) -> pa.Table:
         by_part: dict[int, list] = {}
         if docs.num_rows and keys.num_rows:
-            block = Block(docs, least)
-            wanted, frequent = (_full_keys(block, keys, groups, c) for c in ("keys", "frequent"))
-            if len(frequent):
-                before, block = block, Block(docs, least, frequent)
-                wanted = np.append(wanted, np.setdiff1d(block.key, before.key))
+            block = Block(docs, least, frequent)
+            wanted = _full_keys(block, keys, groups)
             starts, owners = block.start.tolist(), block.ids[block.doc].tolist()
             for (key, data), where in block.texts(wanted).items():
                 by_part.setdefault(key % groups, []).append(
@@ -284,7 +307,7 @@ def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_bytes: int = BLOCK_BYTES,
-                             group_bytes: int = GROUP_BYTES, frequent_blocks: int = FREQUENT_BLOCKS) -> DataFrame:
+                             group_bytes: int = GROUP_BYTES, frequent_texts: int = FREQUENT_TEXTS) -> DataFrame:
     """Cuts out every byte within a string of ``least`` bytes that an earlier document has.
 
     ``docs`` has ``doc_id`` and ``text``; a document is earlier if its id is smaller.  In the
@@ -303,8 +326,11 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_by
     # The same blocks take part in three steps; one shuffle of the texts serves them all.
     blocks = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in taken], data.alias("data"), F.pmod(
         F.xxhash64("doc_id"), F.lit(1 + total // block_bytes)).alias("block"))
-    shared = _shared_keys(_report_keys(blocks, groups, least), frequent_blocks)
-    return _cut(blocks, _repeats(_shared_segments(blocks, shared, groups, least), least))
+    share = min(1.0, max(SAMPLE_SHARE, BLOCK_BYTES / max(total, 1)))
+    sample = blocks.select("doc_id", "data", "block").sample(share, seed=0)
+    frequent = _frequent_keys(sample, least, frequent_texts * share)
+    shared = _shared_keys(_report_keys(blocks, groups, least, frequent))
+    return _cut(blocks, _repeats(_shared_segments(blocks, shared, groups, least, frequent), least))
 
 
 def document_repeats(spark, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 from stormlens.llm.decontamination import edit_distance_within, find_leaks
 from stormlens.llm.language_profiles import document_languages, fit_profiles, identify_language
 from stormlens.llm.quality_divergence import DivergenceRules, apply_quality_rules, fit_references, judge
-from stormlens.llm.repeated_passages import remove_repeated_passages
+from stormlens.llm.repeated_passages import Block, _frequent_keys, remove_repeated_passages
 from stormlens.llm.simhash import covering_masks, fingerprint_links, near_duplicate_groups
 from stormlens.llm.suffix_array import maximal_repeats
 from stormlens.llm.token_counts import CompiledTokenizer, count_tokens
@@ -142,7 +144,7 @@ def test_maximal_repeats_equal_brute_force():
         assert got == _repeats(texts, 2)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2000, "group_bytes": 3000, "frequent_blocks": 1}])
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2000, "group_bytes": 3000, "frequent_texts": 1}])
 def test_repeated_passages_equal_brute_force(spark, sizes):
     draw = random.Random(6)
     passages = ["".join(draw.choices("abcdefg é", k=draw.randint(30, 130))) for _ in range(12)]
@@ -162,3 +164,18 @@ def test_repeated_passages_equal_brute_force(spark, sizes):
     got = remove_repeated_passages(docs, **sizes).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_most_documents_makes_no_large_group(spark):
+    draw = random.Random(7)
+    some = lambda n: "".join(draw.choices("abcdefghijklmnop ", k=n))
+    passage = some(200)
+    rows = [(i, some(60) + (passage if i % 4 else "") + some(60)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = docs.select("doc_id", F.col("text").cast("binary").alias("data"), (F.col("doc_id") % 5).alias("block"))
+    table = pa.table({"doc_id": [i for i, _ in rows], "data": [t.encode() for _, t in rows], "block": [0] * len(rows)})
+    largest = lambda block: max(Counter(key for key, _ in block.texts(block.key)).values())
+    assert largest(Block(table, 50)) > 500
+    assert largest(Block(table, 50, _frequent_keys(blocks, 50, 20))) <= 21
+    got = remove_repeated_passages(docs, block_bytes=50_000, frequent_texts=20).where("n_removed > 0")
+    assert got.where("n_removed between 200 and 210 and n_spans = 1").count() == got.count() == 899
