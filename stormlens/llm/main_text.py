@@ -26,7 +26,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements whose text is never part of the page's reading text.
 SILENT = set("head script style noscript template svg math iframe object select button textarea".split())
 BOILERPLATE = set("nav footer aside form menu dialog".split())
-# Words in class, id and role that name what is not the article.
+# Elements that a head holds; any other ends it, as its end tag may be left out.
+IN_HEAD = set("title script style noscript template base link meta".split())
+# Elements that hold or head the article, whatever their class, id and role say.
+UNNAMED = set("html body main article h1 h2 h3 h4 h5 h6".split())
+# Words in class, id and role that often name what is not the article.
 NOTICE = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|advertising|sponsor(ed)?|promo(tion)?|banner|cookies?|consent|gdpr|notice|"
     r"popup|modal|newsletter|subscribe|signup|login|comments?|replies|disqus|respond|sidebar|aside|widget|nav|"
@@ -34,6 +38,8 @@ NOTICE = re.compile(
     r"related|recommended|complementary|contentinfo|search|skip)(?![a-z])", re.IGNORECASE)
 
 CERTAIN = 50.0               # cost that no number of neighbours outweighs
+NAMED = 2.0                  # cost of such a name, less than that of leaving out a long text
+NAMED_OUTSIDE = 6.0          # the same outside the article of a page that marks its article
 BESIDE, SAME_PARENT = 0.5, 1.0
 
 
@@ -44,7 +50,8 @@ class Block:
     parent: int              # number of the element that the block is in
     article: bool            # inside an article or main element
     heading: bool
-    excluded: bool           # inside an element that names itself boilerplate
+    excluded: bool           # inside an element for boilerplate
+    named: bool = False      # inside an element with a name that boilerplate often has
 
 
 @dataclass
@@ -54,6 +61,7 @@ class _Element:
     article: bool = False
     excluded: bool = False
     silent: bool = False
+    named: bool = False
 
 
 @dataclass
@@ -67,6 +75,7 @@ class _Blocks(HTMLParser):
         self.stack, self.count = [_Element("", 0)], 0
         self.parts: list[str] = []
         self.linked = self.links = 0
+        self.marked = False               # an article or main element has begun
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -74,15 +83,17 @@ class _Blocks(HTMLParser):
             inner = self.stack[-1]
             heading = re.fullmatch("h[1-6]", inner.tag) is not None
             self.blocks.append(Block(text, self.linked, self.stack[-2].number if len(self.stack) > 1 else 0,
-                                     inner.article, heading, inner.excluded))
+                                     inner.article, heading, inner.excluded, inner.named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self.stack.pop()
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
             self.links = 1
-        named = any(k in ("class", "id", "role") and v and NOTICE.search(v) for k, v in attrs)
+        named = tag not in UNNAMED and any(k in ("class", "id", "role") and v and NOTICE.search(v) for k, v in attrs)
         if tag in VOID or tag in INLINE and not named:
             return
         self.end_block()
@@ -91,9 +102,12 @@ class _Blocks(HTMLParser):
         outer = self.stack[-1]
         self.count += 1
         # A header within an article holds its title; elsewhere it is the site's.
-        excluded = outer.excluded or tag in BOILERPLATE or named or tag == "header" and not outer.article
-        self.stack.append(_Element(tag, self.count, outer.article or tag in ("article", "main"), excluded,
-                                   outer.silent or tag in SILENT))
+        excluded = outer.excluded or tag in BOILERPLATE or tag == "header" and not outer.article
+        # Later articles within a named element are comments or teasers.
+        article = tag == "main" or tag == "article" and not (self.marked and outer.named)
+        self.marked |= article
+        self.stack.append(_Element(tag, self.count, outer.article or article, excluded,
+                                   outer.silent or tag in SILENT, outer.named or named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -120,12 +134,17 @@ def split_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def label_costs(block: Block) -> tuple[float, float]:
-    """Cost of calling a block content, and of calling it boilerplate."""
+def label_costs(block: Block, marked: bool = False) -> tuple[float, float]:
+    """Cost of calling a block content, and of calling it boilerplate.
+
+    ``marked`` says that the page has text in an article or main element.
+    """
     if block.excluded:
         return CERTAIN, 0.0
     linked = min(1.0, block.linked / len(block.text))
     as_content = 4 * linked + (0.0 if block.article or block.heading else 0.8)
+    if block.named:
+        as_content += NAMED_OUTSIDE if marked and not block.article else NAMED
     as_boilerplate = min(3.0, len(block.text) / 80) * (1 - linked) + (5.0 if block.article else 0.0)
     return as_content, as_boilerplate
 
@@ -202,7 +221,8 @@ def main_text(html: str | None) -> str:
         if block.parent in last_child:
             edges.append((last_child[block.parent], i, SAME_PARENT))
         last_child[block.parent] = i
-    kept = content_side([label_costs(b) for b in blocks], edges)
+    marked = any(b.article for b in blocks)
+    kept = content_side([label_costs(b, marked) for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, kept, strict=True) if content)
 
 

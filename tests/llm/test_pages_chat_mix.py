@@ -26,6 +26,21 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text(f"<ul><li><a href=a>one</a><li><a href=b>two</a></ul>{plain}").startswith("A long run")
 
 
+def test_names_and_missing_tags_lose_no_article():
+    # Made-up pages.
+    text = "A long run of plain words that make up the article of this page. " * 4
+    line = text.strip()
+    assert main_text(f'<body class="has-sidebar"><p>{text}</p></body>') == line
+    assert main_text(f'<div class="has-sidebar"><p>{text}</p><p>{text}</p></div>') == f"{line}\n{line}"
+    assert main_text(f"<html><head><title>t</title><body><p>{text}</p></body></html>") == line
+    assert main_text(f"<head><meta charset=utf-8><title>t</title><p>{text}</p>") == line
+    page = f"""<article><div class="entry-header"><h1>Title</h1></div><p>{text}</p><h2 id="search">Search</h2>
+      <section id="related-work"><p>Earlier work.</p></section></article>"""
+    assert main_text(page) == f"Title\n{line}\nSearch\nEarlier work."
+    comments = f'<div id="comments"><p>{text}</p><article><p>{text}</p></article></div>'
+    assert main_text(page + comments) == main_text(page)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     rows = [(4, "http://a", "x"), (2, "http://b\n", "x"), (3, None, None), (5, "u", ""), (2, "http://b\n", "x"), (6, "u", "é" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
