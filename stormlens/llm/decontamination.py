@@ -3,6 +3,7 @@
 If an item with k errors stands in a text, and the item is cut into k + 1 pieces, at least
 one piece stands there without an error.  All pieces are searched for at once; around each
 hit, Myers' bit-parallel algorithm gives the edit distance between the item and the text.
+Short items must stand in the text as they are, and not within longer words.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05           # edits allowed for each character of an item
-LEAST_CHARS = 30             # shorter items say too little to prove a leak
+LEAST_CHARS = 30             # shorter items must be whole words without errors
 BLOCK_CHARS = 20_000_000     # characters of items that tasks search for at once
 
 _GAPS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
+# A word may begin or end beside a space and anywhere in scripts that have none.
+_BORDER = regex.compile(r"[ \p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
 def normalize(text: str | None) -> str:
@@ -51,6 +54,11 @@ def edit_distance_within(item: str, text: str, most: int) -> int | None:
     return best if best <= most else None
 
 
+def _at_border(text: str, at: int) -> bool:
+    """Whether a word may begin or end before position ``at``."""
+    return at in (0, len(text)) or _BORDER.search(text, at - 1, at + 1) is not None
+
+
 class ItemSearch:
     """Searches texts for many items at once."""
 
@@ -60,13 +68,14 @@ class ItemSearch:
         self.pieces = ahocorasick.Automaton()
         for item_id, text in items:
             text = normalize(text)
-            if len(text) < least_chars:
+            if not text:
                 continue
-            errors = int(len(text) * error_share)
+            short = len(text) < least_chars
+            errors = 0 if short else int(len(text) * error_share)
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 self._add(text[a:b], (len(self.items), b - 1))
-            self.items.append((item_id, text, errors))
+            self.items.append((item_id, text, errors, short))
         self.pieces.make_automaton()
 
     def _add(self, piece: str, place: tuple[int, int]) -> None:
@@ -87,7 +96,11 @@ class ItemSearch:
             for i, offset in places:
                 begins.setdefault(i, set()).add(end - offset)
         for i, starts in begins.items():
-            item_id, item, errors = self.items[i]
+            item_id, item, errors, short = self.items[i]
+            if short:
+                if any(_at_border(text, a) and _at_border(text, a + len(item)) for a in starts):
+                    found[item_id] = 0
+                continue
             reached = None
             for start in sorted(starts):
                 if reached is not None and start <= reached:
@@ -109,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Letter
     case, punctuation and white space make no difference.  ``distance`` is the smallest number
     of edits, at most ``error_share`` of the item's characters.  Null texts hold nothing;
-    items under ``least_chars`` characters are not searched for.  The items are sent to all
+    items under ``least_chars`` characters count only as whole words without edits.  The items are sent to all
     tasks in blocks of about ``block_chars`` characters; all documents are read for each block.
     """
     items = benchmark.where("text is not null").select("item_id", "text")

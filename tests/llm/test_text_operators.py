@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stormlens.llm.decontamination import edit_distance_within, find_leaks
+from stormlens.llm.decontamination import ItemSearch, edit_distance_within, find_leaks
 from stormlens.llm.language_profiles import document_languages, fit_profiles, identify_language
 from stormlens.llm.quality_divergence import DivergenceRules, apply_quality_rules, fit_references, judge
 from stormlens.llm.repeated_passages import Block, _frequent_keys, remove_repeated_passages
@@ -124,6 +124,12 @@ def test_edit_distance_and_leaks(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words():
+    search = ItemSearch([(1, "Who is Ann?"), (2, "中国的首都是哪里？"), (3, "?!")])
+    assert search.find("Q: who is  Ann") == {1: 0} and search.find("问题中国的首都是哪里") == {2: 0}
+    assert search.find("who is Anna") == search.find("who was Ann") == search.find("?!") == {}
+
+
 def _repeats(texts, least):
     places = {}
     for i, t in enumerate(texts):
