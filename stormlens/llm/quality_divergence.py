@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50        # of the words may stand in repeated three-word windows
 COMMON_WORDS = 50
-LEAST_SHARE = 1 / 2000       # of a batch's words, for a word to be reported from it
 LEAST_CHARS_CLASSES, MOST_CLASSES = 200, 0.25
 LEAST_WORDS_COMMON, MOST_COMMON = 100, 0.45
 SYMBOLS = "#*$%&|<>"
@@ -96,9 +95,8 @@ def _count_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes[lang] = classes.get(lang, 0) + class_histogram(text)
         rows = []
         for lang, counts in words.items():
-            total = counts.total()
-            rows += [(lang, None, w, n) for w, n in counts.items() if n >= total * LEAST_SHARE]
-            rows += [(lang, i, None, int(n)) for i, n in enumerate(classes[lang])] + [(lang, None, None, total)]
+            rows += [(lang, None, w, n) for w, n in counts.items()]
+            rows += [(lang, i, None, int(n)) for i, n in enumerate(classes[lang])] + [(lang, None, None, counts.total())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else [[]] * 4,
                                             (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
@@ -108,14 +106,15 @@ def _count_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[dict]:
     """For each ``lang``: ``classes``, its ``words``, and ``counts`` of these and of all others.
 
-    Every row with a text and a language counts.  A word's count leaves out the batches of rows
-    in which it makes up less than ``LEAST_SHARE``, which no common word does.
+    Every row with a text and a language counts.
     """
     counts = (docs.where("lang is not null and text is not null").select("lang", "text")
               .mapInArrow(_count_batch, "lang string, class int, word string, n long")
               .groupBy("lang", "class", "word").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("rank", rank).where((F.col("rank") <= common_words) | F.col("word").isNull())
+    # A plain limit on the rank lets Spark drop rare words before it brings a language together.
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, len(CLASSES) + 1))
+    top = top.where((F.col("rank") <= common_words) | F.col("word").isNull())
     found: dict[str, dict] = {}
     for r in sorted(top.collect(), key=lambda r: (r.lang, r["rank"])):
         ref = found.setdefault(r.lang, {"lang": r.lang, "classes": [0] * len(CLASSES), "words": [], "counts": []})

@@ -111,6 +111,13 @@ def test_quality_counts_and_verdicts(spark, sf_small):
     assert distance[1] < 0.25 < distance[2]
 
 
+def test_references_count_every_word(spark):
+    rows = [("en", "the " * 3), ("en", "of " * 9000), ("en", "the of")]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    [found] = fit_references(docs, common_words=2)
+    assert found["words"] == ["of", "the"] and found["counts"] == [9001, 4, 0]
+
+
 def test_edit_distance_and_leaks(spark):
     assert [edit_distance_within("abcd", t, 4) for t in ("xxabcdxx", "xabxcdx", "", "acd")] == [0, 1, 4, 1]
     item = "What is the capital of the small country that lies between the two great rivers of the north?"
