@@ -38,20 +38,20 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     occurs once in its tree.  Returns ``tree``, ``branch`` (1 for the best), ``node`` and
     ``depth`` (0 at the root).  A path's score is the sum over its messages, null counting
     as 0; equal paths rank by their leaf.  Messages whose chain of parents does not end at a
-    root (a missing parent or a loop) lie on no path.
+    root (a missing parent or a loop) lie on no path.  Messages without a tree are one tree.
     """
-    nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
+    # A struct around a null is not null itself, so joins match it.
+    nodes = messages.select(F.struct("tree").alias("tree"), "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
     jumps = [written(nodes.select("tree", "node", F.col("parent").alias("above"), "total", F.lit(0).alias("depth")))]
     while True:
         jump, span = jumps[-1], 1 << (len(jumps) - 1)
         upper = jump.select("tree", F.col("node").alias("above"), F.col("above").alias("next"),
                             F.col("total").alias("more"), F.col("depth").alias("steps"))
-        longer = jump.join(upper, ["tree", "above"], "left").select(
-            "tree", "node", F.when(F.col("above").isNotNull(), F.col("next")).alias("above"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            F.when(F.col("above").isNull(), F.col("depth"))
-            .when(F.col("steps").isNotNull(), F.col("steps") + span).alias("depth"))
-        jumps.append(written(longer))
+        # Only chains that have not ended yet take part; one long path costs the others nothing.
+        longer = jump.where("above is not null").join(upper, ["tree", "above"], "left").select(
+            "tree", "node", F.col("next").alias("above"),
+            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("steps") + span).alias("depth"))
+        jumps.append(written(jump.where("above is null").union(longer)))
         open_chains = jumps[-1].where("above is not null").count()
         if not open_chains or 2 * span > jumps[0].count():
             break
@@ -67,7 +67,7 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             "tree", "branch", F.col("above").alias("node"))
         chosen = written(chosen.union(above).distinct())
     return chosen.join(ends.select("tree", "node", "depth"), ["tree", "node"]).select(
-        "tree", "branch", "node", "depth")
+        "tree.tree", "branch", "node", "depth")
 
 
 def format_conversations(turns: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,11 +124,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations (``conv_id``, ``turn``, ``role``, ``text``) and reads them back.
 
     Returns, for each, digests of the turns and of the text under the loss mask as found in
-    the formatted string.
+    the formatted string.  Turns without a ``conv_id`` are one conversation.
     """
-    messages = written(linear_replies(turns.where("conv_id is not null")))
-    paths = reply_paths(messages)
-    chosen = paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
+    messages = written(linear_replies(turns))
+    paths = reply_paths(messages).withColumnsRenamed({"tree": "_tree", "node": "_node"})
+    same = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("node") == F.col("_node"))
+    chosen = paths.join(messages.select("tree", "node", "role", "text"), same)
     formatted = format_conversations(chosen, ["tree", "branch"])
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (formatted.withColumn("turns", read_turns("formatted"))

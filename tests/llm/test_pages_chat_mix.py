@@ -87,6 +87,14 @@ def test_turns_of_any_length_are_read_back(spark):
     assert [tuple(t) for t in got] == [(t.role, t.text) for t in turns.orderBy("depth").collect()]
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc"), (None, 2, "user", "d"), (1, 0, "user", "e")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in conversation_digests(turns).collect()}
+    assert got == {None: (3, 2), 1: (1, 0)}
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 500), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
