@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormlens.llm.decontamination import find_leaks
+from stormlens.llm.decontamination import leak_columns
 from stormlens.llm.language_profiles import UNDETERMINED, fit_profiles, identify_language
 from stormlens.llm.repeated_passages import remove_repeated_passages
 from stormlens.llm.simhash import near_duplicate_groups
@@ -54,8 +54,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    for leaks in leak_columns(spark.read.parquet(f"{data_dir}/benchmark.parquet")):
+        docs = docs.where(F.size(leaks) == 0)
+    return docs
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

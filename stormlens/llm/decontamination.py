@@ -14,7 +14,7 @@ from functools import reduce
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05           # edits allowed for each character of an item
@@ -115,21 +115,14 @@ class ItemSearch:
         return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
-               least_chars: int = LEAST_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``distance`` for each benchmark item found in a document.
-
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Letter
-    case, punctuation and white space make no difference.  ``distance`` is the smallest number
-    of edits, at most ``error_share`` of the item's characters.  Null texts hold nothing;
-    items under ``least_chars`` characters count only as whole words without edits.  The items are sent to all
-    tasks in blocks of about ``block_chars`` characters; all documents are read for each block.
-    """
+def leak_columns(benchmark: DataFrame, error_share: float = ERROR_SHARE, least_chars: int = LEAST_CHARS,
+                 block_chars: int = BLOCK_CHARS) -> list[Column]:
+    """For each block of items, the array of those that a row's ``text`` holds."""
     items = benchmark.where("text is not null").select("item_id", "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    context = docs.sparkSession.sparkContext
+    context = benchmark.sparkSession.sparkContext
 
-    def search(block: int) -> DataFrame:
+    def search(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = context.broadcast([tuple(r) for r in rows])
 
@@ -141,10 +134,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
                 yield pa.array([[{"item_id": i, "distance": n} for i, n in finder.find(t).items()]
                                 for t in batch.to_pylist()], kind)
 
-        return (docs.select("doc_id", F.explode(leaks("text")).alias("leak"))
-                .select("doc_id", "leak.item_id", "leak.distance"))
+        return leaks("text")
+
+    return [search(b) for b in range(blocks)]
 
-    return reduce(DataFrame.union, [search(b) for b in range(blocks)])
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
+               least_chars: int = LEAST_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``distance`` for each benchmark item found in a document.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Letter
+    case, punctuation and white space make no difference.  ``distance`` is the smallest number
+    of edits, at most ``error_share`` of the item's characters.  Null texts hold nothing;
+    items under ``least_chars`` characters count only as whole words without edits.  The items are sent to all
+    tasks in blocks of about ``block_chars`` characters; all documents are read for each block.
+    """
+    found = [docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.item_id", "leak.distance")
+             for leaks in leak_columns(benchmark, error_share, least_chars, block_chars)]
+    return reduce(DataFrame.union, found)
 
 
 def document_leaks(spark, data_dir: str) -> DataFrame:

@@ -116,6 +116,13 @@ def test_mix_comes_near_targets_and_repeats_itself(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_leaks_go_from_documents_without_an_id(spark, sf_small):
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("text is not null").first().text
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small)
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (2, None)}
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (-1, "", None, None, 0)], docs.schema)
