@@ -44,11 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A character of which only some bytes are cut goes as a whole.
     """
-    cut = remove_repeated_passages(docs)
-    text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") == 0, text).otherwise(
-        F.regexp_replace(F.make_valid_utf8(text), "\N{REPLACEMENT CHARACTER}", ""))
-    remaining = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    cut = remove_repeated_passages(docs, whole_characters=True)
+    remaining = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", F.col("kept").cast("string"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

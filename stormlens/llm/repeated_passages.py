@@ -264,7 +264,17 @@ def _repeats(segments: DataFrame, least: int) -> DataFrame:
     return segments.groupBy("part").applyInArrow(find, "block long, repeats binary").where("repeats is not null")
 
 
-def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
+def _whole_characters(gone: np.ndarray, data: list[bytes]) -> np.ndarray:
+    """Marks all bytes of each UTF-8 character of which some are marked."""
+    if not len(gone):
+        return gone
+    first = np.frombuffer(b"".join(data), np.uint8) & 0xC0 != 0x80
+    ends = np.cumsum([0, *map(len, data)])
+    first[ends[ends < len(first)]] = True                # no character spans two documents
+    return np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
+
+
+def _cut(blocks: DataFrame, repeats: DataFrame, whole_characters: bool) -> DataFrame:
     """Every document, with all its other columns, without its repeats."""
     others = [f for f in blocks.schema if f.name not in ("data", "block")]
     schema = StructType([*others, *StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")])
@@ -291,6 +301,8 @@ def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
             np.add.at(change, np.concatenate(begins), 1)
             np.subtract.at(change, np.concatenate(stops), 1)
         gone = np.cumsum(change)[:-1] > 0
+        if whole_characters:
+            gone = _whole_characters(gone, data)
         results = []
         for end, text in zip(ends.tolist(), data, strict=True):
             mask = gone[end - len(text):end]
@@ -307,7 +319,8 @@ def _cut(blocks: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_bytes: int = BLOCK_BYTES,
-                             group_bytes: int = GROUP_BYTES, frequent_texts: int = FREQUENT_TEXTS) -> DataFrame:
+                             group_bytes: int = GROUP_BYTES, frequent_texts: int = FREQUENT_TEXTS,
+                             whole_characters: bool = False) -> DataFrame:
     """Cuts out every byte within a string of ``least`` bytes that an earlier document has.
 
     ``docs`` has ``doc_id`` and ``text``; a document is earlier if its id is smaller.  In the
@@ -315,7 +328,8 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_by
     remaining bytes) stand in place of ``text``; other columns pass through, unless they have
     one of these names or are called ``data`` or ``block``.  Null texts count as empty and null
     ids as largest.  Rows with equal ids don't take passages from each other.  ``least`` must
-    be 20 or more.
+    be 20 or more.  With ``whole_characters``, characters of which only some bytes are repeated
+    go as a whole, so that ``kept`` is still UTF-8.
     """
     if least <= _GRAM:
         raise ValueError(f"passages must have more than {_GRAM} bytes")
@@ -330,7 +344,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST_BYTES, block_by
     sample = blocks.select("doc_id", "data", "block").sample(share, seed=0)
     frequent = _frequent_keys(sample, least, frequent_texts * share)
     shared = _shared_keys(_report_keys(blocks, groups, least, frequent))
-    return _cut(blocks, _repeats(_shared_segments(blocks, shared, groups, least, frequent), least))
+    return _cut(blocks, _repeats(_shared_segments(blocks, shared, groups, least, frequent), least), whole_characters)
 
 
 def document_repeats(spark, data_dir: str) -> DataFrame:

@@ -123,6 +123,15 @@ def test_leaks_go_from_documents_without_an_id(spark, sf_small):
     assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (2, None)}
 
 
+def test_cuts_take_whole_characters_and_nothing_else(spark, sf_small):
+    # Made-up texts: "é" and "è" share their first byte, and a replacement character stands in the original.
+    passage = "".join(chr(97 + i * i % 23) for i in range(60))
+    docs = spark.createDataFrame([(1, passage + "é"), (2, f"a\ufffdb {passage}è c")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, sf_small).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: passage + "é", 2: "a\ufffdb  c"}
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (-1, "", None, None, 0)], docs.schema)
