@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.llm.tables import written
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, written: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for links of columns ``a`` and ``b``.
 
     Alternates large-star and small-star steps until every node hangs on the smallest of
     its component.  Each step only joins nodes with the minimum of their neighbours, so a
     node with very many links is no larger a task than others.  Nodes without a link to
-    another node are not returned.  Null ends are dropped.
+    another node are not returned.  Null ends are dropped.  ``written`` keeps each step's table.
     """
     edges = written(links.where("a <> b")
                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())

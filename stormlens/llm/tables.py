@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.session import work_path
 
@@ -14,6 +14,27 @@ def written(df: DataFrame) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on executors that may be lost.
     """
-    path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
+    return _written(df, work_path(df.sparkSession, "llm", uuid.uuid4().hex))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """The tables of one job: ``result`` writes its outcome and removes all others."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, work_path(spark, "llm", uuid.uuid4().hex)
+        self.tables = 0
+
+    def written(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        return _written(df, f"{self.folder}/{self.tables}")
+
+    def result(self, df: DataFrame) -> DataFrame:
+        outcome = written(df)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return outcome
