@@ -5,8 +5,8 @@
 2. The minima are cut into bands.  Nodes with an equal band share a bucket, and each is paired
    with the bucket's smallest node.
 3. Pairs whose signatures agree enough are compared on their full sets.
-4. Links make components.  Buckets that still hold several components are searched for further
-   pairs between these, the likeliest first, until none is left that could be a link.
+4. Links make components.  In buckets that still hold several components, full sets are compared
+   across these, so that no link between nodes with an equal band is lost.
 """
 
 from __future__ import annotations
@@ -28,13 +28,14 @@ LEAST_SIMILARITY = 0.8
 ROWS = 6                     # minima of a band
 BANDS = 50                   # a pair at 0.8 shares no band with a probability of 2.5e-7
 BLOCK_ROWS = 2048            # nodes of one bucket compared in one piece
-SLOT_ROWS = 20_000           # nodes of many buckets handed to a task at once
+SLOT_SHINGLES = 1 << 20      # shingles of the buckets handed to a task at once
 _DEVIATIONS = 5              # by how far signatures may be off
-_CHUNK = 4096                # shingles hashed at a time
+_SHARES = 10_000             # similarities are compared as whole numbers of this share
+_CHUNK = 512                 # shingles hashed at a time
 
 _draw = np.random.default_rng(20240824)
-_FACTORS = _draw.integers(0, 1 << 63, (ROWS * BANDS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _draw.integers(0, 1 << 63, (ROWS * BANDS, 1), np.uint64)
+_FACTORS = _draw.integers(0, 1 << 32, (ROWS * BANDS, 1), np.uint32) | np.uint32(1)
+_OFFSETS = _draw.integers(0, 1 << 32, (ROWS * BANDS, 1), np.uint32)
 _MIX = _draw.integers(0, 1 << 63, ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,15 +62,16 @@ def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 def minima(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set that is not empty."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(hashes), _CHUNK):
         np.minimum(least, (hashes[i:i + _CHUNK] * _FACTORS + _OFFSETS).min(axis=1), out=least)
-    return least >> np.uint64(32)
+    return least
 
 
 def _bands(least: np.ndarray) -> np.ndarray:
     """A key for each band of a signature."""
-    keys = (least.reshape(BANDS, ROWS) * _MIX).sum(axis=1, dtype=np.uint64)
+    keys = (least.reshape(BANDS, ROWS).astype(np.uint64) * _MIX).sum(axis=1, dtype=np.uint64)
     return _mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -86,7 +88,7 @@ def _signed_rows(docs: DataFrame, words: int) -> DataFrame:
                 if len(hashes):
                     least = minima(hashes)
                     rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
-                                 least.astype(np.uint8).tobytes(), _bands(least)))
+                                 (least >> np.uint32(8)).astype(np.uint8).tobytes(), _bands(least)))
                 else:
                     rows.append((0, None, None, None))
             yield pa.StructArray.from_arrays(
@@ -101,6 +103,10 @@ def least_agreement(similarity: float) -> float:
     return similarity - _DEVIATIONS * np.sqrt(similarity * (1 - similarity) / (ROWS * BANDS))
 
 
+def _whole_share(similarity: float) -> int:
+    return round(similarity * _SHARES)
+
+
 def _alike(a: str, b: str, similarity: float) -> Column:
     """Whether two set sizes allow a similarity."""
     return F.least(a, b) >= F.lit(similarity) * F.greatest(a, b)
@@ -120,7 +126,7 @@ def _signatures_agree(similarity: float) -> Callable[[str, str], Column]:
 
 def _sets_alike(words: int, similarity: float) -> Callable[[str, str], Column]:
     """Compares two texts by all their shingles."""
-    share = round(similarity * 10_000)
+    share = _whole_share(similarity)
 
     @F.arrow_udf("boolean")
     def alike(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -130,7 +136,7 @@ def _sets_alike(words: int, similarity: float) -> Callable[[str, str], Column]:
             for a, b in zip(left, right, strict=True):
                 a, b = hashes(a.as_py()), hashes(b.as_py())
                 both = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(10_000 * both >= share * (len(a) + len(b) - both))
+                found.append(_SHARES * both >= share * (len(a) + len(b) - both))
             yield pa.array(found, pa.bool_())
 
     return alike
@@ -169,25 +175,28 @@ class _Search:
         agree = _signatures_agree(self.similarity)
         return pairs.join(of("b"), "b").join(of("a"), "a").where(agree("of_a", "of_b")).select("a", "b")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs that are similar enough by their full sets."""
-        written = self.steps.written
-        pairs = written(pairs)
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        shown = self.nodes.join(wanted, "node").select("node", "shown.*")
+    def texts(self, wanted: DataFrame) -> DataFrame:
+        """A text of each of some nodes."""
+        shown = self.nodes.join(wanted.distinct(), "node").select("node", "shown.*")
         own = self.docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         same = own["doc_id"].eqNullSafe(shown["doc_id"]) & (own["text_hash"] == shown["text_hash"])
-        texts = written(own.join(shown, same).select("node", "text").dropDuplicates(["node"]))
+        return self.steps.written(own.join(shown, same).select("node", "text").dropDuplicates(["node"]))
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs that are similar enough by their full sets."""
+        pairs = self.steps.written(pairs)
+        texts = self.texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
         of = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"of_{name}"))
         alike = _sets_alike(self.words, self.similarity)
-        return written(pairs.join(of("b"), "b").join(of("a"), "a").where(alike("of_a", "of_b")).select("a", "b"))
+        return self.steps.written(
+            pairs.join(of("b"), "b").join(of("a"), "a").where(alike("of_a", "of_b")).select("a", "b"))
 
-    def further_pairs(self, groups: DataFrame, most: int) -> tuple[DataFrame, bool]:
-        """Pairs between components that share a bucket, and whether these are all.
+    def further_links(self, groups: DataFrame) -> DataFrame:
+        """Links between components that share a bucket, by full sets.
 
-        The nodes outside a bucket's largest component seek partners among all others there,
-        each up to ``most`` of them, those with the most equal minima first.  Seekers and
-        sought are cut into blocks, so that no task holds a large bucket.
+        The nodes outside a bucket's largest component seek links to all others there.  Seekers
+        and sought are cut into blocks, so that no task holds a large bucket; each text goes to
+        a task once.
         """
         written = self.steps.written
         placed = self.members.join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn(
@@ -198,60 +207,61 @@ class _Search:
             .where("nodes > largest.nodes")
             .select("key", F.col("largest.group").alias("largest"), F.ceil(F.col("nodes") / BLOCK_ROWS).alias("blocks"),
                     F.ceil((F.col("nodes") - F.col("largest.nodes")) / BLOCK_ROWS).alias("seeking_blocks")))
-        placed = written(placed.select("node", "n", "group", "key").join(mixed, "key")
-                         .join(self.nodes.select("node", "signature"), "node"))
+        placed = written(placed.select("node", "n", "group", "key").join(mixed, "key"))
         every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
         one = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
-        dealt = placed.where('group <> largest').select(
-            "*", F.lit(True).alias("seeks"), every("blocks").alias("i"), one("seeking_blocks").alias("j")).union(
-            placed.select("*", F.lit(False).alias("seeks"), one("blocks").alias("i"), every("seeking_blocks").alias("j")))
-        slots = 1 + self.members.count() // SLOT_ROWS
-        bucket = F.xxhash64("key", "i", "j")
-        dealt = dealt.select("node", "n", "group", "signature", "seeks", bucket.alias("bucket"),
-                             F.pmod(bucket, F.lit(slots)).alias("slot"))
-        similarity, bound = self.similarity, least_agreement(self.similarity) * ROWS * BANDS
-
-        def pair(table: pa.Table) -> pa.Table:
-            columns = [table[c].to_numpy() for c in ("bucket", "seeks", "node", "n", "group")]
-            signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, ROWS * BANDS)
-            order = np.lexsort(columns[1::-1])               # of each bucket first the sought, then the seekers
-            bucket, seeks, node, n, group = (c[order] for c in columns)
-            signs = signs[order]
+        seekers = placed.where("group <> largest").select(
+            "*", F.lit(True).alias("seeks"), every("blocks").alias("i"), one("seeking_blocks").alias("j"))
+        sought = placed.select(
+            "*", F.lit(False).alias("seeks"), one("blocks").alias("i"), every("seeking_blocks").alias("j"))
+        dealt = written(seekers.union(sought).select(
+            "node", "n", "group", "seeks", F.xxhash64("key", "i", "j").alias("bucket")))
+        slots = 1 + (dealt.agg(F.sum("n")).first()[0] or 0) // SLOT_SHINGLES
+        dealt = dealt.withColumn("slot", F.pmod("bucket", F.lit(slots)))
+        texts = dealt.select("slot", "node", "group").distinct().join(self.texts(placed.select("node")), "node")
+        # Spark takes both sides for one table unless the columns are new.
+        texts = texts.select(*[F.col(c).alias(c) for c in texts.columns])
+        words, share = self.words, _whole_share(self.similarity)
+
+        def link(entries: pa.Table, texts: pa.Table) -> pa.Table:
+            sets = [shingle_hashes(t.as_py(), words) for t in texts["text"]]
+            node, group = texts["node"].to_numpy(), texts["group"].to_numpy()
+            sizes = np.array([len(s) for s in sets])
+            shingle = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+            order = np.argsort(node)
+            row = order[np.searchsorted(node[order], entries["node"].to_numpy())]
+            bucket, seeks = entries["bucket"].to_numpy(), entries["seeks"].to_numpy()
+            order = np.lexsort((seeks, bucket))                  # of each bucket first the sought, then the seekers
+            bucket, seeks, row = bucket[order], seeks[order], row[order]
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-            found, all_pairs = set(), True
+            own, found = np.zeros(int(sizes.sum()), bool), set()
             for a, b in zip(starts.tolist(), np.append(starts[1:], len(bucket)).tolist(), strict=True):
                 middle = a + int(np.count_nonzero(~seeks[a:b]))
-                sizes, groups = n[a:middle], group[a:middle]
-                for i in range(middle, b):
-                    near = a + np.flatnonzero((groups != group[i]) & (
-                        np.minimum(sizes, n[i]) >= similarity * np.maximum(sizes, n[i])))
-                    equal = (signs[near] == signs[i]).sum(axis=1)
-                    near, equal = near[equal >= bound], equal[equal >= bound]
-                    all_pairs &= len(near) <= most
-                    for j in near[np.argsort(-equal, kind="stable")[:most]].tolist():
+                if middle == a:
+                    continue
+                others = row[a:middle]
+                theirs = np.concatenate([shingle[i] for i in others])
+                begins = np.append(0, np.cumsum(sizes[others])[:-1])
+                for i in row[middle:b].tolist():
+                    own[shingle[i]] = True
+                    both = np.add.reduceat(own[theirs], begins, dtype=np.int64)
+                    own[shingle[i]] = False
+                    near = _SHARES * both >= share * (sizes[others] + sizes[i] - both)
+                    near = others[near & (group[others] != group[i])]
+                    # One link to each component is enough.
+                    for j in near[np.unique(group[near], return_index=True)[1]].tolist():
                         found.add((int(max(node[i], node[j])), int(min(node[i], node[j]))))
-            if not all_pairs:
-                found.add((-1, -1))
             return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                              "b": pa.array([b for _, b in found], pa.int64())})
 
-        pairs = written(dealt.groupBy("slot").applyInArrow(pair, "a long, b long").distinct())
-        return pairs.where("a >= 0"), pairs.where("a < 0").isEmpty()
+        return written(dealt.groupBy("slot").cogroup(texts.groupBy("slot")).applyInArrow(link, "a long, b long"))
 
     def groups(self) -> DataFrame:
         """``node`` and ``component`` of all nodes with a link."""
         links = self.links(self.agreeing(self.first_pairs()))
-        most = 4
-        while True:
-            groups = connected_components(links, self.steps.written)
-            pairs, complete = self.further_pairs(groups, most)
-            new = pairs if pairs.isEmpty() else self.links(pairs)
-            if new.isEmpty() and complete:
-                return groups
-            links = links.union(new)
-            if complete:
-                return connected_components(links, self.steps.written)
-            most *= 16
+        groups = connected_components(links, self.steps.written)
+        further = self.further_links(groups)
+        return groups if further.isEmpty() else connected_components(links.union(further), self.steps.written)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
