@@ -88,17 +88,21 @@ def _word_counts(docs: DataFrame, words: list[bytes]) -> DataFrame:
 
     @F.arrow_udf("struct<n: long, bag: array<struct<word: int, tf: long>>>")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("word", pa.int32()), ("tf", pa.int64())]))
         for batch in texts:
-            sizes, bags = [], []
+            sizes, held, times, ends = [], [], [], [0]
             for text in batch:
                 found, size = Counter(), 0
                 for piece in word_pieces(text.as_py()):
                     size += len(piece)
                     found.update(filter(number.__contains__, piece))
                 sizes.append(size)
-                bags.append([{"word": i, "tf": n} for i, n in sorted((number[w], n) for w, n in found.items())])
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(bags, kind)], ["n", "bag"])
+                for i, n in sorted((number[w], n) for w, n in found.items()):
+                    held.append(i)
+                    times.append(n)
+                ends.append(len(held))
+            counts = pa.StructArray.from_arrays([pa.array(held, pa.int32()), pa.array(times, pa.int64())], ["word", "tf"])
+            bags = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counts)
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), bags], ["n", "bag"])
 
     return docs.select("doc_id", count("text").alias("c")).select("doc_id", "c.*").where("n > 0")
 
@@ -177,10 +181,13 @@ def _rank_block(steps: Steps, docs: DataFrame, items: list[tuple[int, str]], bes
         F.sort_array(F.collect_list(F.struct("turn", "doc_id"))).alias("members")).withColumn(
         "members", F.col("members.doc_id"))
     scored = steps.written(_best_classes(classes, [[number[w] for w in bag] for bag in bags], weights, best))
-    documents = scored.select("item", "score", F.explode("members").alias("doc_id"))
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+    place = lambda first: F.row_number().over(
+        Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last(first)))
+    # Each class before another has a document before all of the other's.
+    top = scored.withColumn("place", place(F.col("members")[0])).where(F.col("place") <= best)
+    documents = top.select("item", "score", F.explode("members").alias("doc_id"))
     ids = spark.createDataFrame([(i, item_id) for i, (item_id, _) in enumerate(items)], "item int, item_id long")
-    return (documents.withColumn("rank", place).where(F.col("rank") <= best)
+    return (documents.withColumn("rank", place("doc_id")).where(F.col("rank") <= best)
             .join(F.broadcast(ids), "item").select("item_id", "rank", "doc_id", "score"))
 
 
