@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.session import path_exists
+from stormlens.sources.sinks import current_version, replace_table
 
 
 def dedup_exact_posts(posts: DataFrame) -> DataFrame:
@@ -27,33 +27,39 @@ def latest_delivery(df: DataFrame, key: str = "id", order: str = "received_at")
               .select(key, "_r.*"))
 
 
-STATE_COLUMNS = ("received_at", "source_file", "favorite_count", "retweet_count")
+_DELIVERED = ("received_at", "source_file", "favorite_count", "retweet_count")
 
 
 def merge_batch(spark: SparkSession, state_path: str, posts: DataFrame) -> None:
     """Merges a batch of posts into the state table at ``state_path``.
 
-    The table has a row for each post id and time of arrival, with the number of equal
-    deliveries.  Only rows that it lacks are added, so a batch may run again, and batches may
-    be split at any time of arrival and come in any order.
+    The table has one row for each post id: its latest delivery, how many there were, and
+    every time of arrival with its number of equal deliveries.  A batch has all deliveries of
+    its times of arrival and replaces what the table knew of these, so a batch may run again,
+    and batches may be split at any time of arrival and come in any order.
     """
-    rows = (posts.groupBy("id", "received_at")
-            .agg(F.max(F.struct("source_file", "favorite_count", "retweet_count")).alias("_r"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select("id", "received_at", "_r.*", "copies"))
-    if path_exists(spark, state_path):
-        known = spark.read.parquet(state_path).select(F.col("id").alias("_id"), F.col("received_at").alias("_at"))
-        rows = rows.join(known, F.col("id").eqNullSafe(F.col("_id")) & F.col("received_at").eqNullSafe(F.col("_at")),
-                         "left_anti")
-    rows.write.mode("append").parquet(state_path)
+    new = (posts.groupBy("id", "received_at")
+           .agg(F.max(F.struct(*_DELIVERED[1:])).alias("_r"), F.count(F.lit(1)).alias("copies"))
+           .groupBy("id").agg(F.collect_list(F.struct("received_at", "_r.*", "copies")).alias("arrivals")))
+    current = current_version(spark, state_path)
+    if current:
+        old = spark.read.parquet(current).select(F.col("id").alias("_id"), F.col("arrivals").alias("_old"))
+        none = F.array().cast(new.schema["arrivals"].dataType)
+        known = F.filter(F.coalesce("_old", none), lambda o: ~F.exists(
+            F.coalesce("arrivals", none), lambda n: n.received_at.eqNullSafe(o.received_at)))
+        found = F.coalesce(F.col("arrivals").isNotNull(), F.lit(False))
+        new = new.join(old, F.col("id").eqNullSafe(F.col("_id")), "full").select(
+            F.when(found, F.col("id")).otherwise(F.col("_id")).alias("id"),
+            F.concat(F.coalesce("arrivals", none), known).alias("arrivals"))
+    latest = F.array_max("arrivals")
+    copies = F.aggregate("arrivals", F.lit(0).cast("long"), lambda n, a: n + a.copies)
+    replace_table(new.select("id", *[latest[c].alias(c) for c in _DELIVERED], copies.alias("deliveries"), "arrivals"),
+                  state_path, partition_col=None)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current post state: one row per id, with its latest delivery and how many there were."""
-    return (spark.read.parquet(state_path).groupBy("id")
-            .agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("received_at")).alias("latest"),
-                 F.sum("copies").alias("deliveries"))
-            .select("id", "latest.*", "deliveries"))
+    return spark.read.parquet(current_version(spark, state_path)).drop("arrivals")
 
 
 # DuckDB reference SQL.

@@ -51,7 +51,7 @@ def preview_per_source(cleaned: DataFrame) -> DataFrame:
     """One sample cleaned post per file: the lowest non-null id (then lowest line), or
     the lowest line when no row has an id.  A ``min`` over a struct picks it, which
     combines map-side."""
-    body = [c for c in cleaned.columns if c not in ("source_file", "line_no")]
+    body = [c for c in cleaned.columns if c not in ("source_file", "line_no", "undeclared")]
     record = F.to_json(F.struct(*[F.col(c) for c in body]), RECORD_JSON_OPTIONS)
     pick = F.struct(F.col("id").isNull().alias("no_id"), F.col("id").alias("id"),
                     F.col("line_no").alias("line_no"), record.alias("record"))

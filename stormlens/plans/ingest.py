@@ -68,37 +68,49 @@ def run_preview_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Raw lines to cleaned and prepared tables, one partition per source file,
-    resumable and idempotent.
+    resumable and idempotent; the result is the prepared table of exactly these lines.
 
-    A file counts as done once it appears in the commit log (``_commits``) with its
-    number of lines, which is appended only after both its cleaned and prepared outputs
-    are written.  A run processes only files that are new or have another number of
-    lines than when last committed; their partitions are replaced whole (dynamic
-    partition overwrite), so a file left half-written by a stopped run is rewritten.
+    A file counts as done once the commit log (``_commits``) has it with a digest of its
+    lines, which is appended only after both its cleaned and prepared outputs are written.
+    A run processes only files that are new or whose lines changed; their partitions are
+    replaced whole.  Rows carry the run that wrote them, and only those of a file's last
+    commit count, so nothing remains of files that are gone or have no valid line any more.
     """
     commits = f"{out_dir}/_commits"
     cleaned_path, prepared_path = f"{out_dir}/cleaned", f"{out_dir}/prepared"
-    pending = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    if path_exists(spark, commits):
-        done = (spark.read.parquet(commits).groupBy("source_file")
-                .agg(F.max_by("lines", "run").alias("lines")))
-        pending = pending.join(done, ["source_file", "lines"], "left_anti")
-    # The pending set is fixed once, as a small written table, so the two writes and
-    # the commit record agree even if the commit log or the input change meanwhile.
+    current = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
+    # The current files are fixed once, as a small written table, so the two writes, the
+    # commit record and the result agree even if the input changes meanwhile.
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     run_files = f"{out_dir}/_runs/{stamp}"
-    pending.write.mode("errorifexists").parquet(run_files)
-    files = spark.read.parquet(run_files)
-    if not files.isEmpty():
+    current.write.mode("errorifexists").parquet(run_files)
+    current = spark.read.parquet(run_files)
+    done = _last_commits(spark, commits)
+    pending = current if done is None else current.join(done, ["source_file", "lines", "digest"], "left_anti")
+    if not pending.isEmpty():
         # Range-clustered on (file, line) before parsing: each task writes a contiguous
         # range of files, and a very large file is still split over several tasks.
-        chosen = lines.join(files, "source_file", "left_semi").repartitionByRange("source_file", "line_no")
-        cleaned = clean_raw_posts(chosen)
+        chosen = lines.join(pending, "source_file", "left_semi").repartitionByRange("source_file", "line_no")
+        cleaned = clean_raw_posts(chosen).withColumn("run", F.lit(stamp))
         write_partitioned(cleaned, cleaned_path)
-        written = spark.read.schema(cleaned.schema).parquet(cleaned_path).join(files, "source_file", "left_semi")
+        written = spark.read.schema(cleaned.schema).parquet(cleaned_path).where(F.col("run") == stamp)
         write_partitioned(prepare_posts(written), prepared_path)
-        files.withColumn("run", F.lit(stamp)).write.mode("append").parquet(commits)
-    return read_partitioned(spark, prepared_path, INGEST_DDL).select(*INGEST_COLUMNS)
+        pending.withColumn("run", F.lit(stamp)).write.mode("append").parquet(commits)
+    rows = read_partitioned(spark, prepared_path, INGEST_DDL + ", run string")
+    done = _last_commits(spark, commits)
+    if done is None:                                     # there was no line at all
+        return rows.select(*INGEST_COLUMNS)
+    valid = done.join(current, "source_file", "left_semi").select("source_file", "run")
+    return rows.join(valid, ["source_file", "run"], "left_semi").select(*INGEST_COLUMNS)
+
+
+def _last_commits(spark: SparkSession, commits: str) -> DataFrame | None:
+    """For each source file the lines, digest and run of its last commit."""
+    if not path_exists(spark, commits):
+        return None
+    return (spark.read.parquet(commits).groupBy("source_file")
+            .agg(F.max(F.struct("run", "lines", "digest")).alias("last")).select("source_file", "last.*"))
 
 
 def run_ingest_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +125,15 @@ def ingest_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFram
 
 def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     """The cleaning job over a raw folder: cleaned posts written per source file,
-    corrupt lines to the quarantine and one preview row per file.  Returns the
-    previews."""
+    corrupt lines to the quarantine and one preview row per file, each in place of the
+    last run's table.  Returns the previews."""
     lines = read_jsonl_lines(spark, input_dir)
-    cleaned = clean_raw_posts(lines)
-    write_partitioned(cleaned, f"{out_dir}/cleaned")
-    write_partitioned(quarantine_lines(lines), f"{out_dir}/quarantine")
-    cleaned = spark.read.schema(cleaned.schema).parquet(f"{out_dir}/cleaned")
-    ordered = cleaned.select("source_file", "line_no", *[c for c in cleaned.columns
-                                                           if c not in ("source_file", "line_no")])
-    # Only the partitions of the files just cleaned are replaced.
-    write_partitioned(preview_per_source(ordered), f"{out_dir}/previews")
-    return read_partitioned(spark, f"{out_dir}/previews", "line_no bigint, id bigint, record string, source_file string")
+    rows = clean_raw_posts(lines)
+    path = replace_table(rows, f"{out_dir}/cleaned")
+    replace_table(quarantine_lines(lines), f"{out_dir}/quarantine")
+    cleaned = spark.read.schema(rows.schema).parquet(path)
+    path = replace_table(preview_per_source(cleaned), f"{out_dir}/previews")
+    return read_partitioned(spark, path, "line_no bigint, id bigint, record string, source_file string")
 
 
 def prepared_by_file(posts_df: DataFrame) -> DataFrame:
@@ -153,18 +162,20 @@ def reprocess_source_files(spark: SparkSession, posts_df: DataFrame, files: list
     the input; every other file's output is untouched.  Returns the rebuilt files and
     their row counts.
     """
-    rows = prepared_by_file(posts_df.where(F.col("source_file").isin(list(files))))
-    write_partitioned(rows, prepared_path)
-    return (spark.read.schema(rows.schema).parquet(prepared_path).where(F.col("source_file").isin(list(files)))
-            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
+    chosen = posts_df.where(F.col("source_file").isin(list(files)))
+    write_partitioned(prepared_by_file(chosen), prepared_path)
+    return chosen.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def run_reprocess_source_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
     """Rebuilds the chosen files (default: the first two source files in byte order,
     plus a name that is not present, which is ignored) in the current prepared table,
-    which is written first if there is none."""
+    which is written anew if there is none or if it has files that the posts lack."""
     base, p = _out(spark, data_dir, "prepared_posts"), posts(spark, data_dir)
-    path = current_version(spark, base) or replace_table(prepared_by_file(p), base)
+    path = current_version(spark, base)
+    if not path or not (spark.read.parquet(path).select("source_file").distinct()
+                        .join(p.select("source_file").distinct(), "source_file", "left_anti").isEmpty()):
+        path = replace_table(prepared_by_file(p), base)
     if files is None:
         first = p.select("source_file").distinct().orderBy("source_file").limit(2)
         files = [r.source_file for r in first.collect()] + ["landing/absent-file.jsonl"]

@@ -1,9 +1,8 @@
 """Raw JSON lines: parsing with a declared schema, statuses and quarantine.
 
 Each line gets a status: ``blank`` (empty or white space), ``corrupt`` (not one JSON
-object, or a declared field of the wrong type) or ``ok``.  Parsing is a single
-``from_json`` pass with a corrupt-record column; only lines it rejects are parsed again
-to tell malformed text from a type mismatch.  Notices that are valid objects but not
+object, or a declared field of the wrong type) or ``ok``.  Fields that are not declared may
+hold anything; cleaned posts carry them as JSON.  Notices that are valid objects but not
 posts (delete, limit) are ``ok`` with null fields.
 """
 
@@ -13,8 +12,9 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stormlens.schema import CORRUPT_COLUMN, RAW_POST_DDL_WITH_CORRUPT
+from stormlens.schema import CORRUPT_COLUMN, raw_post_schema
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -24,40 +24,67 @@ JSON_OPTIONS = {
 }
 
 
-# Fields that are text wherever they occur.  Spark's parser would turn a number there into
-# text; the types that a line really has show it.
-TEXT_FIELDS = ("created_at", "text", "full_text", "source", "lang", "name", "full_name", "screen_name", "location",
-               "description", "id_str", "filter_level")
-NOT_TEXT = rf"[<,] ?(?:{'|'.join(TEXT_FIELDS)}): (?!STRING|VOID)"
-
-
-def parsed_post(line: Column | str = "line") -> Column:
-    """The line parsed into the declared post struct, with the corrupt-record field."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, RAW_POST_DDL_WITH_CORRUPT, JSON_OPTIONS)
+def _as_written(kind: T.DataType) -> T.DataType:
+    """The type with variants for texts: Spark's parser turns any value into text, a variant
+    still tells what the line has."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_as_written(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_written(f.dataType)) for f in kind])
+    return kind
+
+
+def _not_text(value: Column, kind: T.DataType) -> Column:
+    """Whether any text within a parsed value is something else in the line."""
+    if isinstance(kind, T.StringType):
+        found = ~F.schema_of_variant(value).isin("STRING", "VOID")
+    elif isinstance(kind, T.ArrayType):
+        found = F.exists(value, lambda item: _not_text(item, kind.elementType))
+    elif isinstance(kind, T.StructType):
+        found = F.lit(False)
+        for f in kind:
+            found = found | _not_text(value[f.name], f.dataType)
+    else:
+        return F.lit(False)
+    return F.coalesce(found, F.lit(False))
+
+
+def _declared(value: Column, kind: T.DataType) -> Column:
+    """A parsed value with its texts as strings."""
+    if isinstance(kind, T.StringType):
+        return value.cast("string")
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _declared(item, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_declared(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    return value
 
 
 def with_line_status(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``post`` (parsed struct, null unless ok), ``status`` and ``reason``."""
-    line = F.col(line_col)
-    blank = line.rlike(r"^\s*$")
+    kind = raw_post_schema()
+    parsed = T.StructType([T.StructField("posts", T.ArrayType(_as_written(kind))),
+                           T.StructField(CORRUPT_COLUMN, T.StringType())])
     # Within brackets, text after the object is an error and a second object a second item.
-    whole = F.expr(f"try_parse_json(concat('[', {line_col}, ']'))")
-    parsed = lines.withColumn("_p", parsed_post(line)).withColumn("_v", whole)
-    one = F.schema_of_variant("_v").startswith("ARRAY<OBJECT") & F.try_variant_get("_v", "$[1]", "variant").isNull()
-    not_text = F.schema_of_variant("_v").rlike(NOT_TEXT)
-    corrupt = (F.col(f"_p.{CORRUPT_COLUMN}").isNotNull() | F.col("_p").isNull()
-               | ~F.coalesce(one, F.lit(False)) | F.coalesce(not_text, F.lit(False)))
-    status = F.when(blank, F.lit("blank")).when(corrupt, F.lit("corrupt")).otherwise(F.lit("ok"))
-    reason = F.when(
-        ~blank & corrupt,
-        F.when(~F.coalesce(one, F.lit(False)), F.lit("malformed"))
-         .otherwise(F.lit("type_mismatch")),
-    )
-    return (parsed.withColumn("status", status)
-                  .withColumn("reason", reason)
-                  .withColumn("post", F.when(F.col("status") == "ok", F.col("_p").dropFields(CORRUPT_COLUMN)))
-                  .drop("_p", "_v"))
+    whole = F.concat(F.lit('{"posts":['), F.col(line_col), F.lit("]}"))
+    post = F.get("_p.posts", F.lit(0))
+    blank = F.col(line_col).rlike(r"^\s*$")
+    one_object = F.coalesce((F.size("_p.posts") == 1) & post.isNotNull(), F.lit(False))
+    mismatch = F.col(f"_p.{CORRUPT_COLUMN}").isNotNull() | _not_text(post, kind)
+    status = F.when(blank, "blank").when(~one_object | mismatch, "corrupt").otherwise("ok")
+    reason = F.when(F.col("status") == "corrupt", F.when(one_object, "type_mismatch").otherwise("malformed"))
+    return (lines.withColumn("_p", F.from_json(whole, parsed, JSON_OPTIONS))
+            .withColumn("status", status).withColumn("reason", reason)
+            .withColumn("post", F.when(F.col("status") == "ok", _declared(post, kind))).drop("_p"))
+
+
+def undeclared_fields(line: Column | str = "line") -> Column:
+    """The top-level fields of a line that posts don't declare, as a JSON object; null if none."""
+    fields = F.from_json(line, T.MapType(T.StringType(), T.VariantType()), JSON_OPTIONS)
+    others = F.map_filter(fields, lambda name, _: ~name.isin(raw_post_schema().fieldNames()))
+    return F.when(F.size(others) > 0, F.to_json(others))
 
 
 def drop_corrupt_records(df: DataFrame, column: str = CORRUPT_COLUMN) -> DataFrame:
@@ -88,9 +115,10 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def ok_posts(lines: DataFrame) -> DataFrame:
-    """Parsed posts of the ok lines, flattened to top-level columns, with their origin."""
+    """Parsed posts of the ok lines, flattened to top-level columns, with their origin and,
+    as ``undeclared``, all other fields of the line."""
     s = with_line_status(lines).where(F.col("status") == "ok")
-    return s.select("source_file", "line_no", "post.*")
+    return s.select("source_file", "line_no", "post.*", undeclared_fields().alias("undeclared"))
 
 
 def read_jsonl_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

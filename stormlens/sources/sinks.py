@@ -45,15 +45,15 @@ def current_version(spark, base: str) -> str | None:
     return None if name is None else f"{base}/{name}"
 
 
-def replace_table(df: DataFrame, base: str, partition_col: str = "source_file") -> str:
-    """Replaces a whole partitioned table and returns the folder of its new version.
+def replace_table(df: DataFrame, base: str, partition_col: str | None = "source_file") -> str:
+    """Replaces a whole table, partitioned if a column is given, and returns the folder of its new version.
 
     The rows go to a folder of their own; only then does a small file name it as current.
     A run that stops half-way leaves the old version as it was, and nothing of it remains
     in the new one.  Old versions stay until whoever owns the folder removes them.
     """
     version = f"v-{uuid.uuid4().hex}"
-    df.write.partitionBy(partition_col).parquet(f"{base}/{version}")
+    df.write.partitionBy(*[partition_col] if partition_col else []).parquet(f"{base}/{version}")
     write_small_text(df.sparkSession, f"{base}/_current", version)
     return f"{base}/{version}"
 

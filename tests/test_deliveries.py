@@ -70,3 +70,13 @@ def test_sessions_match_brute_force_across_chunks(spark):
     for chunk in (3600, 600):
         got = sorted(tuple(r) for r in user_posting_sessions(p, 30, chunk_seconds=chunk).collect())
         assert got == _brute_sessions(events, 30), chunk
+
+
+def test_a_batch_with_more_copies_replaces_the_count(spark, scratch_dir):
+    posts = make_posts(spark, [{"id": i, "received_at": D(2024, 8, 24, h), "source_file": "f", "favorite_count": h}
+                               for i, h in ((1, 5), (1, 7), (2, 6), (None, 1))])
+    late = posts.where("hour(received_at) = 7")
+    for batch in (posts, late.union(late).union(late), posts.where("id = 2")):
+        merge_batch(spark, f"{scratch_dir}/s", batch)
+    got = {r.id: (r.received_at.hour, r.favorite_count, r.deliveries) for r in read_state(spark, f"{scratch_dir}/s").collect()}
+    assert got == {1: (7, 7, 4), 2: (6, 6, 1), None: (1, 1, 1)}

@@ -7,6 +7,9 @@ from stormlens.functions import device_name, hour_of_day, hour_start, keyword_la
 from stormlens.functions.text import remove_stop_words, word_tokens
 
 PLACES = [
+    ("NY (home)", "ny"),            # not the whole value
+    ("(home) NY", ""),
+    ("LA (home)", "la"),
     ("Houston, TX", "houston"),
     ("Houston , Texas,USA", "houston"),
     ("Houston, TX USA", "houston"),

@@ -84,3 +84,26 @@ def test_lines_that_are_not_one_object_or_have_a_number_for_text_are_corrupt(spa
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no long, line string")
     got = [r.status for r in parse_post_lines(df).orderBy("line_no").collect()]
     assert got == ["corrupt", "corrupt", "corrupt", "ok"]
+
+
+def test_only_declared_fields_need_a_type_and_others_are_carried_along(spark):
+    # Lines made up for the test.
+    lines = {'{"id":1,"text":"a","extra":{"name":5}}': "ok", '{"id":1,"id":2,"text":"a"}': "ok",
+             '{"id":1,"user":{"name":7}}': "corrupt", '{"entities":{"hashtags":[{"text":5}]}}': "corrupt",
+             '{"text":{"a":1}}': "corrupt", '[{"id":1}]': "corrupt", "null": "corrupt", '{"id":1},{"id":2}': "corrupt",
+             '{"id":4,"text":"2024-01-01","user":null} ': "ok"}
+    df = _lines(spark, [("f", i, x) for i, x in enumerate(lines)])
+    assert [r.status for r in parse_post_lines(df).orderBy("line_no").collect()] == list(lines.values())
+    cleaned = {r.line_no: r for r in clean_raw_posts(df).collect()}
+    assert cleaned[0].undeclared == '{"extra":{"name":5}}' and cleaned[0].text == "a"
+    assert cleaned[8].undeclared is None and (cleaned[8].text, cleaned[8].user) == ("2024-01-01", None)
+
+
+def test_ingest_follows_repaired_lines_and_removed_files(spark, scratch_dir):
+    # Deliberately corrupted lines, made up for the test.
+    run = lambda rows: sorted((r.source_file, r.id) for r in ingest_lines(
+        spark, _lines(spark, rows), f"{scratch_dir}/out").collect())
+    assert run([("a", 1, '{"id": 1}'), ("a", 2, '{"id": '), ("b", 1, '{"id": 5}'), ("c", 1, '{"id": 7}')]) == [
+        ("a", 1), ("b", 5), ("c", 7)]
+    assert run([("a", 1, '{"id": 1}'), ("a", 2, '{"id": 2}'), ("c", 1, "no post any more")]) == [("a", 1), ("a", 2)]
+    assert run([]) == []
