@@ -25,30 +25,46 @@ def band_shape(threshold: float, missed: float = 0.001) -> tuple[int, int]:
     return math.ceil(math.log(missed) / math.log(1 - alike)), rows
 
 
+def text_tokens(text: str):
+    """The distinct tokens of a text, in order."""
+    return F.array_sort(F.array_distinct(word_tokens(text)))
+
+
+def band_hashes(tokens: str, bands: int, rows: int):
+    """A hash for each band of min-hashes of a token set.
+
+    Band b hashes its own ``rows`` min-hashes (functions b*rows .. b*rows+rows-1), so every
+    min-hash is computed once per text and no shared signature column exists for the
+    optimiser to inline into the per-band expression.
+    """
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.transform(
+            F.sequence(F.lit(0), F.lit(rows - 1)),
+            lambda r: F.array_min(F.transform(tokens, lambda t: F.xxhash64(b * rows + r, t))))))
+
+
+def jaccard(a: str, b: str):
+    """Similarity of two sets that are not both empty."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(a) + F.size(b) - shared)
+
+
 def near_duplicate_posts(prepared: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of distinct texts of original posts with their similarity, if at least ``threshold``."""
     bands, rows = band_shape(threshold)
     texts = (prepared.where(F.col("is_rt") == F.lit(False))
              .select(F.lower("text_full").alias("text"))
              .where(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
-             .withColumn("tokens", F.array_sort(F.array_distinct(word_tokens("text"))))
+             .withColumn("tokens", text_tokens("text"))
              .where(F.size("tokens") > 0).withColumn("id", F.xxhash64("text")))
-    # Band b hashes its own ``rows`` min-hashes (functions b*rows .. b*rows+rows-1), so
-    # every min-hash is computed once per text and no shared signature column exists
-    # for the optimiser to inline into the per-band expression.
-    band_hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.transform(
-            F.sequence(F.lit(0), F.lit(rows - 1)),
-            lambda r: F.array_min(F.transform("tokens", lambda t: F.xxhash64(b * rows + r, t))))))
     # Candidates are found and made distinct as pairs of ids; texts and tokens are fetched
     # once a pair.
-    banded = texts.select("id", F.posexplode(band_hashes).alias("band", "bucket"))
+    banded = texts.select("id", F.posexplode(band_hashes("tokens", bands, rows)).alias("band", "bucket"))
     other = banded.select(F.col("id").alias("id_b"), "band", "bucket")
     pairs = banded.join(other, ["band", "bucket"]).where("id < id_b").select("id", "id_b").distinct()
     second = texts.select(F.col("id").alias("id_b"), F.col("text").alias("text_2"), F.col("tokens").alias("tokens_2"))
-    shared = F.size(F.array_intersect("tokens", "tokens_2"))
-    similarity = shared / (F.size("tokens") + F.size("tokens_2") - shared)
-    return (pairs.join(texts, "id").join(second, "id_b").withColumn("similarity", similarity)
+    return (pairs.join(texts, "id").join(second, "id_b").withColumn("similarity", jaccard("tokens", "tokens_2"))
             .where(F.col("similarity") >= threshold)
             .select(F.least("text", "text_2").alias("text_a"), F.greatest("text", "text_2").alias("text_b"),
                     "similarity"))

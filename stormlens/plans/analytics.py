@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlens.functions.places import normalize_place
-from stormlens.operators import approx, deliveries, features, hashtags, labels, metrics, similarity, timeline, users
+from stormlens.operators import (
+    approx,
+    clusters,
+    deliveries,
+    features,
+    hashtags,
+    labels,
+    metrics,
+    network,
+    responses,
+    similarity,
+    timeline,
+    users,
+)
+from stormlens.operators.alias_coverage import MAX_SHARE, place_alias_coverage
 from stormlens.operators.prepare import engagement_scores, post_timestamps
 from stormlens.plans.inputs import posts, prepared
+from stormlens.session import dataset_tag, work_path
+from stormlens.sources.sinks import replace_table
 from stormlens.sources.tables import first_files, read_table
 
 
@@ -259,3 +275,29 @@ def run_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of stored held-out predictions, per training run."""
     return metrics.overall_metrics(read_table(spark, data_dir, "scored_holdout"))
+
+
+# Networks, clusters and response times -------------------------------------------------
+
+def run_account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every account in the network of mentions, to weigh reports by their source."""
+    return network.account_influence(posts(spark, data_dir))
+
+
+def run_place_alias_coverage(spark: SparkSession, data_dir: str, max_share: float = MAX_SHARE) -> DataFrame:
+    """Place spellings close to a known place that no rewrite rule covers, to grow the alias list."""
+    return place_alias_coverage(prepared(spark, data_dir), read_table(spark, data_dir, "known_places"), max_share)
+
+
+def run_duplicate_alert_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Every distinct text with its cluster of near copies; writes the size of each cluster."""
+    found = clusters.duplicate_alert_clusters(prepared(spark, data_dir), threshold)
+    replace_table(clusters.cluster_sizes(found), work_path(spark, "alert_clusters", dataset_tag(data_dir)), None)
+    return found
+
+
+def run_request_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long requests for help wait for an offer in the same place; writes each request with its first offer."""
+    waits = responses.first_offers(labels.with_labels(prepared(spark, data_dir)))
+    path = replace_table(waits, work_path(spark, "request_waits", dataset_tag(data_dir)), None)
+    return responses.request_response_time(spark.read.schema(waits.schema).parquet(path))
