@@ -87,6 +87,8 @@ REPORT_JOBS = {
     "early_vs_late": run_early_vs_late,
     "mentions_impact": run_mentions_impact,
     "top_hours_by_engagement": run_top_hours_by_engagement,
+    "device_usage": run_device_usage,
+    "language_mix": run_language_mix,
 }
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from stormlens.session import list_dir, read_small_text, write_small_text
 
 
+# Timestamps in JSON keep their microseconds, whatever the session's time zone.
+JSON_LINES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_file",
                       fmt: str = "parquet", replace_partitions_only: bool = True,
                       cluster_by: tuple[str, ...] | None = None) -> None:
@@ -45,7 +49,8 @@ def current_version(spark, base: str) -> str | None:
     return None if name is None else f"{base}/{name}"
 
 
-def replace_table(df: DataFrame, base: str, partition_col: str | None = "source_file") -> str:
+def replace_table(df: DataFrame, base: str, partition_col: str | None = "source_file",
+                  fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Replaces a whole table, partitioned if a column is given, and returns the folder of its new version.
 
     The rows go to a folder of their own; only then does a small file name it as current.
@@ -53,7 +58,8 @@ def replace_table(df: DataFrame, base: str, partition_col: str | None = "source_
     in the new one.  Old versions stay until whoever owns the folder removes them.
     """
     version = f"v-{uuid.uuid4().hex}"
-    df.write.partitionBy(*[partition_col] if partition_col else []).parquet(f"{base}/{version}")
+    partitions = [partition_col] if partition_col else []
+    df.write.partitionBy(*partitions).format(fmt).options(**options or {}).save(f"{base}/{version}")
     write_small_text(df.sparkSession, f"{base}/_current", version)
     return f"{base}/{version}"
 

@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stormlens.config import DEFAULT_FILES_LIMIT
+from stormlens.sources.sinks import JSON_LINES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,6 +40,28 @@ def first_files(df: DataFrame, files_limit: int | None = DEFAULT_FILES_LIMIT,
     return df.where(F.col(file_col) <= names.agg(F.max(file_col)).scalar())
 
 
+def read_json_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The ``.json`` and ``.jsonl`` files (gzip included) in a folder and one level below, as one table.
+
+    Columns have the types of ``schema``, also where a file has only nulls.  Empty files give no
+    rows; no file at all is an error.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    patterns = [f"{folder}/{below}*.{kind}" for below in ("", "*/") for kind in ("json", "jsonl", "json.gz", "jsonl.gz")]
+    found = []
+    for pattern in patterns:
+        matches = list(files.globStatus(hadoop.Path(pattern)) or [])
+        # Folders may have such names, too; what is in them has a pattern of its own.
+        if matches and all(m.isFile() for m in matches):
+            found.append(pattern)
+        else:
+            found += [m.getPath().toString() for m in matches if m.isFile()]
+    if not found:
+        raise FileNotFoundError(f"no JSON files in {folder}")
+    return spark.read.schema(schema).options(**JSON_LINES).json(found)
+
+
 # DuckDB reference SQL at the default limit (15 files).
 LOAD_POSTS_FIRST_FILES_SQL = """
 SELECT source_file, id, received_at FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM posts)
