@@ -7,7 +7,10 @@ their target shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormlens.llm.decontamination import leak_columns
@@ -20,50 +23,71 @@ from stormlens.llm.tables import written
 LEAST_LANGUAGE_SCORE = 0.25      # below this a text is like no language that the labels name
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a row as one, so that none clashes with those that an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those far from every language's profile."""
-    judged = identify_language(docs, fit_profiles(docs))
+    """Drops documents without letters and those far from every language's profile.
+
+    Null and empty texts go.  Rows are judged one by one, whatever their ids.
+    """
+    judged = identify_language(docs.select(_whole(docs), "text"), fit_profiles(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select(*docs.columns)
+    return judged.where(known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
+    """Keeps one document of each near-duplicate group: that with the smallest id.
 
-    Rows that share an id are one document, of which one row stays.  Rows without an id can't
-    be told apart and all stay.
+    Ids may repeat or be null: rows with different texts are different documents, and of
+    rows with equal texts one stays.  Null texts count as empty ones, which are alike.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_row", first).where("_row = 1")
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = written(near_duplicate_groups(docs).groupBy("component").agg(F.min(order).alias("first")).select(
+        F.xxhash64("first.doc_id", "first.text_hash").alias("key")))
+    rows = docs.select(_whole(docs), F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    # Copies under one id may differ in other columns; the choice among them is the same on each run.
+    plain = [f"row.`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(*plain)))
+    return rows.join(kept, "key", "left_semi").withColumn("turn", first).where("turn = 1").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts out passages of earlier documents, and drops documents that are nothing else.
 
-    A character of which only some bytes are cut goes as a whole.
+    A character of which only some bytes are cut goes as a whole.  Null texts become empty;
+    rows with equal ids don't take passages from each other.
     """
-    cut = remove_repeated_passages(docs, whole_characters=True)
-    remaining = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", F.col("kept").cast("string"))
-    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = remove_repeated_passages(docs.select(
+        "doc_id", "text", F.struct(F.lit(True), *[F.col(f"`{c}`") for c in others]).alias("others")), whole_characters=True)
+    text = F.col("kept").cast("string")
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.where("n_removed = 0 or n_removed < n_bytes").select(
+        *[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark; null texts hold none."""
     for leaks in leak_columns(spark.read.parquet(f"{data_dir}/benchmark.parquet")):
         docs = docs.where(F.size(leaks) == 0)
     return docs
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row for each copy that the mix takes of a document, numbered by ``copy``."""
-    mixed = written(mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (word_count("text") == F.col("_size")))
-    return docs.join(mixed, same).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    """One row for each copy that the mix takes of a document, numbered by ``copy``.
+
+    Texts without words are not taken.  A column ``copy`` that documents have already stays as
+    it is, and copies are not numbered.
+    """
+    mixed = written(mix_sources(docs).where("copies > 0").select("doc_id", "source", "size", "copies"))
+    rows = docs.select(_whole(docs), "doc_id", "source", word_count("text").alias("size")).alias("d")
+    same = reduce(and_, [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("doc_id", "source", "size")])
+    taken = rows.join(mixed.alias("m"), same).select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return taken.select("row.*", *[] if "copy" in docs.columns else ["copy"])
 
 
 STAGES = [
