@@ -8,8 +8,9 @@ document's n-grams, of how far each is from its rank in the profile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ PROFILE_SIZE = 400
 UNDETERMINED = "und"
 
 _EDGE = 1                  # marks a word's edge; no letter has this code point
-_BLOCK = 1 << 20           # characters counted at a time, so long texts need little memory
+_BLOCK = 1 << 18           # characters counted at a time, so long texts need little memory
 
 
 @lru_cache(maxsize=1)
@@ -35,42 +36,54 @@ def _letter_table() -> np.ndarray:
     return table
 
 
-def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text as sorted codes, and how often each occurs."""
-    cps = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = _letter_table()[cps]
-    keep = np.ones(len(letters), bool)
-    keep[1:] = (letters[1:] != _EDGE) | (letters[:-1] != _EDGE)
-    edge = np.array([_EDGE], np.uint64)
-    chars = np.concatenate([edge, letters[keep], edge])
-    codes, counts = [], []
-    for start in range(0, len(chars), _BLOCK):
-        part = chars[start:start + _BLOCK + 2]
-        a, b, c = part[:-2], part[1:-1], part[2:]
+def _blocks(texts: Iterable[str]) -> Iterator[str]:
+    """Texts one after another, in strings of about ``_BLOCK`` characters."""
+    some, size = [], 0
+    for text in texts:
+        for start in range(0, len(text), _BLOCK):
+            some.append(text[start:start + _BLOCK])
+            size += len(some[-1])
+            if size >= _BLOCK:
+                yield "".join(some)
+                some, size = [], 0
+        some.append("\n")
+    yield "".join(some)
+
+
+def gram_counts(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts as sorted codes, and how often each occurs."""
+    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    edges = np.full(2, _EDGE, np.uint64)
+    seen = edges[:1]                         # the last characters before a block
+    for block in chain(_blocks(texts), [None]):
+        if block is None:
+            chars = np.concatenate([seen, edges])
+        else:
+            letters = _letter_table()[np.frombuffer(block.encode("utf-32-le", "surrogatepass"), "<u4")]
+            chars = np.concatenate([seen, letters])
+            keep = np.ones(len(chars), bool)
+            keep[1:] = (chars[1:] != _EDGE) | (chars[:-1] != _EDGE)
+            chars = chars[keep]
+            seen = chars[-2:]
+        a, b, c = chars[:-2], chars[1:-1], chars[2:]
         inner = b != _EDGE
-        grams = np.concatenate([b[inner],
-                                (a << np.uint64(21) | b)[(a != _EDGE) | inner],
-                                (a << np.uint64(42) | b << np.uint64(21) | c)[inner]])
-        found, n = np.unique(grams, return_counts=True)
-        codes.append(found)
-        counts.append(n)
-    if len(codes) == 1:
-        return codes[0], counts[0]
-    return _summed(codes, counts)
-
-
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(np.concatenate(codes), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64)
+        found, n = np.unique(np.concatenate([
+            b[inner], (a << np.uint64(21) | b)[(a != _EDGE) | inner],
+            (a << np.uint64(42) | b << np.uint64(21) | c)[inner]]), return_counts=True)
+        if len(codes):
+            both, where = np.unique(np.concatenate([codes, found]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([counts, n]), len(both)).astype(np.int64)
+            codes = both
+        else:
+            codes, counts = found, n
+    return codes, counts
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_lang: dict[str, list[str]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            by_lang.setdefault(lang, []).append(text)
-        for lang, texts in by_lang.items():
-            codes, counts = gram_counts("\n".join(texts))
+        langs = batch["lang"].to_pylist()
+        for lang in sorted(set(langs)):
+            codes, counts = gram_counts(t.as_py() for t, own in zip(batch["text"], langs, strict=True) if own == lang)
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang] * len(codes), pa.string()),
                 "gram": pa.array(codes.astype(np.int64)), "n": pa.array(counts.astype(np.int64))})
@@ -110,7 +123,7 @@ class ProfileClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and 1 minus the share of the largest possible distance."""
-        codes, counts = gram_counts(text or "")
+        codes, counts = gram_counts([text or ""])
         codes, counts = codes[codes != _EDGE], counts[codes != _EDGE]
         if not len(codes) or not self.langs:
             return UNDETERMINED, 0.0
@@ -135,7 +148,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]],
     def nearest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = ProfileClassifier(profiles, profile_size)
         for batch in texts:
-            found = [classifier.predict(t) for t in batch.to_pylist()]
+            found = [classifier.predict(t.as_py()) for t in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([x for x, _ in found], pa.string()),
                  pa.array([s for _, s in found], pa.float64())], ["lang", "score"])
