@@ -18,6 +18,7 @@ bytes, each a group of its own, of which a block sends one copy.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from stormlens.llm.suffix_array import maximal_repeats
 LEAST_BYTES = 50
 BLOCK_BYTES = 4 << 20        # text of a block
 GROUP_BYTES = 4 << 20        # text whose hashes and segments one task compares
+ARRAY_BYTES = 1 << 19        # text of one suffix array
+SPANS_AT_ONCE = 1 << 19      # cut out of a block
 FREQUENT_TEXTS = 5000        # segments with the same substring are taken apart if about so many differ
 SAMPLE_SHARE = 1 / 64        # of the documents, but at least a block, to find those substrings in
 _GRAM = 19                   # bytes of the substring with the smallest hash
@@ -227,6 +230,16 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, groups: int, least: i
         send, "part long, block long, segments binary")
 
 
+def _by_key(ordered: np.ndarray, key: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Texts in order of their keys, about ``ARRAY_BYTES`` at a time; those with one key stay together."""
+    if not len(ordered):
+        return
+    ends = np.cumsum([len(texts[i]) for i in ordered.tolist()])
+    new = np.flatnonzero(np.append(True, key[ordered[1:]] != key[ordered[:-1]]))
+    part = (ends[new] - 1) // ARRAY_BYTES
+    yield from np.split(ordered, new[1:][part[1:] != part[:-1]])
+
+
 def _repeats(segments: DataFrame, least: int) -> DataFrame:
     """Where in each block there are strings that an earlier document has."""
     def find(table: pa.Table) -> pa.Table:
@@ -243,14 +256,15 @@ def _repeats(segments: DataFrame, least: int) -> DataFrame:
         found = [np.stack([whole, np.zeros_like(whole), sizes, first[whole]])]
         _, same, counts = np.unique(keys, return_inverse=True, return_counts=True)
         several = np.flatnonzero(counts[same] > 1)               # texts that share their key with another
-        for length, text, offset in maximal_repeats([texts[i] for i in several], least):
-            text = several[text]
-            earliest = first[text].min()
-            later = last[text] > earliest
-            if later.any():
-                one = np.empty((4, np.count_nonzero(later)), np.int64)
-                one[0], one[1], one[2], one[3] = text[later], offset[later], length, earliest
-                found.append(one)
+        for some in _by_key(several[np.argsort(same[several], kind="stable")], same, texts):
+            for length, text, offset in maximal_repeats([texts[i] for i in some], least):
+                text = some[text]
+                earliest = first[text].min()
+                later = last[text] > earliest
+                if later.any():
+                    one = np.empty((4, np.count_nonzero(later)), np.int64)
+                    one[0], one[1], one[2], one[3] = text[later], offset[later], length, earliest
+                    found.append(one)
         text, *spans = np.concatenate(found, axis=1)
         order = np.argsort(text, kind="stable")
         spans = np.stack(spans, axis=1)[order].astype("<i8").tobytes()
@@ -283,23 +297,24 @@ def _cut(blocks: DataFrame, repeats: DataFrame, whole_characters: bool) -> DataF
         ids, data, rows = _in_order(docs)
         ends = np.cumsum([len(t) for t in data])
         change = np.zeros(sum(map(len, data)) + 1, np.int32)
-        begins, stops = [], []
         for packed in repeats["repeats"].to_pylist():
             starts, spans = _unpack(packed)
             table = np.frombuffer(b"".join(spans), "<i8").reshape(-1, 3)
             sizes = np.array([len(x) // 24 for x in spans])
+            first = np.cumsum(sizes) - sizes
             text = np.repeat(np.arange(len(starts)), [len(x) for x in starts])
             at = np.array([x for some in starts for x in some])
-            # A line for each span of each place where its text stands.
-            place = np.repeat(np.arange(len(at)), sizes[text])
-            ahead = np.cumsum(sizes[text]) - sizes[text]
-            span = table[(np.cumsum(sizes) - sizes)[text][place] + np.arange(len(place)) - ahead[place]]
-            later = span[:, 2] < ids[np.searchsorted(ends, at, side="right")][place]
-            begins.append((at[place] + span[:, 0])[later])
-            stops.append(begins[-1] + span[later, 1])
-        if begins:
-            np.add.at(change, np.concatenate(begins), 1)
-            np.subtract.at(change, np.concatenate(stops), 1)
+            doc = ids[np.searchsorted(ends, at, side="right")]
+            # A line for each span of each place where its text stands, some places at a time.
+            part = (np.cumsum(sizes[text]) - 1) // SPANS_AT_ONCE
+            for some in np.split(np.arange(len(at)), np.flatnonzero(part[1:] != part[:-1]) + 1):
+                lines = sizes[text[some]]
+                place = np.repeat(some, lines)
+                span = np.repeat(first[text[some]] - np.cumsum(lines) + lines, lines) + np.arange(len(place))
+                later = table[span, 2] < doc[place]
+                begin, span = (at[place] + table[span, 0])[later], span[later]
+                np.add.at(change, begin, 1)
+                np.subtract.at(change, begin + table[span, 1], 1)
         gone = np.cumsum(change)[:-1] > 0
         if whole_characters:
             gone = _whole_characters(gone, data)
