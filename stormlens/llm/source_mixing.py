@@ -2,8 +2,8 @@
 
 A source's target, divided by its size, is the number of copies each of its documents should
 have: mostly not a whole number.  Whole copies are certain; the remaining fractions are
-rounded in pairs.  Of two documents one takes words from the other, in a random direction,
-until one of the fractions is 0 or 1.  The sum of words stays the same at each step and every
+rounded in pairs.  Of two documents the larger takes words from the other or gives it some, at
+random, until one of the fractions is 0 or 1.  The sum of words stays the same at each step and every
 document keeps its expected number of copies.  Documents are folded in small chunks, large
 ones first, and what is left of each chunk goes up a tree.  The last document of a source goes
 to the nearer whole number, so the source misses its target by half a document at most.
@@ -61,9 +61,10 @@ def _fold(items: Column, seed: int) -> Column:
         share = x["weight"] / one["weight"]
         rise = F.least(1 - one["part"], x["part"] * share)
         fall = F.least(one["part"], (1 - x["part"]) * share)
-        chance = F.pmod(F.xxhash64(one["doc_id"], one["size"], x["doc_id"], x["size"], F.lit(seed)),
-                        F.lit(1 << 32)) / F.lit(float(1 << 32))
-        up = chance * (rise + fall) < fall
+        # A document rises with the probability of its fraction.  Then its fraction stays above
+        # its number, so a large one keeps its direction until it is whole, and small ones are left.
+        number = F.pmod(F.xxhash64(one["doc_id"], one["size"], F.lit(seed)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+        up = number < one["part"]
         first_done = F.when(up, 1 - one["part"] <= x["part"] * share).otherwise(one["part"] <= (1 - x["part"]) * share)
         change = F.when(up, rise).otherwise(-fall)
         bounded = lambda p: F.greatest(F.lit(0.0), F.least(F.lit(1.0), p))
@@ -97,7 +98,7 @@ def round_parts(parts: DataFrame, chunk: int = CHUNK, seed: int = 0) -> DataFram
             items.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed + width)), chunks))
             .groupBy("source", "documents", "chunk")
             .agg(_fold(F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("order"), *fields))),
-                       seed + width).alias("f")))
+                       seed).alias("f")))
         rounded.append(folded.select("source", F.explode("f.done").alias("d")).select("source", "d.*"))
         items = folded.select("source", "documents", *[F.col(f"f.left.{c}").alias(c) for c in fields])
         if width >= most:
