@@ -3,7 +3,7 @@
 If an item with k errors stands in a text, and the item is cut into k + 1 pieces, at least
 one piece stands there without an error.  All pieces are searched for at once; around each
 hit, Myers' bit-parallel algorithm gives the edit distance between the item and the text.
-Short items must stand in the text as they are, and not within longer words.
+Items too short for an error must stand in the text as they are, and not within longer words.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05           # edits allowed for each character of an item
-LEAST_CHARS = 30             # shorter items must be whole words without errors
-BLOCK_CHARS = 20_000_000     # characters of items that tasks search for at once
+BLOCK_CHARS = 4_000_000      # characters of items that tasks search for at once
 
 _GAPS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 # A word may begin or end beside a space and anywhere in scripts that have none.
@@ -62,20 +61,18 @@ def _at_border(text: str, at: int) -> bool:
 class ItemSearch:
     """Searches texts for many items at once."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE,
-                 least_chars: int = LEAST_CHARS):
+    def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
         self.items = []
         self.pieces = ahocorasick.Automaton()
         for item_id, text in items:
             text = normalize(text)
             if not text:
                 continue
-            short = len(text) < least_chars
-            errors = 0 if short else int(len(text) * error_share)
+            errors = int(len(text) * error_share)
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 self._add(text[a:b], (len(self.items), b - 1))
-            self.items.append((item_id, text, errors, short))
+            self.items.append((item_id, text, errors))
         self.pieces.make_automaton()
 
     def _add(self, piece: str, place: tuple[int, int]) -> None:
@@ -96,8 +93,8 @@ class ItemSearch:
             for i, offset in places:
                 begins.setdefault(i, set()).add(end - offset)
         for i, starts in begins.items():
-            item_id, item, errors, short = self.items[i]
-            if short:
+            item_id, item, errors = self.items[i]
+            if not errors:
                 if any(_at_border(text, a) and _at_border(text, a + len(item)) for a in starts):
                     found[item_id] = 0
                 continue
@@ -115,7 +112,7 @@ class ItemSearch:
         return found
 
 
-def leak_columns(benchmark: DataFrame, error_share: float = ERROR_SHARE, least_chars: int = LEAST_CHARS,
+def leak_columns(benchmark: DataFrame, error_share: float = ERROR_SHARE,
                  block_chars: int = BLOCK_CHARS) -> list[Column]:
     """For each block of items, the array of those that a row's ``text`` holds."""
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -128,7 +125,7 @@ def leak_columns(benchmark: DataFrame, error_share: float = ERROR_SHARE, least_c
 
         @F.arrow_udf("array<struct<item_id: long, distance: int>>")
         def leaks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = ItemSearch(shared.value, error_share, least_chars)
+            finder = ItemSearch(shared.value, error_share)
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
             for batch in texts:
                 yield pa.array([[{"item_id": i, "distance": n} for i, n in finder.find(t).items()]
@@ -140,17 +137,16 @@ def leak_columns(benchmark: DataFrame, error_share: float = ERROR_SHARE, least_c
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
-               least_chars: int = LEAST_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` for each benchmark item found in a document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Letter
     case, punctuation and white space make no difference.  ``distance`` is the smallest number
     of edits, at most ``error_share`` of the item's characters.  Null texts hold nothing;
-    items under ``least_chars`` characters count only as whole words without edits.  The items are sent to all
-    tasks in blocks of about ``block_chars`` characters; all documents are read for each block.
+    items too short for an edit count only as whole words.  The items are sent to all tasks in blocks of about ``block_chars`` characters; all documents are read for each block.
     """
     found = [docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.item_id", "leak.distance")
-             for leaks in leak_columns(benchmark, error_share, least_chars, block_chars)]
+             for leaks in leak_columns(benchmark, error_share, block_chars)]
     return reduce(DataFrame.union, found)
 
 
