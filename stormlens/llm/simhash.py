@@ -131,20 +131,22 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS, block_rows: int = BL
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``text_hash``, ``fp``, ``component`` and ``component_id`` of every row of ``docs``.
 
-    The component id is the smallest document id reachable over links, the row's own id
-    included.  Rows without words have fingerprint 0 and are linked like others.  Null ids
-    never name a component, unless it has no other.
+    ``docs`` has ``doc_id`` and ``text``.  ``component`` is the same for all rows that links connect, and
+    ``component_id`` the smallest document id among them.  Rows without words have fingerprint
+    0 and are linked like others.  Null ids never name a component, unless it has no other.
+    ``text_hash`` tells rows apart whose ids repeat or are null.
     """
-    rows = written(with_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", "fp"))
+    own = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = written(with_fingerprints(own, words).select("doc_id", "text_hash", "fp"))
     distinct = written(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
     groups = connected_components(fingerprint_links(distinct.select("fp"), radius))
     grouped = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     return (rows.join(grouped.select("fp", "component").join(names, "component"), "fp")
-            .select("doc_id", "fp", "component_id"))
+            .select("doc_id", "text_hash", "fp", "component", "component_id"))
 
 
 def document_near_duplicates(spark, data_dir: str) -> DataFrame:
