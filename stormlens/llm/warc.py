@@ -68,7 +68,7 @@ def _members(source: BinaryIO) -> Iterator[bytes]:
             yield b"".join(parts)
             unpacker, parts = zlib.decompressobj(wbits=31), []
         data = data or source.read(READ_BYTES)
-    if any(parts):
+    if parts:                                # a member has begun, even if it gave nothing yet
         raise ValueError("the archive ends within a record")
 
 
@@ -110,16 +110,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         "digest", F.sha1("payload"))
     counts = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest", "page_id").agg(
         F.count("*").alias("rows"))
-    firsts = counts.groupBy("digest").agg(
-        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "rows")).alias("first"))
+    firsts = written(counts.groupBy("digest").agg(
+        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "rows")).alias("first")))
     is_first = F.col("page_id").eqNullSafe(F.col("first.page_id"))
     repeated = is_first & (F.col("first.rows") > 1)
     columns = ("page_id", "url", "payload", F.col("first.page_id").alias("refers_to"))
     single = rows.join(firsts, "digest", "left").where(F.col("first").isNull() | ~repeated).select(
         *columns, (F.col("first").isNotNull() & ~is_first).alias("revisit"))
-    # Few pages are delivered more than once; only those need an order.
+    # Few pages are delivered more than once; only those need an order.  Their digests are
+    # written, so that Spark knows the size and, if it is small, shuffles no payload for them.
     turn = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
-    several = rows.join(firsts.where("first.rows > 1"), "digest").where(is_first).select(
+    several = rows.join(written(firsts.where("first.rows > 1")), "digest").where(is_first).select(
         *columns, (turn > 1).alias("revisit"))
     typed = single.union(several)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

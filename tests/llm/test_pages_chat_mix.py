@@ -132,11 +132,34 @@ def test_cuts_take_whole_characters_and_nothing_else(spark, sf_small):
     assert {r.doc_id: r.text for r in kept} == {1: passage + "é", 2: "a\ufffdb  c"}
 
 
+def test_rows_under_one_id_are_told_apart_by_their_texts(spark, sf_small):
+    long = " ".join(f"w{i * i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "one text of a few words"), (1, "quite another text here"), (1, "one text of a few words"),
+                                  (None, long), (None, long), (7, long), (9, long.upper())], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_small).collect()
+    assert sorted(map(tuple, kept)) == [(1, "one text of a few words"), (1, "quite another text here"), (7, long)]
+
+
+def test_an_archive_cut_after_any_byte_is_an_error():
+    record = encode_record(1, "http://a", b"page", "2024-08-24T00:00:00Z")
+    assert len(list(read_records(io.BytesIO(record * 2)))) == 2
+    for size in range(1, len(record)):
+        with pytest.raises(ValueError):
+            list(read_records(io.BytesIO(record + record[:size])))
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (-1, "", None, None, 0)], docs.schema)
     kept = docs.union(odd)
+    # Names that the operators use themselves.
+    for name in ("row", "_row", "key", "block", "data", "kept", "n_removed", "copies", "_id", "size", "score", "fp", "others"):
+        kept = kept.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    docs = kept
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, kept = kept.count(), stage(spark, kept, sf_small)
         assert kept.columns == docs.columns and 0 < kept.count() <= before, name
+        assert kept.where("score <> concat('score', doc_id) or kept <> concat('kept', doc_id)").isEmpty()
+    mixed = corpus_pipeline.mix_to_targets(spark, kept.withColumn("copy", F.lit("own")), sf_small)
+    assert mixed.columns == [*docs.columns, "copy"] and mixed.where("copy <> 'own'").isEmpty()
     assert corpus_pipeline.run(spark, sf_small).count() > 0
