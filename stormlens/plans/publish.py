@@ -55,10 +55,12 @@ def run_publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_files(df: DataFrame, base: str) -> DataFrame:
     """Writes a table as JSON-lines files, one folder for each source file, and reads them back.
 
-    The new files take the place of all earlier ones.  ``source_file`` also stands in the
+    ``df`` has ``source_file``, ``received_at`` and ``id``, by which rows are dealt to writers.  The new
+    files take the place of all earlier ones.  ``source_file`` also stands in the
     records, so names such as ``001`` stay what they are.
     """
-    path = replace_table(df.withColumn("file", F.col("source_file")), base, "file", fmt="json", options=JSON_LINES)
+    rows = df.withColumn("file", F.col("source_file")).repartitionByRange("file", "received_at", "id")
+    path = replace_table(rows, base, "file", fmt="json", options=JSON_LINES)
     return read_json_folder(df.sparkSession, path, df.schema)
 
 
@@ -85,7 +87,9 @@ def withdraw_posts(spark: SparkSession, stored: DataFrame, lines: DataFrame, bas
     if known:
         ids = ids.union(spark.read.parquet(known))
     deleted = spark.read.parquet(replace_table(ids.distinct(), f"{base}/deleted", None))
-    replace_table(prepare_posts(withdrawals.without_deleted(stored, deleted)), f"{base}/prepared")
+    # In order of their files, so that each task writes few of them.
+    left = withdrawals.without_deleted(stored, deleted).repartitionByRange("source_file", "id")
+    replace_table(prepare_posts(left), f"{base}/prepared")
     return withdrawals.withdrawals(stored, notices)
 
 
