@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.llm.components import connected_components
-from stormlens.llm.tables import Steps
+from stormlens.sources.steps import Steps
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -275,10 +275,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
     null; null ids never name a component, unless it has no other.  Further columns are ignored.
     """
     search = _Search(docs.select("doc_id", "text"), words, similarity)
-    grouped = search.nodes.select("node", "digest", "first").join(search.groups(), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = search.steps.written(grouped.join(names, "component").select("digest", "component_id"))
+    # Both sides of the join are written, so that Spark can split a component with very many nodes.
+    written = search.steps.written
+    grouped = written(search.nodes.select("node", "digest", "first").join(search.groups(), "node", "left")
+                      .select("digest", "first", F.coalesce("component", "node").alias("component")))
+    names = written(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
+    named = written(grouped.join(names, "component").select("digest", "component_id"))
     found = search.rows.select("doc_id", "n", "digest").join(named, "digest", "left")
     return search.steps.result(found.select(
         "doc_id", F.col("n").alias("n_shingles"),
