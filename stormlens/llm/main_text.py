@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 # Elements that run within a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-             "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+             "rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+             "math mfrac mi mn mo mrow ms msqrt msub msubsup msup mtext semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of the page's reading text.
-SILENT = set("head script style noscript template svg math iframe object select button textarea".split())
+SILENT = set("head script style noscript template svg iframe object select button textarea".split())
 BOILERPLATE = set("nav footer aside form menu dialog".split())
 # Elements that a head holds; any other ends it, as its end tag may be left out.
 IN_HEAD = set("title script style noscript template base link meta".split())
@@ -94,7 +95,7 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links = 1
         named = tag not in UNNAMED and any(k in ("class", "id", "role") and v and NOTICE.search(v) for k, v in attrs)
-        if tag in VOID or tag in INLINE and not named:
+        if tag in VOID or tag in INLINE:  # whatever their names, they belong to the sentence
             return
         self.end_block()
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.stack[-1].tag == tag:

@@ -26,6 +26,13 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text(f"<ul><li><a href=a>one</a><li><a href=b>two</a></ul>{plain}").startswith("A long run")
 
 
+def test_inline_elements_stay_in_their_sentence():
+    # Made-up sentences with names that boilerplate often has.
+    page = """<article><p>Before the <span class="search">search term</span> and <a class="related">the page</a>
+      comes <math><mi>x</mi><mo>=</mo><mn>1</mn></math> and more</p></article>"""
+    assert main_text(page) == "Before the search term and the page comes x=1 and more"
+
+
 def test_names_and_missing_tags_lose_no_article():
     # Made-up pages.
     text = "A long run of plain words that make up the article of this page. " * 4
