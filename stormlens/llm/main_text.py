@@ -37,9 +37,18 @@ NOTICE = re.compile(
     r"popup|modal|newsletter|subscribe|signup|login|comments?|replies|disqus|respond|sidebar|aside|widget|nav|"
     r"navbar|navigation|menu|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|share|sharing|social|"
     r"related|recommended|complementary|contentinfo|search|skip)(?![a-z])", re.IGNORECASE)
+# Classes and ids of boxes that stand inside an article without being part of it.  They must match as a
+# whole, so that names such as "comments-enabled" around an article lose nothing.
+BOX = re.compile(
+    r"((reader|user|article|post)[-_]?)?(comments?|replies|responses|disqus)([-_]?(list|section|area|thread|box|wrapper))?|respond|"
+    r"(newsletter|subscribe|signup|promo|sponsor(ed)?|related|share|social)[-_]?(box|form|banner|links|buttons|posts|articles)?|"
+    r"ads?|adverts?|advertisement|ad[-_]?(box|slot|unit|banner|container)", re.IGNORECASE)
+# Elements of running text.
+PROSE = set("p blockquote pre h1 h2 h3 h4 h5 h6".split())
 
 CERTAIN = 50.0               # cost that no number of neighbours outweighs
 NAMED = 2.0                  # cost of such a name, less than that of leaving out a long text
+BOXED = 12.0                 # more than a text inside an article and its neighbours weigh
 NAMED_OUTSIDE = 6.0          # the same outside the article of a page that marks its article
 BESIDE, SAME_PARENT = 0.5, 1.0
 
@@ -53,6 +62,8 @@ class Block:
     heading: bool
     excluded: bool           # inside an element for boilerplate
     named: bool = False      # inside an element with a name that boilerplate often has
+    boxed: bool = False      # inside a box within an article
+    prose: bool = False      # directly in a paragraph or heading
 
 
 @dataclass
@@ -63,6 +74,7 @@ class _Element:
     excluded: bool = False
     silent: bool = False
     named: bool = False
+    boxed: bool = False
 
 
 @dataclass
@@ -84,7 +96,7 @@ class _Blocks(HTMLParser):
             inner = self.stack[-1]
             heading = re.fullmatch("h[1-6]", inner.tag) is not None
             self.blocks.append(Block(text, self.linked, self.stack[-2].number if len(self.stack) > 1 else 0,
-                                     inner.article, heading, inner.excluded, inner.named))
+                                     inner.article, heading, inner.excluded, inner.named, inner.boxed, inner.tag in PROSE))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,8 +119,11 @@ class _Blocks(HTMLParser):
         # Later articles within a named element are comments or teasers.
         article = tag == "main" or tag == "article" and not (self.marked and outer.named)
         self.marked |= article
+        # Headings may have such words as anchors.
+        boxed = outer.article and tag not in UNNAMED and any(
+            BOX.fullmatch(name) for k, v in attrs if k in ("class", "id") for name in (v or "").split())
         self.stack.append(_Element(tag, self.count, outer.article or article, excluded,
-                                   outer.silent or tag in SILENT, outer.named or named))
+                                   outer.silent or tag in SILENT, outer.named or named, outer.boxed or boxed))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -144,9 +159,13 @@ def label_costs(block: Block, marked: bool = False) -> tuple[float, float]:
         return CERTAIN, 0.0
     linked = min(1.0, block.linked / len(block.text))
     as_content = 4 * linked + (0.0 if block.article or block.heading else 0.8)
-    if block.named:
+    if block.boxed:
+        as_content += BOXED
+    elif block.named:
         as_content += NAMED_OUTSIDE if marked and not block.article else NAMED
     as_boilerplate = min(3.0, len(block.text) / 80) * (1 - linked) + (5.0 if block.article else 0.0)
+    if block.prose and not marked:        # short pages have little else to tell them from menus
+        as_boilerplate += 1 - linked
     return as_content, as_boilerplate
 
 
