@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormlens.operators import places_in_text, research_release, rule_review, topics
 from stormlens.operators.conversations import reply_conversations
 from stormlens.operators.labels import with_labels
+from stormlens.operators.similar_posts import similar_posts
 from stormlens.plans.inputs import prepared
 from stormlens.session import dataset_tag, work_path
 from stormlens.sources.sinks import replace_table
@@ -52,3 +53,8 @@ def run_release_posts_for_research(spark: SparkSession, data_dir: str, secret: s
 def run_request_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes among the requests for help, with their leading terms and share of posts."""
     return topics.request_topics(with_labels(prepared(spark, data_dir)))
+
+
+def run_similar_posts_for_requests(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each incoming request the posts most similar in wording, to find earlier reports of the same need."""
+    return similar_posts(prepared(spark, data_dir), read_table(spark, data_dir, "score_requests"), k)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.plans.training import saved_classifier
 from stormlens.session import dataset_tag, work_path
-from stormlens.streaming import aggregates, ingest, scoring
+from stormlens.streaming import aggregates, ingest, scoring, surges
 from stormlens.streaming.sources import table_stream
 
 
@@ -42,6 +42,13 @@ def run_streaming_trending_hashtags(spark: SparkSession, data_dir: str, k: int =
     return aggregates.read_trending_hashtags(spark, out, k)
 
 
+def run_streaming_request_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that suddenly ask for far more help than in the day before, kept up to date as posts stream in."""
+    out, ck = _dirs(spark, data_dir, "request_surges")
+    surges.start_request_surges(table_stream(spark, data_dir, "posts.parquet"), out, ck).awaitTermination()
+    return surges.read_request_surges(spark, out)
+
+
 def run_streaming_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing posts scored as a stream with the saved classifier, exactly once."""
     model = saved_classifier(spark, data_dir)

@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import hmac
+import math
 import re
 
 import pytest
@@ -14,8 +15,11 @@ from stormlens.operators.labels import with_labels
 from stormlens.operators.places_in_text import locate_posts_by_text
 from stormlens.operators.prepare import prepare_posts
 from stormlens.operators.research_release import release_posts_for_research
+from stormlens.operators.similar_posts import similar_posts
 from stormlens.operators.topics import request_topics
 from stormlens.plans.backtest import backtest_by_day
+from stormlens.functions.text import remove_stop_words, word_tokens
+from stormlens.streaming.surges import read_request_surges, start_request_surges
 from tests.conftest import make_posts
 
 AT = dt.datetime(2024, 8, 24)
@@ -109,3 +113,47 @@ def test_backtest_knows_earlier_days_only(spark):
     few = backtest_by_day(_labelled(spark, rows), {"min_df": 1000}).collect()      # no terms: numbers alone
     assert len(few) == 2
     assert backtest_by_day(_labelled(spark, rows[:5])).collect() == []
+
+
+@pytest.mark.parametrize("block_requests", [10_000, 7])
+def test_similar_posts_equal_all_pairs(spark, sf_small, block_requests):
+    prepared = prepare_posts(spark.read.parquet(f"{sf_small}/posts.parquet"))
+    requests = spark.read.parquet(f"{sf_small}/score_requests.parquet").select("request_id", "text_full").limit(40).union(
+        spark.createDataFrame([(-1, None), (-2, ""), (-3, "the"), (-4, "qqqq zzzz")], "request_id long, text_full string"))
+    terms = F.array_distinct(remove_stop_words(word_tokens("text")))
+    texts = {r.text: (set(r.terms), r.n) for r in prepared.where("not is_rt and text_full <> ''")
+             .groupBy(F.lower("text_full").alias("text")).agg(F.count("*").alias("n")).withColumn("terms", terms).collect()}
+    df = {}
+    for words, _ in texts.values():
+        for t in words:
+            df[t] = df.get(t, 0) + 1
+    weight = lambda t: math.log((len(texts) + 1) / (df.get(t, 0) + 1))
+    size = lambda words: math.sqrt(sum(weight(t) ** 2 for t in words))
+    sizes = {text: size(words) for text, (words, _) in texts.items()}
+    got = {}
+    for r in similar_posts(prepared, requests, 5, block_requests).collect():
+        got.setdefault(r.request_id, []).append(r)
+    for r in requests.select("request_id", F.col("text_full").alias("text")).withColumn("terms", terms).collect():
+        own, mine = set(r.terms), size(r.terms)
+        near = {t: sum(weight(x) ** 2 for x in own & words) / (mine * sizes[t]) for t, (words, _) in texts.items() if own & words and sizes[t]}
+        found = got.get(r.request_id, [])
+        assert sorted((x.similarity for x in found), reverse=True) == pytest.approx(sorted((v for v in near.values() if v > 0), reverse=True)[:5])
+        assert all(x.similarity == pytest.approx(near[x.text]) and x.posts == texts[x.text][1] for x in found)
+    assert got and not {-1, -2, -3, -4} & set(got)
+
+
+def test_late_posts_raise_and_withdraw_alerts(spark, scratch_dir):
+    # Made-up requests in one place; the later files change what the first ones said.
+    post = lambda i, hour, minute, text="help": {
+        "id": i, "text": text, "created_at": f"Sat Aug 24 {hour:02d}:00:00 +0000 2024", "user": {"location": "Oslo"},
+        "received_at": AT + dt.timedelta(hours=20, minutes=minute)}
+    files = [[post(i, 12, i) for i in range(4)] + [post(1, 12, 9)], [post(10 + i, 5, 20 + i) for i in range(10)],
+             [post(i, 12, -5, "calm") for i in range(2)] + [post(99, 5, 70)], [post(200 + i, 12, 80) for i in range(3)],
+             [post(300 + i, 5, 90) for i in range(40)]]
+    alerts = []
+    for rows in files:
+        make_posts(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/posts")
+        stream = spark.readStream.schema(make_posts(spark, []).schema).parquet(f"{scratch_dir}/posts")
+        start_request_surges(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+        alerts.append({(r.hour_ts.hour, r.requests, r.previous_24h) for r in read_request_surges(spark, f"{scratch_dir}/out").collect()})
+    assert alerts == [{(12, 4, 0)}, {(5, 10, 0), (12, 4, 10)}, {(5, 11, 0)}, {(5, 11, 0), (12, 5, 11)}, {(5, 51, 0)}]
