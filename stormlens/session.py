@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 # (prepared tables, commit logs, models, stream checkpoints).  It is part of the path,
 # so output or streaming state written by an older version is never resumed by a newer
 # one; bump it whenever a written table or a stream's state changes shape or meaning.
-WORK_LAYOUT_VERSION = "4"
+WORK_LAYOUT_VERSION = "5"
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 _LOCK = threading.Lock()

@@ -21,6 +21,14 @@ def has_batches(spark: SparkSession, path: str) -> bool:
     return any(name.startswith("batch_id=") for name in list_dir(spark, path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by micro-batches with their ``batch_id``, which ``schema`` has too; a typed
+    empty table while no batch has written rows."""
+    if not has_batches(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows appended by micro-batches (the batch column dropped); a typed empty
     table while no batch has written rows."""

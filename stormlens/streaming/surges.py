@@ -1,43 +1,26 @@
 """Alerts for surges of requests, kept up to date while posts stream in.
 
-Only a post's first delivery counts, so the stream remembers for each id when that was and
-what it said.  A post adds one to its place and hour, and an even earlier delivery that comes later
-takes that back.  Each micro-batch writes its sums to its own partition; the alerts follow from
-all of them, so late posts raise and withdraw alerts, and a batch that runs again changes nothing.
+Only a post's first delivery counts, so each micro-batch writes for its posts when that was and
+what it said, if no earlier batch knew an earlier one.  A post adds one to its place and hour, and
+an even earlier delivery that comes later takes that back.  The alerts follow from these changes
+of all batches, so late posts raise and withdraw alerts, and a batch that runs again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stormlens.operators.labels import with_labels
 from stormlens.operators.prepare import prepare_posts
 from stormlens.operators.surges import is_request, request_surges
 from stormlens.sources.sinks import current_version, replace_table
-from stormlens.streaming.sinks import read_appended, write_batch
+from stormlens.streaming.sinks import read_appended, read_batches, write_batch
 
 _CHANGE = "place string, hour long, requests long"
-
-
-def _changes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the deliveries of one post change in the counts of places and hours."""
-    known = state.get if state.exists else None
-    first = known
-    for batch in rows:
-        for arrived, place, hour in zip(*(batch[c].to_numpy() for c in ("arrived", "place", "hour")), strict=True):
-            if first is None or arrived < first[0]:
-                first = (int(arrived), place or "", int(hour))
-    if first != known:
-        state.update(first)
-        changed = [(r[1], r[2], n) for r, n in ((known, -1), (first, 1)) if r and r[1]]
-        if changed:                       # most posts are no requests
-            yield pd.DataFrame(changed, columns=["place", "hour", "requests"])
+_DELIVERY = "struct<arrived: long, place: string, hour: long>"
+_FIRST = f"id long, first {_DELIVERY}, known {_DELIVERY}, batch_id int"
 
 
 def start_request_surges(posts: DataFrame, out_path: str, checkpoint: str, min_requests: int = 3, factor: float = 3,
@@ -47,17 +30,25 @@ def start_request_surges(posts: DataFrame, out_path: str, checkpoint: str, min_r
     rows = with_labels(prepare_posts(posts)).select(
         "id", F.unix_micros("received_at").alias("arrived"), F.when(counted, F.col("place_norm")).otherwise("").alias("place"),
         F.when(counted, F.unix_seconds("hour_ts")).otherwise(0).alias("hour"))
-    changes = rows.groupBy("id").applyInPandasWithState(
-        _changes, _CHANGE, "arrived long, place string, hour long", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("place", "hour").agg(F.sum("requests").alias("requests")), f"{out_path}/counts", batch_id)
-        counts = (read_appended(batch.sparkSession, f"{out_path}/counts", _CHANGE).groupBy("place", "hour")
+        spark = batch.sparkSession
+        written = lambda: read_batches(spark, f"{out_path}/first", _FIRST)
+        first = batch.groupBy("id").agg(F.min(F.struct("arrived", "place", "hour")).alias("first"))
+        # A batch that runs again must not see what it wrote before.
+        before = written().where(F.col("batch_id") < batch_id).select(F.col("id").alias("known_id"), F.col("first").alias("known"))
+        known = (first.select("id").join(before, F.col("id").eqNullSafe(F.col("known_id"))).groupBy("known_id").agg(F.min("known").alias("known")))
+        write_batch(first.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
+                    .where("known is null or first.arrived < known.arrived").select("id", "first", "known"), f"{out_path}/first", batch_id)
+        one = lambda delivery, n: F.struct(F.col(f"{delivery}.place").alias("place"), F.col(f"{delivery}.hour").alias("hour"), F.lit(n).alias("requests"))
+        changes = written().where(F.col("batch_id") == batch_id).select(F.inline(F.array(one("first", 1), one("known", -1)))).where("place <> ''")
+        write_batch(changes.groupBy("place", "hour").agg(F.sum("requests").alias("requests")), f"{out_path}/counts", batch_id)
+        counts = (read_appended(spark, f"{out_path}/counts", _CHANGE).groupBy("place", "hour")
                   .agg(F.sum("requests").alias("requests")).where("requests > 0")
                   .select("place", F.timestamp_seconds("hour").alias("hour_ts"), "requests"))
         replace_table(request_surges(counts, min_requests, factor), f"{out_path}/alerts", None)
 
-    w = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 

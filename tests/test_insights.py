@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import hmac
 import math
+import os
 import re
 
 import pytest
@@ -157,3 +158,4 @@ def test_late_posts_raise_and_withdraw_alerts(spark, scratch_dir):
         start_request_surges(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
         alerts.append({(r.hour_ts.hour, r.requests, r.previous_24h) for r in read_request_surges(spark, f"{scratch_dir}/out").collect()})
     assert alerts == [{(12, 4, 0)}, {(5, 10, 0), (12, 4, 10)}, {(5, 11, 0)}, {(5, 11, 0), (12, 5, 11)}, {(5, 51, 0)}]
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")         # no post is kept in memory
