@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlens.operators.similarity import band_hashes, band_shape, jaccard, text_tokens
+from stormlens.operators.similarity import keyed_sets, may_be_similar, similar_sets, text_tokens
 from stormlens.sources.steps import Steps
 
 
@@ -34,27 +34,43 @@ def duplicate_alert_clusters(prepared: DataFrame, threshold: float = 0.8) -> Dat
     """``text``, ``cluster_id`` and ``posts`` of every distinct text of original posts.
 
     Texts belong together if their token sets have a Jaccard similarity of ``threshold`` or more,
-    directly or through other texts.  Texts with an equal MinHash band share a bucket and are
-    compared with its smallest and largest member only, so n near copies give at most 2n
-    comparisons a band and not all pairs; every link is checked on the full token sets.
-    Texts without tokens stand alone.
+    directly or through other texts.  Similar sets share a key.  First each set is compared with
+    the smallest of each of its keys, which puts n near copies into few groups with n comparisons
+    a key; then only sets of different groups are compared.  Texts without tokens stand alone.
     """
     steps = Steps(prepared.sparkSession)
-    bands, rows = band_shape(threshold)
     texts = steps.written(
         prepared.where(F.col("is_rt") == F.lit(False)).groupBy(F.lower("text_full").alias("text"))
         .agg(F.count(F.lit(1)).alias("posts")).where("text is not null and text <> ''")
-        .withColumn("tokens", text_tokens("text")).withColumn("id", F.xxhash64("text")))
-    banded = steps.written(texts.where(F.size("tokens") > 0).select(
-        "id", F.posexplode(band_hashes("tokens", bands, rows)).alias("band", "bucket")))
-    ends = banded.groupBy("band", "bucket").agg(F.array(F.min("id"), F.max("id")).alias("ends")).where("ends[0] < ends[1]")
-    pairs = (banded.join(ends, ["band", "bucket"]).select("id", F.explode("ends").alias("end")).where("id <> end")
-             .select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct())
-    tokens = lambda name: texts.select(F.col("id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    links = pairs.join(tokens("a"), "a").join(tokens("b"), "b").where(jaccard("tokens_a", "tokens_b") >= threshold)
-    groups = linked_groups(links, steps).withColumnRenamed("node", "id")
-    return steps.result(texts.join(groups, "id", "left").select(
-        "text", F.coalesce("group", "id").alias("cluster_id"), "posts"))
+        .withColumn("tokens", text_tokens("text"))
+        .withColumn("id", F.when(F.size("tokens") > 0, F.xxhash64("tokens")).otherwise(F.xxhash64("text"))))
+    sets = steps.written(texts.where(F.size("tokens") > 0).groupBy("id").agg(F.first("tokens").alias("tokens")))
+    keyed = steps.written(keyed_sets(sets, threshold))
+    row = F.struct("id", "tokens_n", "bits")
+    least = keyed.groupBy("key").agg(F.min(row).alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near = (keyed.join(least.select("key", "other"), "key").where((F.col("id") > F.col("other.id")) & may_be_similar(threshold, "other.{}".format))
+            .select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct())
+    groups = linked_groups(similar_sets(near, sets, threshold), steps)
+
+    grouped = steps.written(keyed.join(least.select("key"), "key").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                            .withColumn("group", F.coalesce("group", "id")))
+    # Of two groups with a common key, one at least isn't the key's largest.
+    mixed = grouped.groupBy("key").agg(F.mode("group").alias("largest"), F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    smaller = grouped.join(mixed.select("key", "largest"), "key").where("group <> largest").select(
+        "key", *[F.col(c).alias(f"other_{c}") for c in ("id", "tokens_n", "bits", "group")])
+    across = (grouped.join(smaller, "key").where((F.col("group") != F.col("other_group")) & may_be_similar(threshold))
+              .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    found = similar_sets(across, sets, threshold)
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("group").alias(f"group_{name}"))
+    links = (found.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+             .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    joined = linked_groups(links, steps).select(F.col("node").alias("group"), F.col("group").alias("whole"))
+    clustered = steps.written(
+        texts.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        .join(joined, "group", "left").select("text", F.coalesce("whole", "group").alias("whole"), "posts"))
+    # A cluster is named after the smallest hash among its texts.
+    names = clustered.groupBy("whole").agg(F.min(F.xxhash64("text")).alias("cluster_id"))
+    return steps.result(clustered.join(names, "whole").select("text", "cluster_id", "posts"))
 
 
 def cluster_sizes(clusters: DataFrame) -> DataFrame:

@@ -24,32 +24,11 @@ KNOWN_TOKENS = 50_000        # most frequent tokens that tasks know by frequency
 FEW_SETS = 20                # a key takes in further tokens until so few token sets are expected to have it
 
 
-def band_shape(threshold: float, missed: float = 0.001) -> tuple[int, int]:
-    """Bands and rows a band with which a pair at the threshold is missed at most that often."""
-    rows = max(1, min(5, int(math.log(0.12) / math.log(threshold)))) if threshold < 1 else 5
-    alike = min(threshold ** rows, 1 - 1e-9)
-    return math.ceil(math.log(missed) / math.log(1 - alike)), rows
-
-
 def text_tokens(text: str) -> Column:
     """The distinct tokens of a text, in order."""
     return F.array_sort(F.array_distinct(word_tokens(text)))
 
 
-def band_hashes(tokens: str, bands: int, rows: int):
-    """A hash for each band of min-hashes of a token set.
-
-    Band b hashes its own ``rows`` min-hashes (functions b*rows .. b*rows+rows-1), so every
-    min-hash is computed once per text and no shared signature column exists for the
-    optimiser to inline into the per-band expression.
-    """
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.transform(
-            F.sequence(F.lit(0), F.lit(rows - 1)),
-            lambda r: F.array_min(F.transform(tokens, lambda t: F.xxhash64(b * rows + r, t))))))
-
-
 def jaccard(a: str, b: str) -> Column:
     """Similarity of two sets that are not both empty."""
     shared = F.size(F.array_intersect(a, b))

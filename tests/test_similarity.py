@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from stormlens.operators.clusters import duplicate_alert_clusters
 from stormlens.operators.features import with_tokens
 from stormlens.operators.similarity import distinctive_terms_per_place, near_duplicate_posts, shared_token_keys
 from stormlens.plans.inputs import prepared
@@ -114,3 +115,11 @@ def test_no_similar_pair_of_common_words_is_missed(spark):
     want = {(a, b) for a, b in itertools.combinations(sorted(texts), 2)
             if 5 * len(words[a] & words[b]) >= 4 * len(words[a] | words[b])}
     assert {(r.text_a, r.text_b) for r in near_duplicate_posts(df).collect()} == want
+    group = {t: t for t in texts}
+    for a, b in want:
+        old, new = group[a], group[b]
+        if old != new:
+            group = {t: new if g == old else g for t, g in group.items()}
+    rows = duplicate_alert_clusters(df).collect()
+    clusters = {(r.cluster_id, group[r.text]) for r in rows}
+    assert len(rows) == len(texts) and len(clusters) == len({c for c, _ in clusters}) == len(set(group.values()))
