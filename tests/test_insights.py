@@ -7,6 +7,7 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from stormlens.operators.labels import with_labels
 from stormlens.operators.places_in_text import locate_posts_by_text
 from stormlens.operators.prepare import prepare_posts
 from stormlens.operators.research_release import release_posts_for_research
-from stormlens.operators.similar_posts import similar_posts
+from stormlens.operators.similar_posts import RequestBlock, similar_posts
 from stormlens.operators.topics import request_topics
 from stormlens.plans.backtest import backtest_by_day
 from stormlens.functions.text import remove_stop_words, word_tokens
@@ -116,6 +117,21 @@ def test_backtest_knows_earlier_days_only(spark):
     assert backtest_by_day(_labelled(spark, rows[:5])).collect() == []
 
 
+def test_best_texts_are_kept_over_several_blocks_of_texts():
+    random, weights = np.random.default_rng(1), np.linspace(3, 0.1, 40)       # the later terms are common and light
+    draw = lambda n: [np.sort(random.choice(40, random.integers(1, 9), False, weights[::-1] / weights.sum())) for _ in range(n)]
+    requests, texts = draw(50), draw(900)
+    length = lambda terms: np.sqrt((weights[terms] ** 2).sum())
+    block = RequestBlock(np.array([len(r) for r in requests]), np.concatenate(requests), weights[np.concatenate(requests)] ** 2, 5)
+    for at in range(0, 900, 300):
+        some = texts[at:at + 300]
+        block.compare(np.arange(at, at + 300), np.array([length(t) for t in some]), np.array([len(t) for t in some]), np.concatenate(some))
+    for request, best, found in zip(requests, block.best, block.texts, strict=True):
+        similar = np.array([(weights[np.intersect1d(request, t)] ** 2).sum() / length(request) / length(t) for t in texts])
+        assert np.sort(best) == pytest.approx(np.sort(similar)[-5:])
+        assert similar[found[best > 0]] == pytest.approx(best[best > 0])
+
+
 @pytest.mark.parametrize("block_requests", [10_000, 7])
 def test_similar_posts_equal_all_pairs(spark, sf_small, block_requests):
     prepared = prepare_posts(spark.read.parquet(f"{sf_small}/posts.parquet"))
