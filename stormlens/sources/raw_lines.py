@@ -75,7 +75,8 @@ def with_line_status(lines: DataFrame, line_col: str = "line") -> DataFrame:
     mismatch = F.col(f"_p.{CORRUPT_COLUMN}").isNotNull() | _not_text(post, kind)
     status = F.when(blank, "blank").when(~one_object | mismatch, "corrupt").otherwise("ok")
     reason = F.when(F.col("status") == "corrupt", F.when(one_object, "type_mismatch").otherwise("malformed"))
-    return (lines.withColumn("_p", F.from_json(whole, parsed, JSON_OPTIONS))
+    # As generated rows, lines are parsed once, not again for every field and condition that reads them.
+    return (lines.select("*", F.explode(F.array(F.from_json(whole, parsed, JSON_OPTIONS))).alias("_p"))
             .withColumn("status", status).withColumn("reason", reason)
             .withColumn("post", F.when(F.col("status") == "ok", _declared(post, kind))).drop("_p"))
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from stormlens.operators.ingest import clean_raw_posts, preview_per_source, validate_post_batch
 from stormlens.plans.ingest import ingest_lines
 from stormlens.session import list_dir
-from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines
+from stormlens.sources.raw_lines import parse_post_lines, quarantine_lines, with_line_status
 
 # Made-up delivery lines for the tests, including deliberately broken ones.
 LINES = [
@@ -107,3 +107,11 @@ def test_ingest_follows_repaired_lines_and_removed_files(spark, scratch_dir):
         ("a", 1), ("b", 5), ("c", 7)]
     assert run([("a", 1, '{"id": 1}'), ("a", 2, '{"id": 2}'), ("c", 1, "no post any more")]) == [("a", 1), ("a", 2)]
     assert run([]) == []
+
+
+def test_lines_are_parsed_once_however_many_fields_are_used(spark):
+    from stormlens.streaming.ingest import prepare_lines
+
+    lines = spark.createDataFrame([("a", 1, '{"id": 1}')], "source_file string, line_no long, line string")
+    plan = prepare_lines(with_line_status(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
