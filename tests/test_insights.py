@@ -19,6 +19,7 @@ from stormlens.operators.prepare import prepare_posts
 from stormlens.operators.research_release import release_posts_for_research
 from stormlens.operators.similar_posts import RequestBlock, similar_posts
 from stormlens.operators.topics import request_topics
+from stormlens.plans import backtest, training
 from stormlens.plans.backtest import backtest_by_day
 from stormlens.functions.text import remove_stop_words, word_tokens
 from stormlens.streaming.surges import read_request_surges, start_request_surges
@@ -117,6 +118,28 @@ def test_backtest_knows_earlier_days_only(spark):
     assert backtest_by_day(_labelled(spark, rows[:5])).collect() == []
 
 
+def test_backtest_prepares_texts_once_and_equals_the_classifier_of_each_day(spark, monkeypatch):
+    # Made-up posts: which words come with which label changes from day to day.
+    words = ["we need help", "we donate food", "bridge damage here", "calm weather", "river road"]
+    rows = [{"id": 1000 * day + i, "text": f"{words[i % 4]} {words[(i * i + day) % 5]} w{i % 7}", "received_at": AT + dt.timedelta(days=day)}
+            for day in range(4) for i in range(60)]
+    tokenized = []
+    monkeypatch.setattr(backtest, "tokenize", lambda df: tokenized.append(df) or training.tokenize(df))
+    settings = {**training.DEFAULTS, "min_df": 3, "vocab_size": 12}
+    got = backtest_by_day(_labelled(spark, rows), settings).orderBy("day").collect()
+    assert len(tokenized) == 1 and len(got) == 3
+    inputs = training.model_inputs(_labelled(spark, rows), ("received_at", "label"))
+    for day, row in enumerate(got, 1):
+        start = F.lit(AT + dt.timedelta(days=day))
+        before, on_day = inputs.where(F.col("received_at") < start), inputs.where(F.col("received_at") == start)
+        counts = {r.label: r["count"] for r in before.groupBy("label").count().collect()}
+        assert sorted(counts) == [0, 1, 2, 3]
+        weight = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, (60 * day / 4 / n) ** 0.5)])
+        model = training.fit_classifier(before.withColumn("weight", weight[F.col("label")]), settings)
+        right = model.transform(on_day).where("label = prediction").count()
+        assert row.accuracy == pytest.approx(right / 60)
+
+
 def test_best_texts_are_kept_over_several_blocks_of_texts():
     random, weights = np.random.default_rng(1), np.linspace(3, 0.1, 40)       # the later terms are common and light
     draw = lambda n: [np.sort(random.choice(40, random.integers(1, 9), False, weights[::-1] / weights.sum())) for _ in range(n)]
