@@ -30,6 +30,8 @@ INGEST_DDL = ("source_file string, line_no bigint, id bigint, ts timestamp, text
               "mentions_count int, has_mentions boolean, place string, hour_ts timestamp, hour_of_day int, "
               "place_norm string")
 
+TASK_ROWS = 100_000          # posts that one task prepares, sorts and writes
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
@@ -136,14 +138,18 @@ def clean_folder(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
     return read_partitioned(spark, path, "line_no bigint, id bigint, record string, source_file string")
 
 
-def prepared_by_file(posts_df: DataFrame) -> DataFrame:
+def prepared_by_file(posts_df: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Prepared posts in the order in which they are written by source file.
 
     Rows are range-partitioned on (source file, arrival, id) before the derivations, so
     the partitioner's sampling pass reads raw columns only and each task then prepares
     and writes a contiguous key range (few files per task; a huge source file still
-    spans several tasks)."""
-    return prepare_posts(clean_posts(posts_df.repartitionByRange("source_file", "received_at", "id")))
+    spans several tasks).  The ranges hold about ``task_rows`` rows at most, however many
+    posts there are, so that a task sorts its rows for writing in memory."""
+    keys, ranges = ("source_file", "received_at", "id"), -(-posts_df.count() // task_rows)
+    if ranges > int(posts_df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        keys = (ranges, *keys)
+    return prepare_posts(clean_posts(posts_df.repartitionByRange(*keys)))
 
 
 def run_prepare_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,9 @@ def test_ingest_takes_in_a_file_that_grew_and_keeps_file_names(spark, scratch_di
         spark, spark.createDataFrame(rows, schema), f"{scratch_dir}/out").collect())
     assert run(lines) == [("001", 1), ("1", 2)]
     assert run([*lines, ("1", 2, '{"id": 3}')]) == [("001", 1), ("1", 2), ("1", 3)]
+
+
+def test_tasks_write_few_rows_however_many_posts_there_are(spark, sf_small):
+    posts = spark.read.parquet(f"{sf_small}/posts.parquet")
+    ranges = I.prepared_by_file(posts, task_rows=20).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(ranges) == posts.count() and max(ranges) <= 60
